@@ -16,7 +16,7 @@ DEFAULT_CUSTOM_RULE = "CASE WHEN x.kind IN ('number', 'bool') THEN greatest(roun
 DEFAULT_CUSTOM_RULE_SUPPLIER = "QSL"
 
 
-def _config(spark: SparkSession, root: str, custom_rules: dict | None = None) -> DataFrame:
+def checked_config(spark: SparkSession, root: str, custom_rules: dict | None = None) -> DataFrame:
     config = read_table(spark, root, "feed_config")
     # The configuration holds one row per supplier: checking its rule names is metadata work.
     check_rule_names([r.process_func for r in config.select("process_func").distinct().collect()], custom_rules)
@@ -64,7 +64,7 @@ def quantity_passthrough(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_supplier_rules(spark: SparkSession, root: str) -> DataFrame:
     """Every rule supplier's feed rows with the stock level its configured rule gives."""
-    config = _config(spark, root)
+    config = checked_config(spark, root)
     rows = ops.feed_data_rows(read_table(spark, root, "feed_cells"), config)
     return ops.apply_supplier_rules(rows).where(~F.col("rejected")).drop("rejected")
 
@@ -107,7 +107,7 @@ def mark_out_of_stock(spark: SparkSession, root: str) -> DataFrame:
 def _ingest(spark: SparkSession, root: str) -> ops.IngestResult:
     return ops.ingest_feeds(
         read_table(spark, root, "feed_cells"),
-        _config(spark, root),
+        checked_config(spark, root),
         read_table(spark, root, "supplier_stock"),
         read_table(spark, root, "listings"),
     )

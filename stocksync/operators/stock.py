@@ -39,7 +39,7 @@ def rank_stock_history(stock: DataFrame) -> DataFrame:
     return stock.withColumn("rn", F.row_number().over(series_window()))
 
 
-def _level_and_delta(top2: DataFrame, keys: list[str]) -> DataFrame:
+def level_and_delta(top2: DataFrame, keys: list[str]) -> DataFrame:
     """Aggregate the two newest rows per series (``rn`` 1 and 2) into level and change."""
     newest = F.max(F.when(F.col("rn") == 1, F.col("quantity")))
     previous = F.max(F.when(F.col("rn") == 2, F.col("quantity")))
@@ -64,7 +64,7 @@ def supplier_stock_ranked(stock: DataFrame) -> DataFrame:
         .withColumn("rn", F.row_number().over(series_window()))
         .where(F.col("rn") <= 2)
     )
-    return _level_and_delta(top2, SERIES_KEYS).select(
+    return level_and_delta(top2, SERIES_KEYS).select(
         "custom_label", "supplier", "quantity", "quantity_delta", "updated_date"
     )
 

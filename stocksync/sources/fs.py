@@ -46,3 +46,8 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     fs, hpath = _fs_and_path(spark, path)
     fs.create(hpath, True).close()
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
