@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksync.functions.paths import feed_date_from_path
 from stocksync.functions.rules import check_rule_names
 from stocksync.operators import feeds as ops
 from stocksync.sources.tables import read_table
@@ -100,7 +99,10 @@ def distinct_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def mark_out_of_stock(spark: SparkSession, root: str) -> DataFrame:
     """Each dated own-brand out-of-stock list against every catalogue label (0 listed, 20 not)."""
-    rows = _data_rows(spark, root).where(feed_date_from_path("path").isNotNull())
+    cells = read_table(spark, root, "feed_cells")
+    rows = ops.feed_data_rows(cells, read_table(spark, root, "feed_config")).join(
+        ops.dated_files(cells).select("path"), "path"
+    )
     return ops.mark_out_of_stock(ops.drop_blank_codes(rows), read_table(spark, root, "listings"))
 
 

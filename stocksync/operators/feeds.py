@@ -23,6 +23,7 @@ from stocksync.functions.listing import OWN_BRAND
 from stocksync.functions.paths import decode_object_key, feed_date_from_path, supplier_from_path
 from stocksync.functions.rules import apply_rules
 from stocksync.functions.time import wall_clock_text
+from stocksync.session import ensure_checkpoint_dir
 
 # Stock levels given by an own-brand out-of-stock list.
 OUT_OF_STOCK_LEVEL = 0
@@ -37,10 +38,25 @@ REJECT_COLUMNS = ["path", "row_no", "part_number", "reason"]
 
 def feed_path_fields(cells: DataFrame) -> DataFrame:
     """One row per feed file: path, supplier (file name up to '_') and feed date."""
+    # The fields are computed from an aggregated value, not from the grouping
+    # key: a filter on them then stays above the aggregation (once per file)
+    # instead of being pushed down, and copied across joins, to every row.
+    files = cells.groupBy("path").agg(F.any_value("path").alias("_file"))
+    return files.select(
+        "path", supplier_from_path("_file").alias("supplier"), feed_date_from_path("_file").alias("feed_date")
+    )
+
+
+def dated_files(cells: DataFrame) -> DataFrame:
+    """Feed files with a valid feed date: path and ``updated_date``.
+
+    Path fields are computed once per file, never per sheet row; the per-file
+    table is small and is broadcast by adaptive execution once its size is known.
+    """
     return (
-        cells.select("path")
-        .distinct()
-        .select("path", supplier_from_path("path").alias("supplier"), feed_date_from_path("path").alias("feed_date"))
+        feed_path_fields(cells)
+        .where(F.col("feed_date").isNotNull())
+        .select("path", F.col("feed_date").alias("updated_date"))
     )
 
 
@@ -62,9 +78,10 @@ def scan_feed_workbooks(cells: DataFrame, config: DataFrame) -> DataFrame:
     return feed_data_rows(cells, config).select("path", "row_no", "cells")
 
 
-def project_by_config(rows: DataFrame) -> DataFrame:
+def project_by_config(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each data row's code cell and stock cell at its supplier's 1-based positions."""
     return rows.select(
+        *keep,
         "path",
         "row_no",
         "supplier",
@@ -74,15 +91,17 @@ def project_by_config(rows: DataFrame) -> DataFrame:
     )
 
 
-def apply_supplier_rules(rows: DataFrame, custom_rules: dict | None = None) -> DataFrame:
+def apply_supplier_rules(rows: DataFrame, custom_rules: dict | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Stock level by each supplier's configured rule, all rule suppliers in one pass.
 
     Returns path, row_no, supplier, part_number (the code cell's text),
-    quantity and ``rejected``; rows of list suppliers (no rule) are left out.
+    quantity and ``rejected`` (plus the ``keep`` columns of ``rows``); rows of
+    list suppliers (no rule) are left out.
     """
-    projected = project_by_config(rows.where(F.col("process_func").isNotNull()))
+    projected = project_by_config(rows.where(F.col("process_func").isNotNull()), keep)
     result = apply_rules(F.col("process_func"), "stock", custom_rules)
     return projected.select(
+        *keep,
         "path",
         "row_no",
         "supplier",
@@ -101,8 +120,11 @@ def rule_quantities(rows: DataFrame, rule: str, custom_rules: dict | None = None
     )
 
 
-def drop_blank_codes(rows: DataFrame, own_code: str = OWN_BRAND) -> DataFrame:
-    """Usable codes of out-of-stock lists: not blank, not '', not the number 0, not false."""
+def drop_blank_codes(rows: DataFrame, own_code: str = OWN_BRAND, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Usable codes of out-of-stock lists: not blank, not '', not the number 0, not false.
+
+    ``keep`` names extra columns of ``rows`` to carry along.
+    """
     code = cell_at("cells", "code_column_number")
     unusable = (
         code.isNull()
@@ -113,7 +135,7 @@ def drop_blank_codes(rows: DataFrame, own_code: str = OWN_BRAND) -> DataFrame:
         rows.where(F.col("supplier") == own_code)
         .withColumn("_code", code)
         .where(~F.coalesce(unusable, F.lit(False)))
-        .select("path", "row_no", F.col("_code.text").alias("code"))
+        .select("path", "row_no", F.col("_code.text").alias("code"), *keep)
     )
 
 
@@ -150,13 +172,18 @@ def _pair_with_lists(labels: DataFrame, lists: DataFrame) -> DataFrame:
 def mark_out_of_stock(codes: DataFrame, listings: DataFrame) -> DataFrame:
     """For each out-of-stock list, every catalogue label: 0 if listed, 20 if not.
 
-    ``codes`` holds (path, code) of usable codes; a list's codes are
-    normalised before matching, labels are compared as stored.  Codes naming
-    no label give nothing, and a list without usable codes gives no rows.
-    The answer pairs every list with every label, so each label first gets the
-    (bounded) set of lists naming it, and the pairing happens after the
-    shuffle, map-side.
+    ``codes`` holds (path, code) of usable codes, plus any per-list columns
+    (such as ``updated_date``) to carry along; a list's codes are normalised
+    before matching, labels are compared as stored.  Codes naming no label
+    give nothing, and a list without usable codes gives no rows.  The answer
+    pairs every list with every label, so each label first gets the set of
+    lists naming it (bounded by the checked list count), and the pairing
+    happens map-side after that shuffle.  The codes are small and read
+    several times, so they are checkpointed once.
     """
+    ensure_checkpoint_dir(codes.sparkSession)
+    codes = codes.checkpoint()
+    extra = [c for c in codes.columns if c not in ("path", "row_no", "code")]
     labels = distinct_labels(listings).where(F.col("custom_label").isNotNull())
     norm_codes = codes.select("path", normalize_label("code").alias("custom_label")).distinct()
     listed_in = (
@@ -164,7 +191,7 @@ def mark_out_of_stock(codes: DataFrame, listings: DataFrame) -> DataFrame:
         .groupBy("custom_label")
         .agg(F.collect_set("path").alias("_lists"))
     )
-    lists = codes.select("path").distinct()
+    lists = codes.select("path", *extra).distinct()
     marked = labels.join(listed_in, "custom_label", "left")
     paired = _pair_with_lists(marked, lists)
     listed = F.coalesce(F.array_contains(F.col("_lists"), F.col("path")), F.lit(False))
@@ -172,6 +199,7 @@ def mark_out_of_stock(codes: DataFrame, listings: DataFrame) -> DataFrame:
         "path",
         F.col("custom_label").alias("part_number"),
         F.when(listed, F.lit(OUT_OF_STOCK_LEVEL)).otherwise(F.lit(NOT_LISTED_LEVEL)).alias("quantity"),
+        *extra,
     )
 
 
@@ -209,10 +237,9 @@ def ingest_feeds(
         F.lit("unknown_supplier").alias("reason"),
     )
 
-    rows = feed_data_rows(cells, config).withColumn("updated_date", feed_date_from_path("path"))
-    rows = rows.where(F.col("updated_date").isNotNull())
+    rows = feed_data_rows(cells, config).join(dated_files(cells), "path")
 
-    ruled = apply_supplier_rules(rows, custom_rules).withColumn("updated_date", feed_date_from_path("path"))
+    ruled = apply_supplier_rules(rows, custom_rules, keep=("updated_date",))
     bad_cells = ruled.where(F.col("rejected")).select(
         "path", "row_no", "part_number", F.lit("bad_stock_cell").alias("reason")
     )
@@ -220,14 +247,14 @@ def ingest_feeds(
         "path", "row_no", "part_number", "supplier", "quantity", "updated_date"
     )
 
-    codes = drop_blank_codes(rows, own_code)
+    codes = drop_blank_codes(rows, own_code, keep=("updated_date",))
     own_candidates = mark_out_of_stock(codes, listings).select(
         "path",
         F.lit(None).cast("int").alias("row_no"),
         "part_number",
         F.lit(own_code).alias("supplier"),
         "quantity",
-        feed_date_from_path("path").alias("updated_date"),
+        "updated_date",
     )
 
     candidates = rule_candidates.unionByName(own_candidates)
