@@ -191,11 +191,18 @@ def edit_items(stock: DataFrame, edits: DataFrame, max_passes: int = 1000) -> Ed
     present = touches.select(KEY).distinct().join(stock.select(KEY), KEY, "left_semi").select(
         KEY, F.lit(True).alias("_present")
     )
-    keyed = touches.join(present, KEY, "left").withColumn("_present", F.coalesce(F.col("_present"), F.lit(False)))
+    ensure_checkpoint_dir(stock.sparkSession)
+    # The loop below only reads these edit-log-sized tables; checkpointing them
+    # keeps the table scan out of the loop and cuts lineage between passes.
+    keyed = (
+        touches.join(present, KEY, "left")
+        .withColumn("_present", F.coalesce(F.col("_present"), F.lit(False)))
+        .checkpoint()
+    )
+    static = static.checkpoint()
     earlier = Window.partitionBy(KEY).orderBy("_batch_at").rowsBetween(Window.unboundedPreceding, -1)
 
-    ensure_checkpoint_dir(stock.sparkSession)
-    accepted = static.where(F.col("_static_reason").isNull()).select("request_id").checkpoint()
+    accepted = static.where(F.col("_static_reason").isNull()).select("request_id")
     dynamic = None
     for _ in range(max_passes):
         marks = keyed.join(accepted.withColumn("_acc", F.lit(True)), "request_id", "left").withColumn(
@@ -212,16 +219,26 @@ def edit_items(stock: DataFrame, edits: DataFrame, max_passes: int = 1000) -> Ed
             .when(F.col("_needs_absent") & F.col("_exists"), F.lit("key_exists"))
             .alias("_reason"),
         )
-        dynamic = judged.groupBy("request_id").agg(F.min("_reason").alias("_dynamic_reason")).checkpoint()
-        new_accepted = (
+        dynamic = judged.groupBy("request_id").agg(F.min("_reason").alias("_dynamic_reason"))
+        decided = (
             static.join(dynamic, "request_id", "left")
-            .where(F.col("_static_reason").isNull() & F.col("_dynamic_reason").isNull())
-            .select("request_id")
+            .select(
+                "request_id",
+                (F.col("_static_reason").isNull() & F.col("_dynamic_reason").isNull()).alias("_ok"),
+                "_dynamic_reason",
+            )
             .checkpoint()
         )
-        changed = new_accepted.exceptAll(accepted).count() + accepted.exceptAll(new_accepted).count()
+        dynamic = decided.select("request_id", "_dynamic_reason")
+        new_accepted = decided.where("_ok").select("request_id")
+        flips = (
+            new_accepted.withColumn("_new", F.lit(True))
+            .join(accepted.withColumn("_old", F.lit(True)), "request_id", "full_outer")
+            .where(F.col("_new").isNull() | F.col("_old").isNull())
+            .count()
+        )
         accepted = new_accepted
-        if changed == 0:
+        if flips == 0:
             break
     else:
         raise RuntimeError("batch acceptance did not settle")
