@@ -40,6 +40,11 @@ def delete_rows(spark: SparkSession, root: str) -> DataFrame:
     return ops.delete_rows(*_inputs(spark, root))
 
 
+def edit_batch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Acceptance and first reason of every edit batch (reason NULL when accepted)."""
+    return ops.edit_items(*_inputs(spark, root)).batches
+
+
 def edit_items(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Apply the edit log batch by batch, all or nothing, and write the result as a new version.
 

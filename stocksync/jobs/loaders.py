@@ -62,7 +62,7 @@ def load_store_catalog(spark: SparkSession, root: str) -> DataFrame:
     return ops.load_store_catalog(read_table(spark, root, "catalog_cells"))
 
 
-def catalog_conflicts(spark: SparkSession, root: str) -> DataFrame:
+def catalog_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """item_ids of the catalogue load that repeat or already exist in the listings."""
     loaded = ops.load_store_catalog(read_table(spark, root, "catalog_cells"))
     return ops.catalog_key_conflicts(loaded, read_table(spark, root, "listings"))

@@ -305,3 +305,10 @@ SELECT item_id, CASE WHEN uk_own = 'OWN' OR prefix IS NULL OR prefix = '' THEN '
 FROM listings
 """
 NORMALIZE_LABEL_SQL = f"SELECT item_id, {_norm_sql('custom_label')} AS custom_label FROM listings"
+
+CATALOG_KEY_CONFLICTS_SQL = f"""
+WITH loaded AS ({LOAD_STORE_CATALOG_SQL})
+SELECT item_id, 'repeated' AS reason FROM loaded GROUP BY item_id HAVING count(*) > 1
+UNION ALL
+SELECT DISTINCT item_id, 'exists' FROM loaded WHERE item_id IN (SELECT item_id FROM listings)
+"""

@@ -148,3 +148,16 @@ def test_append_rows_rejects_whole_batches(spark):
     labels = sorted((r.custom_label or "", r.quantity or 0) for r in result.table.collect())
     assert labels == [("", 3), ("A", 5), ("kept", 0)]
     assert {r.request_id: r.reason for r in result.batches.collect()} == {1: "key_exists", 2: None, 3: "unknown_field"}
+
+
+def test_batch_report_reasons_follow_batch_order(spark):
+    from stocksync.jobs import edits as jobs
+
+    root = tables_dir("odd")
+    report = {r.request_id: (r.accepted, r.reason) for r in jobs.edit_batch_report(spark, root).collect()}
+    _, _, want = brute_force(
+        [r.asDict() for r in read_table(spark, root, "supplier_stock").collect()],
+        [r.asDict() for r in read_table(spark, root, "stock_edits").collect()],
+    )
+    assert {k: v[0] for k, v in report.items()} == want
+    assert all((reason is None) == accepted for accepted, reason in report.values())

@@ -19,6 +19,7 @@ CASES = [
     ("derive_store_name", jobs.derive_store_name, ops.DERIVE_STORE_NAME_SQL),
     ("derive_supplier", jobs.derive_supplier, ops.DERIVE_SUPPLIER_SQL),
     ("normalize_label", jobs.normalize_label, ops.NORMALIZE_LABEL_SQL),
+    ("catalog_key_conflicts", jobs.catalog_key_conflicts, ops.CATALOG_KEY_CONFLICTS_SQL),
 ]
 
 
