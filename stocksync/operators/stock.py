@@ -18,6 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocksync.plans.series import HOT_ROWS as SERIES_HOT_ROWS
+from stocksync.plans.series import MAX_HOT_KEYS as SERIES_MAX_HOT_KEYS
+from stocksync.plans.series import find_hot_series, mark_hot, with_blocks
 from stocksync.plans.skew import HOT_ROWS, MAX_HOT_KEYS, skew_safe_left_join
 from stocksync.schemas import LISTING_UPDATE_COLUMNS, STORE_FILTERED_COLUMNS
 
@@ -34,9 +37,61 @@ def series_window(keys: list[Column] | list[str] | None = None) -> Window:
     return Window.partitionBy(*keys).orderBy(*newest_first())
 
 
-def rank_stock_history(stock: DataFrame) -> DataFrame:
-    """Every history row with ``rn``: its 1-based position in its series, newest first."""
-    return stock.withColumn("rn", F.row_number().over(series_window()))
+def _blocked_newest_first(stock: DataFrame, hot: list[tuple], block_ids: int) -> DataFrame:
+    """Rows with ``_series`` and ``_b_date`` / ``_b_id``: blocks of hot series, newest first.
+
+    A block is one date and one range of ``block_ids`` ids, so it holds at most
+    ``block_ids`` rows and blocks sort like their rows.  Rows of other series
+    have NULL blocks: their whole series is one block.
+    """
+    marked = mark_hot(stock, SERIES_KEYS, hot)
+    # The date is wrapped in a struct so a NULL date still makes a non-NULL
+    # block key that joins; struct(NULL) sorts last in descending order, as
+    # NULL dates do in the series order.
+    return with_blocks(
+        marked, {"_b_date": F.struct(F.col("updated_date")), "_b_id": F.floor(F.col("id") / F.lit(block_ids))}
+    )
+
+
+_BLOCK_KEYS = ["_series", "_b_date", "_b_id"]
+
+
+def _blocks_newest_first() -> list[Column]:
+    return [F.col("_b_date").desc_nulls_last(), F.col("_b_id").desc()]
+
+
+def rank_stock_history(
+    stock: DataFrame,
+    hot_rows: int = SERIES_HOT_ROWS,
+    max_hot_keys: int = SERIES_MAX_HOT_KEYS,
+    block_ids: int | None = None,
+) -> DataFrame:
+    """Every history row with ``rn``: its 1-based position in its series, newest first.
+
+    Series with at least ``hot_rows`` rows are ranked block by block, each
+    block's ranks offset by the number of rows in its newer blocks.
+    """
+    hot = find_hot_series(stock, SERIES_KEYS, hot_rows, max_hot_keys)
+    if not hot:
+        return stock.withColumn("rn", F.row_number().over(series_window()))
+    rows = _blocked_newest_first(stock, hot, block_ids or hot_rows)
+    sizes = (
+        rows.where(F.col("_hot"))
+        .groupBy(*_BLOCK_KEYS)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn(
+            "_before",
+            F.sum("_n").over(
+                Window.partitionBy("_series").orderBy(*_blocks_newest_first()).rowsBetween(Window.unboundedPreceding, -1)
+            ),
+        )
+        .drop("_n")
+    )
+    joined = rows.join(sizes, _BLOCK_KEYS, "left")
+    local = F.row_number().over(Window.partitionBy(*_BLOCK_KEYS).orderBy(*newest_first()))
+    return joined.select(
+        *stock.columns, (local + F.coalesce(F.col("_before"), F.lit(0))).cast("int").alias("rn")
+    )
 
 
 def level_and_delta(top2: DataFrame, keys: list[str]) -> DataFrame:
@@ -114,7 +169,7 @@ def listing_updates_as_of(stock: DataFrame, listings: DataFrame, cutoff: str, **
 
 
 def listing_updates_ignore_case(
-    stock: DataFrame, listings: DataFrame, collation: str = "UNICODE_CI_AI"
+    stock: DataFrame, listings: DataFrame, collation: str = "UNICODE_CI_AI", **join_options
 ) -> DataFrame:
     """Listing updates with labels grouped and joined under a collation.
 
@@ -139,19 +194,45 @@ def listing_updates_ignore_case(
     keys = listing_keys(listings).select(
         "item_id", "ebay_store", F.collate(F.col("custom_label"), collation).alias("_label_key")
     )
-    return ranked.join(keys, "_label_key", "left").select(*LISTING_UPDATE_COLUMNS)
+    joined = skew_safe_left_join(ranked, keys, "_label_key", right_salt_cols=["item_id"], **join_options)
+    return joined.select(*LISTING_UPDATE_COLUMNS)
 
 
-def stock_change_log(stock: DataFrame) -> DataFrame:
+def stock_change_log(
+    stock: DataFrame,
+    hot_rows: int = SERIES_HOT_ROWS,
+    max_hot_keys: int = SERIES_MAX_HOT_KEYS,
+    block_ids: int | None = None,
+) -> DataFrame:
     """Every observation with its change against the next-older observation of its series.
 
     ``change`` is quantity minus the older quantity; with no older row, or a
     NULL older quantity, it is the quantity itself; NULL when the quantity is
     NULL.  The newest row's change equals the series' ``quantity_delta``.
+    Series with at least ``hot_rows`` rows are processed block by block; a
+    block's oldest row compares with the newest row of the next older block.
     """
-    older = F.lead("quantity").over(series_window())
+    hot = find_hot_series(stock, SERIES_KEYS, hot_rows, max_hot_keys)
+    if hot:
+        rows = _blocked_newest_first(stock, hot, block_ids or hot_rows)
+        # Per block of a hot series: its newest quantity, and the newest
+        # quantity of the next older block (what its oldest row compares with).
+        heads = (
+            rows.where(F.col("_hot"))
+            .groupBy(*_BLOCK_KEYS)
+            .agg(F.max_by(F.struct("quantity"), F.struct("updated_date", "id"))["quantity"].alias("_head"))
+            .withColumn("_carry", F.lead("_head").over(Window.partitionBy("_series").orderBy(*_blocks_newest_first())))
+            .drop("_head")
+        )
+        joined = rows.join(heads, _BLOCK_KEYS, "left")
+        w = Window.partitionBy(*_BLOCK_KEYS).orderBy(*newest_first())
+    else:
+        joined = stock.withColumn("_carry", F.lit(None).cast("int"))
+        w = series_window()
+    has_older = F.lead(F.lit(True)).over(w).isNotNull()
+    older = F.when(has_older, F.lead("quantity").over(w)).otherwise(F.col("_carry"))
     q = F.col("quantity").cast("long")
-    return stock.select(
+    return joined.select(
         "id",
         "supplier",
         "custom_label",
@@ -161,15 +242,43 @@ def stock_change_log(stock: DataFrame) -> DataFrame:
     )
 
 
-def late_observations(stock: DataFrame) -> DataFrame:
+def late_observations(
+    stock: DataFrame,
+    hot_rows: int = SERIES_HOT_ROWS,
+    max_hot_keys: int = SERIES_MAX_HOT_KEYS,
+    block_ids: int | None = None,
+) -> DataFrame:
     """Observations that arrived (higher id) after a newer-dated one of the same series.
 
     ``newest_before`` is the greatest date among the series' lower-id rows.
+    Series with at least ``hot_rows`` rows are scanned in id blocks; each
+    block starts from the greatest date of the blocks before it.
     """
-    earlier = Window.partitionBy(*SERIES_KEYS).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    slim = stock.select("id", "supplier", "custom_label", "updated_date")
+    hot = find_hot_series(slim, SERIES_KEYS, hot_rows, max_hot_keys)
+    if hot:
+        rows = with_blocks(mark_hot(slim, SERIES_KEYS, hot), {"_b_id": F.floor(F.col("id") / F.lit(block_ids or hot_rows))})
+        keys = ["_series", "_b_id"]
+        carries = (
+            rows.where(F.col("_hot"))
+            .groupBy(*keys)
+            .agg(F.max("updated_date").alias("_max"))
+            .withColumn(
+                "_carry",
+                F.max("_max").over(
+                    Window.partitionBy("_series").orderBy("_b_id").rowsBetween(Window.unboundedPreceding, -1)
+                ),
+            )
+            .drop("_max")
+        )
+        joined = rows.join(carries, keys, "left")
+    else:
+        joined = slim.withColumn("_carry", F.lit(None).cast("string"))
+        keys = SERIES_KEYS
+    earlier = Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    newest_before = F.greatest(F.max("updated_date").over(earlier), F.col("_carry"))
     return (
-        stock.select("id", "supplier", "custom_label", "updated_date")
-        .withColumn("newest_before", F.max("updated_date").over(earlier))
+        joined.select("id", "supplier", "custom_label", "updated_date", newest_before.alias("newest_before"))
         .where(F.col("newest_before") > F.col("updated_date"))
     )
 

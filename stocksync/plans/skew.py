@@ -74,7 +74,11 @@ def skew_safe_left_join(
     produces are dropped; unmatched left rows of other keys stay, as in an
     ordinary left join.
     """
-    hot = F.broadcast(hot_keys(right, [key], hot_rows, max_hot_keys))
+    hot = hot_keys(right, [key], hot_rows, max_hot_keys)
+    hot_rows_found = hot.collect()  # at most max_hot_keys rows
+    if not hot_rows_found:
+        return left.join(right, key, "left")
+    hot = F.broadcast(left.sparkSession.createDataFrame(hot_rows_found, hot.schema))
     right_salted = (
         right.join(hot, key, "left")
         .withColumn(
