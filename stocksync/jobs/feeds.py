@@ -143,3 +143,22 @@ def route_feed_events(spark: SparkSession, root: str) -> DataFrame:
 def stamp_rows(spark: SparkSession, root: str) -> DataFrame:
     """Each notification's time as London wall-clock text."""
     return ops.stamp_events(read_table(spark, root, "feed_events"))
+
+
+def ingest_feeds_into(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Ingest the feed workbooks into the history kept under ``out_root``, each file once.
+
+    New rows get ids above every existing id and go to ``<out_root>/rows``,
+    rejects to ``rejects``, the per-file summary to ``summary`` and the
+    ingested paths to ``files`` (one part per run).  Returns this run's rows.
+    """
+    from stocksync.streaming.feed_ingest import ingest_once
+
+    return ingest_once(
+        spark,
+        read_table(spark, root, "feed_cells"),
+        checked_config(spark, root),
+        read_table(spark, root, "supplier_stock"),
+        read_table(spark, root, "listings"),
+        out_root,
+    )

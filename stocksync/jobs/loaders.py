@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stocksync.functions.labels import normalize_label as normalize
 from stocksync.functions.listing import derive_supplier as supplier_of
 from stocksync.operators import loaders as ops
 from stocksync.sources.tables import read_table
 
+_PATHS = T.StructType([T.StructField("path", T.StringType())])
+
 
 def _master(spark: SparkSession, root: str) -> DataFrame:
     return ops.coerce_master_cells(ops.scan_named_sheets(read_table(spark, root, "master_cells")))
@@ -83,3 +86,46 @@ def derive_supplier(spark: SparkSession, root: str) -> DataFrame:
 def normalize_label(spark: SparkSession, root: str) -> DataFrame:
     """Every listing's seller label, normalised."""
     return read_table(spark, root, "listings").select("item_id", normalize("custom_label").alias("custom_label"))
+
+
+def load_stock_master_into(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Append the stock master rows to the history kept under ``out_root``, each workbook once.
+
+    Rows go to ``<out_root>/rows`` with ids above every existing id; loaded
+    workbook paths go to ``<out_root>/files``.  Returns this run's rows.
+    """
+    from stocksync.schemas import SUPPLIER_STOCK
+    from stocksync.sources.appends import append_part, next_part, read_appended, with_new_ids
+    from stocksync.streaming.batches import read_batches
+
+    files_root, rows_root = f"{out_root}/files", f"{out_root}/rows"
+    part = next_part(spark, files_root)
+    done = read_batches(spark, files_root, _PATHS)
+    cells = read_table(spark, root, "master_cells").join(done, "path", "left_anti")
+    history = read_appended(spark, read_table(spark, root, "supplier_stock"), rows_root, SUPPLIER_STOCK)
+    rows = with_new_ids(ops.load_stock_master(cells), history)
+    append_part(rows.select(*SUPPLIER_STOCK.fieldNames()), rows_root, part)
+    append_part(cells.select("path").distinct(), files_root, part)
+    return read_batches(spark, rows_root, SUPPLIER_STOCK, ids=[part])
+
+
+def load_store_catalog_into(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+    """Append the catalogue's listing rows without key clashes to the listings under ``out_root``.
+
+    Clashing item_ids (repeated in the load, or already listed) are reported
+    in ``<out_root>/conflicts``; the other rows go to ``<out_root>/rows``.
+    Returns this run's appended rows.
+    """
+    from stocksync.schemas import LISTINGS
+    from stocksync.sources.appends import append_part, next_part, read_appended
+    from stocksync.streaming.batches import read_batches
+
+    rows_root, conflicts_root = f"{out_root}/rows", f"{out_root}/conflicts"
+    part = next_part(spark, rows_root)
+    listings = read_appended(spark, read_table(spark, root, "listings"), rows_root, LISTINGS)
+    loaded = ops.load_store_catalog(read_table(spark, root, "catalog_cells"))
+    conflicts = ops.catalog_key_conflicts(loaded, listings)
+    append_part(conflicts, conflicts_root, part)
+    clashes = read_batches(spark, conflicts_root, conflicts.schema, ids=[part])
+    append_part(ops.rows_without_conflicts(loaded, clashes), rows_root, part)
+    return read_batches(spark, rows_root, LISTINGS, ids=[part])

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stocksync.operators.feeds import INGEST_COLUMNS, ingest_feeds
 from stocksync.schemas import CELL_ROWS, STOCK_FIELDS, SUPPLIER_STOCK
+from stocksync.sources.appends import next_part, with_new_ids
 from stocksync.streaming.batches import committed_batch_ids, read_batches, stream_table, write_batch
 
 ROW_SCHEMA = T.StructType(
@@ -78,9 +79,8 @@ def process_batch(
     try:
         earlier = appended_rows(spark, layout, batch_id).select(*STOCK_FIELDS)
         history = base_stock.select(*STOCK_FIELDS).unionByName(earlier)
-        highest = history.agg(F.max("id")).first()[0] or 0
         result = ingest_feeds(fresh, config, history, listings)
-        rows = result.rows.withColumn("id", F.lit(int(highest)) + 1 + F.monotonically_increasing_id())
+        rows = with_new_ids(result.rows, history)
         write_batch(rows.select(*ROW_SCHEMA.fieldNames()), layout.rows, batch_id)
         write_batch(result.rejects, layout.rejects, batch_id)
         write_batch(result.summary, layout.summary, batch_id)
@@ -115,6 +115,25 @@ def start(
     return writer.start()
 
 
+def ingest_once(
+    spark: SparkSession,
+    cells: DataFrame,
+    config: DataFrame,
+    base_stock: DataFrame,
+    listings: DataFrame,
+    out_root: str,
+) -> DataFrame:
+    """Batch ingestion with the stream's bookkeeping: one more batch over ``cells``.
+
+    Files already ingested under ``out_root`` are skipped, so running it again
+    over the same workbooks appends nothing.  Returns the rows this run added.
+    """
+    layout = Layout(out_root)
+    batch_id = next_part(spark, layout.files)
+    process_batch(spark, cells, batch_id, config, base_stock, listings, layout)
+    return read_batches(spark, layout.rows, ROW_SCHEMA, ids=[batch_id])
+
+
 def ingested(spark: SparkSession, out_root: str) -> DataFrame:
     """The rows ingested so far, in the batch ingestion's columns."""
     return appended_rows(spark, Layout(out_root)).select(*INGEST_COLUMNS)

@@ -177,3 +177,16 @@ def test_ignore_case_groups_and_joins_case_and_accent_variants(spark):
     rows = {r.custom_label: r for r in stock_ops.listing_updates_ignore_case(stock, listings).collect()}
     assert rows["UKD-E1"].quantity == 9 and rows["UKD-E1"].quantity_delta == 5 and rows["UKD-E1"].item_id == 10
     assert rows["X"].item_id is None
+
+
+def test_feed_config_from_json(spark, tmp_path):
+    from stocksync.sources.config import read_feed_config_json
+
+    path = tmp_path / "config.json"
+    path.write_text(
+        '{"BRX": {"code_column_number": 1, "stock_column_number": 2, "header_row_number": 1,'
+        ' "process_func": "get_value_if_less_than_10_else_0"},\n'
+        ' "OWN": {"code_column_number": 1, "header_row_number": 1}}'
+    )
+    rows = sorted(tuple(r) for r in read_feed_config_json(spark, str(path)).collect())
+    assert rows == [("BRX", 1, 2, 1, "get_value_if_less_than_10_else_0"), ("OWN", 1, None, 1, None)]
