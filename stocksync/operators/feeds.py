@@ -161,46 +161,44 @@ def part_label_mapping(stock: DataFrame) -> DataFrame:
     )
 
 
-def _pair_with_lists(labels: DataFrame, lists: DataFrame) -> DataFrame:
-    """Every label with every out-of-stock list (the list count is checked first)."""
-    n_lists = lists.count()
-    if n_lists <= MAX_BROADCAST_LISTS:
-        return labels.crossJoin(F.broadcast(lists))
-    return labels.crossJoin(lists)
-
-
 def mark_out_of_stock(codes: DataFrame, listings: DataFrame) -> DataFrame:
     """For each out-of-stock list, every catalogue label: 0 if listed, 20 if not.
 
     ``codes`` holds (path, code) of usable codes, plus any per-list columns
     (such as ``updated_date``) to carry along; a list's codes are normalised
     before matching, labels are compared as stored.  Codes naming no label
-    give nothing, and a list without usable codes gives no rows.  The answer
-    pairs every list with every label, so each label first gets the set of
-    lists naming it (bounded by the checked list count), and the pairing
-    happens map-side after that shuffle.  The codes are small and read
-    several times, so they are checkpointed once.
+    give nothing, and a list without usable codes gives no rows.
+
+    The answer pairs every list with every label, so its size is lists x
+    labels by definition.  The list count is checked first: up to
+    ``MAX_BROADCAST_LISTS`` lists, each label gets the set of lists naming it
+    (bounded by that count) and the lists are broadcast, so the pairs are
+    made map-side after one shuffle of the labels.  Beyond it, labels and
+    lists are paired by a partitioned product and the listed pairs are
+    marked by a join on (list, label).  The codes are small and read several
+    times, so they are checkpointed once.
     """
     ensure_checkpoint_dir(codes.sparkSession)
     codes = codes.checkpoint()
     extra = [c for c in codes.columns if c not in ("path", "row_no", "code")]
     labels = distinct_labels(listings).where(F.col("custom_label").isNotNull())
-    norm_codes = codes.select("path", normalize_label("code").alias("custom_label")).distinct()
-    listed_in = (
-        norm_codes.join(labels, "custom_label")
-        .groupBy("custom_label")
-        .agg(F.collect_set("path").alias("_lists"))
+    listed = (
+        codes.select("path", normalize_label("code").alias("custom_label"))
+        .distinct()
+        .join(labels, "custom_label", "left_semi")
     )
     lists = codes.select("path", *extra).distinct()
-    marked = labels.join(listed_in, "custom_label", "left")
-    paired = _pair_with_lists(marked, lists)
-    listed = F.coalesce(F.array_contains(F.col("_lists"), F.col("path")), F.lit(False))
-    return paired.select(
-        "path",
-        F.col("custom_label").alias("part_number"),
-        F.when(listed, F.lit(OUT_OF_STOCK_LEVEL)).otherwise(F.lit(NOT_LISTED_LEVEL)).alias("quantity"),
-        *extra,
-    )
+    if lists.count() <= MAX_BROADCAST_LISTS:
+        listed_in = listed.groupBy("custom_label").agg(F.collect_set("path").alias("_lists"))
+        paired = labels.join(listed_in, "custom_label", "left").crossJoin(F.broadcast(lists))
+        is_listed = F.coalesce(F.array_contains(F.col("_lists"), F.col("path")), F.lit(False))
+    else:
+        paired = labels.crossJoin(lists).join(
+            listed.withColumn("_listed", F.lit(True)), ["path", "custom_label"], "left"
+        )
+        is_listed = F.coalesce(F.col("_listed"), F.lit(False))
+    quantity = F.when(is_listed, F.lit(OUT_OF_STOCK_LEVEL)).otherwise(F.lit(NOT_LISTED_LEVEL))
+    return paired.select("path", F.col("custom_label").alias("part_number"), quantity.alias("quantity"), *extra)
 
 
 class IngestResult(NamedTuple):

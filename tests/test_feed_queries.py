@@ -33,3 +33,11 @@ CASES = [
 def test_matches_reference_sql(spark, tables, name, job, sql):
     root = tables_dir(tables)
     assert_same_rows(job(spark, root), duck(root), sql)
+
+
+def test_out_of_stock_pairing_beyond_the_broadcast_bound(spark, monkeypatch):
+    root = tables_dir("odd")
+    want = jobs.mark_out_of_stock(spark, root)
+    monkeypatch.setattr(ops, "MAX_BROADCAST_LISTS", 0)
+    assert_same_rows(jobs.mark_out_of_stock(spark, root), duck(root), ops.MARK_OUT_OF_STOCK_SQL)
+    assert want.count() == jobs.mark_out_of_stock(spark, root).count()

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from stocksync.jobs import feeds as feed_jobs
 from stocksync.operators import feeds as feed_ops
 from stocksync.operators import stock as stock_ops
-from stocksync.schemas import CELL_ROWS, FEED_EVENTS, SUPPLIER_STOCK
 from stocksync.sources.tables import read_table
 from stocksync.streaming import feed_events, feed_ingest, listing_updates
 from tests.helpers import spark_rows, tables_dir
