@@ -95,18 +95,21 @@ def load_stock_master_into(spark: SparkSession, root: str, out_root: str) -> Dat
     workbook paths go to ``<out_root>/files``.  Returns this run's rows.
     """
     from stocksync.schemas import SUPPLIER_STOCK
-    from stocksync.sources.appends import append_part, next_part, read_appended, with_new_ids
-    from stocksync.streaming.batches import read_batches
+    from stocksync.sources.appends import append_part, read_appended, with_new_ids
+    from stocksync.streaming.batches import committed_batches, read_batches
 
     files_root, rows_root = f"{out_root}/files", f"{out_root}/rows"
-    part = next_part(spark, files_root)
-    done = read_batches(spark, files_root, _PATHS)
-    cells = read_table(spark, root, "master_cells").join(done, "path", "left_anti")
-    history = read_appended(spark, read_table(spark, root, "supplier_stock"), rows_root, SUPPLIER_STOCK)
+    done = committed_batches(spark, files_root)
+    part = (max(done) + 1) if done else 0
+    loaded = read_batches(spark, files_root, _PATHS, chosen=done)
+    cells = read_table(spark, root, "master_cells").join(loaded, "path", "left_anti")
+    history = read_appended(
+        spark, read_table(spark, root, "supplier_stock"), rows_root, SUPPLIER_STOCK, chosen=done
+    )
     rows = with_new_ids(ops.load_stock_master(cells), history)
-    append_part(rows.select(*SUPPLIER_STOCK.fieldNames()), rows_root, part)
-    append_part(cells.select("path").distinct(), files_root, part)
-    return read_batches(spark, rows_root, SUPPLIER_STOCK, ids=[part])
+    attempt = append_part(rows.select(*SUPPLIER_STOCK.fieldNames()), rows_root, part)
+    append_part(cells.select("path").distinct(), files_root, part, attempt)
+    return read_batches(spark, rows_root, SUPPLIER_STOCK, chosen={part: attempt})
 
 
 def load_store_catalog_into(spark: SparkSession, root: str, out_root: str) -> DataFrame:
@@ -125,7 +128,7 @@ def load_store_catalog_into(spark: SparkSession, root: str, out_root: str) -> Da
     listings = read_appended(spark, read_table(spark, root, "listings"), rows_root, LISTINGS)
     loaded = ops.load_store_catalog(read_table(spark, root, "catalog_cells"))
     conflicts = ops.catalog_key_conflicts(loaded, listings)
-    append_part(conflicts, conflicts_root, part)
-    clashes = read_batches(spark, conflicts_root, conflicts.schema, ids=[part])
-    append_part(ops.rows_without_conflicts(loaded, clashes), rows_root, part)
-    return read_batches(spark, rows_root, LISTINGS, ids=[part])
+    attempt = append_part(conflicts, conflicts_root, part)
+    clashes = read_batches(spark, conflicts_root, conflicts.schema, chosen={part: attempt})
+    append_part(ops.rows_without_conflicts(loaded, clashes), rows_root, part, attempt)
+    return read_batches(spark, rows_root, LISTINGS, chosen={part: attempt})

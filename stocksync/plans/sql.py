@@ -2,8 +2,8 @@
 
 The statement runs in Spark SQL with each table registered as a temporary
 view, so Catalyst plans it like any DataFrame query.  The result can be
-returned, saved as a derived table (replaced in full), or kept as a session
-view for later statements.
+returned, saved as a new full version of a derived table, or kept as a
+session view for later statements.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stocksync.sources.derived import replace_table
+
 MODES = ("rows", "replace", "view")
 
 
@@ -22,7 +24,11 @@ def run_sql(
     mode: str = "rows",
     target: str | None = None,
 ) -> DataFrame:
-    """Run one statement; ``mode`` is 'rows', 'replace' (``target`` a folder) or 'view' (``target`` a name)."""
+    """Run one statement; ``mode`` is 'rows', 'replace' (``target`` a table folder) or 'view' (``target`` a name).
+
+    'replace' writes a new complete version of the table at ``target`` (see
+    :mod:`stocksync.sources.derived`) and returns it read back.
+    """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
     if mode != "rows" and not target:
@@ -31,8 +37,7 @@ def run_sql(
         df.createOrReplaceTempView(name)
     result = spark.sql(statement)
     if mode == "replace":
-        result.write.mode("overwrite").parquet(target)
-        return spark.read.schema(result.schema).parquet(target)
+        return replace_table(result, target)
     if mode == "view":
         result.createOrReplaceTempView(target)
     return result

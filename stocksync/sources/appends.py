@@ -2,9 +2,9 @@
 
 A load writes only its new rows, as part ``batch=<n>`` under the table's
 folder (see :mod:`stocksync.streaming.batches`); the table is the base plus
-every complete part.  Rewriting a part with the same number replaces it, so a
-retried load never duplicates rows.  New ids are numbered above every id in
-the base and the earlier parts.
+the newest complete attempt of every part.  A retried load writes a new
+attempt of the same part, so it never duplicates rows.  New ids are numbered
+above every id in the base and the earlier parts.
 """
 
 from __future__ import annotations
@@ -13,17 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stocksync.streaming.batches import committed_batch_ids, read_batches, write_batch
+from stocksync.streaming.batches import committed_batches, read_batches, write_batch
 
 
 def next_part(spark: SparkSession, root: str) -> int:
-    done = committed_batch_ids(spark, root)
+    done = committed_batches(spark, root)
     return (max(done) + 1) if done else 0
 
 
-def read_appended(spark: SparkSession, base: DataFrame, root: str, schema: T.StructType) -> DataFrame:
-    """The base table plus every complete part under ``root``."""
-    return base.select(*schema.fieldNames()).unionByName(read_batches(spark, root, schema).select(*schema.fieldNames()))
+def read_appended(
+    spark: SparkSession, base: DataFrame, root: str, schema: T.StructType, chosen: dict[int, str] | None = None
+) -> DataFrame:
+    """The base table plus the complete parts under ``root`` (or the ``chosen`` attempts)."""
+    parts = read_batches(spark, root, schema, chosen=chosen)
+    return base.select(*schema.fieldNames()).unionByName(parts.select(*schema.fieldNames()))
 
 
 def with_new_ids(rows: DataFrame, existing: DataFrame, key: str = "id") -> DataFrame:
@@ -36,5 +39,6 @@ def with_new_ids(rows: DataFrame, existing: DataFrame, key: str = "id") -> DataF
     return rows.withColumn(key, F.lit(int(highest)) + 1 + F.monotonically_increasing_id())
 
 
-def append_part(df: DataFrame, root: str, part: int) -> None:
-    write_batch(df, root, part)
+def append_part(df: DataFrame, root: str, part: int, attempt: str | None = None) -> str:
+    """Write one attempt of a part; returns the attempt name."""
+    return write_batch(df, root, part, attempt)

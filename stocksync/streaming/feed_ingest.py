@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stocksync.operators.feeds import INGEST_COLUMNS, ingest_feeds
 from stocksync.schemas import CELL_ROWS, STOCK_FIELDS, SUPPLIER_STOCK
 from stocksync.sources.appends import next_part, with_new_ids
-from stocksync.streaming.batches import committed_batch_ids, read_batches, stream_table, write_batch
+from stocksync.streaming.batches import committed_batches, new_attempt, read_batches, stream_table, write_batch
 
 ROW_SCHEMA = T.StructType(
     SUPPLIER_STOCK.fields + [T.StructField("path", T.StringType()), T.StructField("row_no", T.IntegerType())]
@@ -54,13 +54,14 @@ class Layout:
         self.files = f"{self.root}/files"
 
 
-def _done_ids(spark: SparkSession, layout: Layout, before: int | None = None) -> list[int]:
-    return committed_batch_ids(spark, layout.files, before)
+def _done(spark: SparkSession, layout: Layout, before: int | None = None) -> dict[int, str]:
+    """Completed batches (their file list is complete) -> the attempt that completed them."""
+    return committed_batches(spark, layout.files, before)
 
 
 def appended_rows(spark: SparkSession, layout: Layout, before: int | None = None) -> DataFrame:
     """History rows appended by the completed batches."""
-    return read_batches(spark, layout.rows, ROW_SCHEMA, ids=_done_ids(spark, layout, before))
+    return read_batches(spark, layout.rows, ROW_SCHEMA, chosen=_done(spark, layout, before))
 
 
 def process_batch(
@@ -72,18 +73,20 @@ def process_batch(
     listings: DataFrame,
     layout: Layout,
 ) -> None:
-    """Ingest one micro-batch of workbook rows (idempotent per ``batch_id``)."""
-    done = read_batches(spark, layout.files, FILES_SCHEMA, ids=_done_ids(spark, layout, batch_id))
+    """Ingest one micro-batch of workbook rows (a replay writes a new attempt of the same batch)."""
+    done = read_batches(spark, layout.files, FILES_SCHEMA, chosen=_done(spark, layout, batch_id))
     fresh = batch.join(done, "path", "left_anti").persist()
     try:
         earlier = appended_rows(spark, layout, batch_id).select(*STOCK_FIELDS)
         history = base_stock.select(*STOCK_FIELDS).unionByName(earlier)
         result = ingest_feeds(fresh, config, history, listings)
         rows = with_new_ids(result.rows, history)
-        write_batch(rows.select(*ROW_SCHEMA.fieldNames()), layout.rows, batch_id)
-        write_batch(result.rejects, layout.rejects, batch_id)
-        write_batch(result.summary, layout.summary, batch_id)
-        write_batch(fresh.select("path").distinct(), layout.files, batch_id)
+        attempt = new_attempt()
+        write_batch(rows.select(*ROW_SCHEMA.fieldNames()), layout.rows, batch_id, attempt)
+        write_batch(result.rejects, layout.rejects, batch_id, attempt)
+        write_batch(result.summary, layout.summary, batch_id, attempt)
+        # Written last: its completion marks the whole batch as done.
+        write_batch(fresh.select("path").distinct(), layout.files, batch_id, attempt)
     finally:
         fresh.unpersist()
 
@@ -130,7 +133,8 @@ def ingest_once(
     layout = Layout(out_root)
     batch_id = next_part(spark, layout.files)
     process_batch(spark, cells, batch_id, config, base_stock, listings, layout)
-    return read_batches(spark, layout.rows, ROW_SCHEMA, ids=[batch_id])
+    done = _done(spark, layout)
+    return read_batches(spark, layout.rows, ROW_SCHEMA, chosen={batch_id: done[batch_id]})
 
 
 def ingested(spark: SparkSession, out_root: str) -> DataFrame:
@@ -140,9 +144,9 @@ def ingested(spark: SparkSession, out_root: str) -> DataFrame:
 
 def rejects(spark: SparkSession, out_root: str) -> DataFrame:
     layout = Layout(out_root)
-    return read_batches(spark, layout.rejects, REJECT_SCHEMA, ids=_done_ids(spark, layout))
+    return read_batches(spark, layout.rejects, REJECT_SCHEMA, chosen=_done(spark, layout))
 
 
 def summary(spark: SparkSession, out_root: str) -> DataFrame:
     layout = Layout(out_root)
-    return read_batches(spark, layout.summary, SUMMARY_SCHEMA, ids=_done_ids(spark, layout))
+    return read_batches(spark, layout.summary, SUMMARY_SCHEMA, chosen=_done(spark, layout))

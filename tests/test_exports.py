@@ -79,8 +79,10 @@ def test_run_sql_query_modes(spark):
 
     tables = {"listings": read_table(spark, root, "listings")}
     target = tempfile.mkdtemp(prefix="sql-") + "/stores"
+    run_sql(spark, "SELECT ebay_store FROM listings LIMIT 1", tables, mode="replace", target=target)
     replaced = run_sql(spark, "SELECT DISTINCT ebay_store FROM listings", tables, mode="replace", target=target)
     assert replaced.count() == duck(root).execute("SELECT count(*) FROM (SELECT DISTINCT ebay_store FROM listings)").fetchall()[0][0]
+    assert len(snapshots.complete_snapshots(spark, target)) == 2
     run_sql(spark, "SELECT item_id FROM listings", tables, mode="view", target="listing_ids")
     assert spark.table("listing_ids").count() == 250
     with pytest.raises(ValueError):
