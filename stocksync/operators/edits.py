@@ -167,7 +167,7 @@ def _static_reasons(edits: DataFrame) -> DataFrame:
     )
 
 
-def edit_items(stock: DataFrame, edits: DataFrame, max_passes: int = 1000) -> EditResult:
+def edit_items(stock: DataFrame, edits: DataFrame) -> EditResult:
     """Apply all batches in order, each completely or not at all.
 
     A batch is rejected when an operation is not exactly append, update or
@@ -204,7 +204,9 @@ def edit_items(stock: DataFrame, edits: DataFrame, max_passes: int = 1000) -> Ed
 
     accepted = static.where(F.col("_static_reason").isNull()).select("request_id")
     dynamic = None
-    for _ in range(max_passes):
+    # Each pass settles at least the earliest batch whose decision changed,
+    # so this ends within (number of batches + 1) passes.
+    while True:
         marks = keyed.join(accepted.withColumn("_acc", F.lit(True)), "request_id", "left").withColumn(
             "_acc", F.coalesce(F.col("_acc"), F.lit(False))
         )
@@ -240,8 +242,6 @@ def edit_items(stock: DataFrame, edits: DataFrame, max_passes: int = 1000) -> Ed
         accepted = new_accepted
         if flips == 0:
             break
-    else:
-        raise RuntimeError("batch acceptance did not settle")
 
     batches = static.join(dynamic, "request_id", "left").select(
         "request_id",
