@@ -5,9 +5,9 @@ and writes that reduction to its own batch folder.  Because "two newest of a
 union" equals "two newest of the per-batch two newest", the current answer is
 the flagship aggregation over the union of the batch folders: late rows sort
 into place by date, no row is dropped for lateness, and a replayed batch
-rewrites its own folder, so restarts neither lose nor double-count rows.  The
-state is bounded by two rows per series per batch; compacting old batch
-folders into one is a plain rewrite of their union.
+writes a new attempt of its own folder, so restarts neither lose nor
+double-count rows.  The state holds two rows per series per batch;
+:func:`compact` folds the batches so far into two rows per series.
 """
 
 from __future__ import annotations
@@ -25,7 +25,11 @@ from stocksync.operators.stock import (
     series_window,
 )
 from stocksync.schemas import SUPPLIER_STOCK
-from stocksync.streaming.batches import read_batches, stream_table, write_batch
+from stocksync.sources import fs
+from stocksync.streaming.batches import COMPLETE_MARKER, committed_batches, read_batches, stream_table, write_batch
+
+COMPACTED = "compacted"
+UPTO_PREFIX = "upto="
 
 TOP2_SCHEMA = T.StructType(
     [
@@ -70,10 +74,51 @@ def start(
     return writer.start()
 
 
+def _latest_compaction(spark: SparkSession, state_root: str) -> tuple[int, str] | None:
+    folder = f"{state_root.rstrip('/')}/{COMPACTED}"
+    names = sorted((d for d in fs.list_dirs(spark, folder) if d.startswith(UPTO_PREFIX)), reverse=True)
+    for name in names:
+        if fs.exists(spark, f"{folder}/{name}/{COMPLETE_MARKER}"):
+            return int(name[len(UPTO_PREFIX):]), f"{folder}/{name}"
+    return None
+
+
+def state_rows(spark: SparkSession, state_root: str) -> DataFrame:
+    """The kept observations: the newest compaction plus the batches after it."""
+    compacted = _latest_compaction(spark, state_root)
+    done = committed_batches(spark, state_root)
+    if compacted is None:
+        return read_batches(spark, state_root, TOP2_SCHEMA, chosen=done)
+    upto, path = compacted
+    later = {b: a for b, a in done.items() if b > upto}
+    return spark.read.schema(TOP2_SCHEMA).parquet(path).unionByName(
+        read_batches(spark, state_root, TOP2_SCHEMA, chosen=later)
+    )
+
+
+def compact(spark: SparkSession, state_root: str) -> int | None:
+    """Fold every committed batch into one folder of the two newest rows per series.
+
+    The folder is named by the last batch it covers and earlier batches are
+    left in place (readers skip them); returns that batch id, or None when
+    there is nothing new to fold.
+    """
+    done = committed_batches(spark, state_root)
+    if not done:
+        return None
+    upto = max(done)
+    compacted = _latest_compaction(spark, state_root)
+    if compacted is not None and compacted[0] >= upto:
+        return None
+    target = f"{state_root.rstrip('/')}/{COMPACTED}/{UPTO_PREFIX}{upto:012d}"
+    newest_two(state_rows(spark, state_root)).write.mode("errorifexists").parquet(target)
+    return upto
+
+
 def current(spark: SparkSession, state_root: str, listings: DataFrame) -> DataFrame:
     """Listing updates as of the committed batches."""
     top2 = (
-        read_batches(spark, state_root, TOP2_SCHEMA)
+        state_rows(spark, state_root)
         .withColumn("rn", F.row_number().over(series_window()))
         .where(F.col("rn") <= 2)
     )

@@ -44,3 +44,12 @@ def test_salted_listing_join_matches_plain(spark, tables):
     salted = ops.listing_updates(stock, listings, hot_rows=2, max_hot_keys=100)
     assert_same_rows(salted, duck(root), ops.LISTING_UPDATES_SQL)
     assert spark_rows(salted) == spark_rows(ops.listing_updates(stock, listings))
+
+
+def test_salted_ignore_case_join_matches_plain(spark):
+    root = tables_dir("odd")
+    stock = read_table(spark, root, "supplier_stock")
+    listings = read_table(spark, root, "listings")
+    plain = ops.listing_updates_ignore_case(stock, listings)
+    salted = ops.listing_updates_ignore_case(stock, listings, hot_rows=2, max_hot_keys=100)
+    assert spark_rows(salted) == spark_rows(plain)

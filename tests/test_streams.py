@@ -44,9 +44,13 @@ def test_listing_updates_stream_survives_restart(spark):
     os.makedirs(landing)
     _arrive(parts[:3], landing)
     listing_updates.start(spark, landing, f"{work}/state", f"{work}/cp").awaitTermination()
-    _arrive(parts[3:], landing)
+    _arrive(parts[3:5], landing)
     # Restart with the same checkpoint: only the new files are read.
     listing_updates.start(spark, landing, f"{work}/state", f"{work}/cp", max_files_per_trigger=1).awaitTermination()
+    assert listing_updates.compact(spark, f"{work}/state") is not None
+    assert listing_updates.compact(spark, f"{work}/state") is None
+    _arrive(parts[5:], landing)
+    listing_updates.start(spark, landing, f"{work}/state", f"{work}/cp").awaitTermination()
     got = listing_updates.current(spark, f"{work}/state", listings)
     assert spark_rows(got) == spark_rows(stock_ops.listing_updates(stock, listings))
 
