@@ -52,6 +52,16 @@ def hot_keys(
     )
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes and projections)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    """The session's broadcast-join size limit in bytes (-1 when broadcasting is off)."""
+    return int(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+
+
 def _salt_of(cols: Sequence[str]) -> Column:
     return F.xxhash64(*[F.col(c) for c in cols])
 
@@ -74,6 +84,11 @@ def skew_safe_left_join(
     produces are dropped; unmatched left rows of other keys stay, as in an
     ordinary left join.
     """
+    limit = broadcast_limit(right)
+    if 0 <= estimated_bytes(right) <= limit:
+        # Small enough to broadcast (size checked against the session's limit):
+        # no shuffle of the right side, so its skew cannot matter.
+        return left.join(F.broadcast(right), key, "left")
     hot = hot_keys(right, [key], hot_rows, max_hot_keys)
     hot_rows_found = hot.collect()  # at most max_hot_keys rows
     if not hot_rows_found:

@@ -36,17 +36,27 @@ def test_split_really_happens(spark):
     assert hot.where(F.col("_hot_custom_label").isNull()).count() > 0
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Turn broadcast joins off so the salted plan is used even on small tables."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
-def test_salted_listing_join_matches_plain(spark, tables):
+def test_salted_listing_join_matches_plain(spark, tables, no_broadcast):
     root = tables_dir(tables)
     stock = read_table(spark, root, "supplier_stock")
     listings = read_table(spark, root, "listings")
     salted = ops.listing_updates(stock, listings, hot_rows=2, max_hot_keys=100)
+    assert "xxhash64" in salted._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(salted, duck(root), ops.LISTING_UPDATES_SQL)
     assert spark_rows(salted) == spark_rows(ops.listing_updates(stock, listings))
 
 
-def test_salted_ignore_case_join_matches_plain(spark):
+def test_salted_ignore_case_join_matches_plain(spark, no_broadcast):
     root = tables_dir("odd")
     stock = read_table(spark, root, "supplier_stock")
     listings = read_table(spark, root, "listings")
