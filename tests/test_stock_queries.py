@@ -25,3 +25,17 @@ CASES = [
 def test_matches_reference_sql(spark, tables, name, job, sql, columns):
     root = tables_dir(tables)
     assert_same_rows(job(spark, root), duck(root), sql, columns)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_approx_labels_within_five_percent(spark, tables):
+    root = tables_dir(tables)
+    exact = dict(
+        duck(root)
+        .execute("SELECT supplier, count(DISTINCT custom_label) FROM supplier_stock WHERE supplier IS NOT NULL GROUP BY 1")
+        .fetchall()
+    )
+    got = {r.supplier: r.approx_labels for r in jobs.approx_series_per_supplier(spark, root).collect()}
+    assert set(got) == set(exact)
+    for supplier, n in exact.items():
+        assert abs(got[supplier] - n) <= 0.05 * n, (supplier, got[supplier], n)
