@@ -71,3 +71,13 @@ def listings_without_stock(spark: SparkSession, root: str) -> DataFrame:
 def approx_series_per_supplier(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct labels per supplier."""
     return ops.approx_labels_per_supplier(read_table(spark, root, "supplier_stock"))
+
+
+def stale_series(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Series more than ``days`` days behind their supplier's latest observation."""
+    return ops.stale_series(read_table(spark, root, "supplier_stock"), days)
+
+
+def monthly_stock_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Month-end level, observations and change per series and month."""
+    return ops.monthly_stock_levels(read_table(spark, root, "supplier_stock"))

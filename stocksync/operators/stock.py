@@ -316,6 +316,64 @@ def approx_labels_per_supplier(stock: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
+DATE_TEXT_FORMAT = "yyyy-M-d"
+
+
+def observed_on(col: str = "updated_date") -> Column:
+    """The observation date as a DATE, reading padded and unpadded text; NULL when unreadable."""
+    return F.try_to_date(F.col(col), DATE_TEXT_FORMAT)
+
+
+def stale_series(stock: DataFrame, days: int = 30) -> DataFrame:
+    """Series whose last observation is more than ``days`` days older than their supplier's latest one.
+
+    Dates are read as dates (so '2024-7-3' is July 3rd); series without a
+    readable date are left out.  Columns: supplier, custom_label, last_seen,
+    supplier_last_seen, days_behind.  Two aggregations, both combined
+    map-side; the per-supplier table is tiny.
+    """
+    series = (
+        stock.select("supplier", "custom_label", observed_on().alias("_d"))
+        .groupBy("supplier", "custom_label")
+        .agg(F.max("_d").alias("_last"))
+        .where(F.col("_last").isNotNull())
+    )
+    suppliers = series.groupBy("supplier").agg(F.max("_last").alias("_supplier_last")).withColumnRenamed(
+        "supplier", "_s"
+    )
+    joined = series.join(suppliers, series["supplier"].eqNullSafe(suppliers["_s"]))
+    behind = F.datediff(F.col("_supplier_last"), F.col("_last"))
+    return joined.where(behind > days).select(
+        "supplier",
+        "custom_label",
+        F.date_format("_last", "yyyy-MM-dd").alias("last_seen"),
+        F.date_format("_supplier_last", "yyyy-MM-dd").alias("supplier_last_seen"),
+        behind.alias("days_behind"),
+    )
+
+
+def monthly_stock_levels(stock: DataFrame) -> DataFrame:
+    """Per series and calendar month: the level at month end, observations, and change on the month before.
+
+    ``month_end_quantity`` is the quantity of the month's newest observation
+    (by date, then id); ``net_change`` is it minus the previous observed
+    month's, NULL for a series' first month.  Rows without a readable date
+    are left out.  The per-month table is one row per series and month, so the
+    window over months stays small even for a huge series.
+    """
+    dated = stock.select(
+        "supplier", "custom_label", "id", "quantity", observed_on().alias("_d")
+    ).where(F.col("_d").isNotNull())
+    months = dated.groupBy("supplier", "custom_label", F.date_format("_d", "yyyy-MM").alias("month")).agg(
+        F.max_by(F.struct("quantity"), F.struct("_d", "id"))["quantity"].alias("month_end_quantity"),
+        F.count(F.lit(1)).alias("observations"),
+    )
+    previous = F.lag("month_end_quantity").over(Window.partitionBy("supplier", "custom_label").orderBy("month"))
+    return months.withColumn(
+        "net_change", F.col("month_end_quantity").cast("long") - previous.cast("long")
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views) stating what the operators
 # above return; the tests compare each operator with it.  They use lead() and
 # whole-series windows instead of the top-2 ranking, as an independent check.
@@ -384,3 +442,30 @@ SELECT item_id, custom_label, ebay_store FROM listings l
 WHERE custom_label IS NULL
    OR NOT EXISTS (SELECT 1 FROM supplier_stock s WHERE s.custom_label = l.custom_label)
 """
+
+STALE_SERIES_SQL = """
+WITH series AS (
+  SELECT supplier, custom_label, max(try_strptime(updated_date, '%Y-%m-%d')::DATE) AS last_seen
+  FROM supplier_stock GROUP BY supplier, custom_label HAVING last_seen IS NOT NULL),
+suppliers AS (SELECT supplier, max(last_seen) AS supplier_last FROM series GROUP BY supplier)
+SELECT s.supplier, s.custom_label, strftime(s.last_seen, '%Y-%m-%d') AS last_seen,
+       strftime(p.supplier_last, '%Y-%m-%d') AS supplier_last_seen,
+       CAST(p.supplier_last - s.last_seen AS INTEGER) AS days_behind
+FROM series s JOIN suppliers p ON p.supplier IS NOT DISTINCT FROM s.supplier
+WHERE p.supplier_last - s.last_seen > 30
+"""
+
+MONTHLY_STOCK_LEVELS_SQL = """
+WITH dated AS (
+  SELECT supplier, custom_label, id, quantity, try_strptime(updated_date, '%Y-%m-%d')::DATE AS d
+  FROM supplier_stock),
+ranked AS (
+  SELECT *, strftime(d, '%Y-%m') AS month,
+         row_number() OVER (PARTITION BY supplier, custom_label, strftime(d, '%Y-%m') ORDER BY d DESC, id DESC) AS pos,
+         count(*) OVER (PARTITION BY supplier, custom_label, strftime(d, '%Y-%m')) AS observations
+  FROM dated WHERE d IS NOT NULL),
+months AS (SELECT supplier, custom_label, month, quantity AS month_end_quantity, observations FROM ranked WHERE pos = 1)
+SELECT *, CAST(month_end_quantity AS BIGINT) - lag(month_end_quantity) OVER (
+            PARTITION BY supplier, custom_label ORDER BY month) AS net_change
+FROM months
+"""

@@ -17,6 +17,8 @@ CASES = [
     ("late_observations", jobs.late_observations, ops.LATE_OBSERVATIONS_SQL, None),
     ("duplicate_deliveries", jobs.duplicate_feed_deliveries, ops.DUPLICATE_DELIVERIES_SQL, None),
     ("listings_without_stock", jobs.listings_without_stock, ops.LISTINGS_WITHOUT_STOCK_SQL, None),
+    ("stale_series", jobs.stale_series, ops.STALE_SERIES_SQL, None),
+    ("monthly_stock_levels", jobs.monthly_stock_levels, ops.MONTHLY_STOCK_LEVELS_SQL, None),
 ]
 
 
