@@ -14,6 +14,20 @@ from stocksync.sources.tables import read_table
 DEFAULT_CUSTOM_RULE = "CASE WHEN x.kind IN ('number', 'bool') THEN greatest(round(x.num), 0) ELSE 0 END"
 DEFAULT_CUSTOM_RULE_SUPPLIER = "QSL"
 
+# Reference SQL (DuckDB dialect) for ``apply_custom_rule`` with the defaults above.
+APPLY_CUSTOM_RULE_SQL = (
+    "WITH "
+    + ops.FEED_DATA_CTE
+    + """
+, ruled AS (
+  SELECT path, row_no, supplier, cells[code_column_number].text AS part_number,
+         CASE WHEN s.kind IN ('number', 'bool') THEN greatest(round(s.num), 0) ELSE 0 END AS v
+  FROM (SELECT *, cells[stock_column_number] AS s FROM feed_data WHERE supplier = 'QSL'))
+SELECT path, row_no, supplier, part_number, TRY_CAST(v AS INTEGER) AS quantity
+FROM ruled WHERE v IS NULL OR TRY_CAST(v AS INTEGER) IS NOT NULL
+"""
+)
+
 
 def checked_config(spark: SparkSession, root: str, custom_rules: dict | None = None) -> DataFrame:
     config = read_table(spark, root, "feed_config")

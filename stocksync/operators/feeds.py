@@ -310,7 +310,7 @@ def stamp_events(events: DataFrame) -> DataFrame:
 _WS = r"[\t\n\x0b\x0c\r \x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _NORM_CODE = f"regexp_replace(upper(code), '^{_WS}+|{_WS}+$', '', 'g')"
 
-_FEED_FILES_CTE = """
+FEED_FILES_CTE = """
 feed_files AS (
   SELECT path, supplier,
          CASE WHEN y IS NOT NULL AND m IS NOT NULL AND d IS NOT NULL
@@ -324,7 +324,7 @@ feed_files AS (
         FROM (SELECT DISTINCT path, regexp_replace(path, '/[^/]*$', '') AS dir FROM feed_cells)))
 """
 
-_FEED_DATA_CTE = _FEED_FILES_CTE + """,
+FEED_DATA_CTE = FEED_FILES_CTE + """,
 feed_data AS (
   SELECT c.path, c.row_no, c.cells, f.supplier, f.code_column_number, f.stock_column_number,
          f.header_row_number, f.process_func, ff.feed_date
@@ -384,8 +384,8 @@ marked AS (
   LEFT JOIN own_norm n ON n.path = l.path AND n.code = b.custom_label)
 """
 
-_RULED_CTE = _FEED_DATA_CTE + _RULED_PART
-_OWN_CTE = _FEED_DATA_CTE + _OWN_PART
+_RULED_CTE = FEED_DATA_CTE + _RULED_PART
+_OWN_CTE = FEED_DATA_CTE + _OWN_PART
 
 PART_LABEL_MAPPING_SQL = """
 WITH pairs AS (
@@ -395,12 +395,12 @@ SELECT part_number, custom_label FROM pairs p
 WHERE first_id = (SELECT max(first_id) FROM pairs q WHERE q.part_number = p.part_number)
 """
 
-FEED_PATH_FIELDS_SQL = "WITH " + _FEED_FILES_CTE + " SELECT path, supplier, feed_date FROM feed_files"
+FEED_PATH_FIELDS_SQL = "WITH " + FEED_FILES_CTE + " SELECT path, supplier, feed_date FROM feed_files"
 
-SCAN_FEED_WORKBOOKS_SQL = "WITH " + _FEED_DATA_CTE + " SELECT path, row_no, cells FROM feed_data"
+SCAN_FEED_WORKBOOKS_SQL = "WITH " + FEED_DATA_CTE + " SELECT path, row_no, cells FROM feed_data"
 
 PROJECT_BY_CONFIG_SQL = (
-    "WITH " + _FEED_DATA_CTE
+    "WITH " + FEED_DATA_CTE
     + " SELECT path, row_no, supplier, cells[code_column_number] AS code, cells[stock_column_number] AS stock"
     " FROM feed_data"
 )
@@ -425,7 +425,7 @@ DROP_BLANK_CODES_SQL = "WITH " + _OWN_CTE + " SELECT path, row_no, code FROM own
 MARK_OUT_OF_STOCK_SQL = "WITH " + _OWN_CTE + " SELECT path, part_number, quantity FROM marked"
 
 _INGEST_CTE = (
-    _FEED_DATA_CTE
+    FEED_DATA_CTE
     + _RULED_PART
     + _OWN_PART
     + """,

@@ -25,6 +25,7 @@ CASES = [
     ("feed_load_summary", jobs.feed_load_summary, ops.FEED_LOAD_SUMMARY_SQL),
     ("route_feed_events", jobs.route_feed_events, ops.ROUTE_FEED_EVENTS_SQL),
     ("stamp_rows", jobs.stamp_rows, ops.STAMP_EVENTS_SQL),
+    ("apply_custom_rule", jobs.apply_custom_rule, jobs.APPLY_CUSTOM_RULE_SQL),
 ]
 
 
