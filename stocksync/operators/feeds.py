@@ -205,6 +205,10 @@ class IngestResult(NamedTuple):
     rows: DataFrame  # new history rows, INGEST_COLUMNS
     rejects: DataFrame  # REJECT_COLUMNS
     summary: DataFrame  # path, supplier, updated_date, number_of_items
+    # Every candidate with its mapped label (NULL when unmapped): rows, the
+    # 'unmapped' rejects and the summary all derive from it, so a caller that
+    # writes several outputs can persist it once.
+    candidates: DataFrame
 
 
 def ingest_feeds(
@@ -272,7 +276,7 @@ def ingest_feeds(
         F.col("feed_date").alias("updated_date"),
         F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("number_of_items"),
     )
-    return IngestResult(accepted, rejects, summary)
+    return IngestResult(accepted, rejects, summary, labelled)
 
 
 def route_feed_events(events: DataFrame) -> DataFrame:

@@ -45,7 +45,9 @@ def write_snapshot(
     target = f"{table_root.rstrip('/')}/{snapshot_name(run_at)}"
     if fs.exists(spark, target):
         raise FileExistsError(f"snapshot already exists: {target}")
-    df.write.option("maxRecordsPerFile", max_rows_per_file).mode("errorifexists").parquet(target)
+    # Rebalance first so files have even sizes (adaptive execution's advisory
+    # partition size), then cap each file's rows.
+    df.hint("rebalance").write.option("maxRecordsPerFile", max_rows_per_file).mode("errorifexists").parquet(target)
     files = [f for f in fs.list_files(spark, target) if f.endswith(".parquet")]
     return SnapshotResult(target, len(files))
 

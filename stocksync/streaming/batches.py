@@ -36,7 +36,10 @@ def batch_dir(root: str, batch_id: int) -> str:
 def write_batch(df: DataFrame, root: str, batch_id: int, attempt: str | None = None) -> str:
     """Write one attempt of one micro-batch's output; returns the attempt name."""
     attempt = attempt or new_attempt()
-    df.write.mode("errorifexists").parquet(f"{batch_dir(root, batch_id)}/{ATTEMPT_PREFIX}{attempt}")
+    # Rebalance: adaptive execution sizes the output partitions (and so the
+    # files) to the advisory partition size, however many partitions the
+    # plan had; a small batch writes a few files, a large one even files.
+    df.hint("rebalance").write.mode("errorifexists").parquet(f"{batch_dir(root, batch_id)}/{ATTEMPT_PREFIX}{attempt}")
     return attempt
 
 

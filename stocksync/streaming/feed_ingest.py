@@ -80,13 +80,18 @@ def process_batch(
         earlier = appended_rows(spark, layout, batch_id).select(*STOCK_FIELDS)
         history = base_stock.select(*STOCK_FIELDS).unionByName(earlier)
         result = ingest_feeds(fresh, config, history, listings)
-        rows = with_new_ids(result.rows, history)
-        attempt = new_attempt()
-        write_batch(rows.select(*ROW_SCHEMA.fieldNames()), layout.rows, batch_id, attempt)
-        write_batch(result.rejects, layout.rejects, batch_id, attempt)
-        write_batch(result.summary, layout.summary, batch_id, attempt)
-        # Written last: its completion marks the whole batch as done.
-        write_batch(fresh.select("path").distinct(), layout.files, batch_id, attempt)
+        # Rows, rejects and summary share the labelled candidates: compute them once.
+        result.candidates.persist()
+        try:
+            rows = with_new_ids(result.rows, history)
+            attempt = new_attempt()
+            write_batch(rows.select(*ROW_SCHEMA.fieldNames()), layout.rows, batch_id, attempt)
+            write_batch(result.rejects, layout.rejects, batch_id, attempt)
+            write_batch(result.summary, layout.summary, batch_id, attempt)
+            # Written last: its completion marks the whole batch as done.
+            write_batch(fresh.select("path").distinct(), layout.files, batch_id, attempt)
+        finally:
+            result.candidates.unpersist()
     finally:
         fresh.unpersist()
 
