@@ -55,6 +55,6 @@ def edit_items(spark: SparkSession, root: str, warehouse: str | None = None) ->
     result = ops.edit_items(*_inputs(spark, root))
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     target = f"{warehouse or warehouse_dir(spark)}/supplier_stock_versions/version={stamp}"
-    result.table.write.mode("errorifexists").parquet(f"{target}/table")
-    result.batches.write.mode("errorifexists").parquet(f"{target}/batches")
+    result.table.hint("rebalance").write.mode("errorifexists").parquet(f"{target}/table")
+    result.batches.hint("rebalance").write.mode("errorifexists").parquet(f"{target}/batches")
     return spark.read.schema(result.table.schema).parquet(f"{target}/table")
