@@ -5,6 +5,7 @@ import pytest
 from stocksync.jobs import stock as jobs
 from stocksync.operators import stock as ops
 from stocksync.schemas import LISTING_UPDATE_COLUMNS
+from stocksync.sources.tables import read_table
 from tests.helpers import assert_same_rows, duck, tables_dir
 
 CASES = [
@@ -41,3 +42,37 @@ def test_approx_labels_within_five_percent(spark, tables):
     assert set(got) == set(exact)
     for supplier, n in exact.items():
         assert abs(got[supplier] - n) <= 0.05 * n, (supplier, got[supplier], n)
+
+
+def _fold(label):
+    """Case- and accent-insensitive key, as the collation compares labels."""
+    import unicodedata
+
+    if label is None:
+        return None
+    stripped = "".join(c for c in unicodedata.normalize("NFD", label) if not unicodedata.combining(c))
+    return stripped.casefold()
+
+
+def test_ignore_case_matches_brute_force(spark):
+    root = tables_dir("odd")
+    stock = [r.asDict() for r in read_table(spark, root, "supplier_stock").collect()]
+    listings = [r.asDict() for r in read_table(spark, root, "listings").collect()]
+    series = {}
+    for r in stock:
+        series.setdefault((r["supplier"], _fold(r["custom_label"])), []).append(r)
+    by_key = {}
+    for item in listings:
+        by_key.setdefault(_fold(item["custom_label"]), []).append(item)
+    want = []
+    for (supplier, key), rows in series.items():
+        rows.sort(key=lambda r: (r["updated_date"] is not None, r["updated_date"] or "", r["id"]), reverse=True)
+        q1 = rows[0]["quantity"]
+        q2 = rows[1]["quantity"] if len(rows) > 1 else None
+        delta = None if q1 is None else (q1 - q2 if q2 is not None else q1)
+        last = max((r["updated_date"] for r in rows if r["updated_date"] is not None), default=None)
+        matches = by_key.get(key, []) if key is not None else []
+        for m in matches or [None]:
+            want.append((m and m["item_id"], rows[0]["custom_label"], q1, delta, last, m and m["ebay_store"], supplier))
+    got = [tuple(r) for r in jobs.listing_updates_ignore_case(spark, root).collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
