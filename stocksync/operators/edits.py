@@ -20,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stocksync.plans.series import HOT_ROWS, MAX_HOT_KEYS, find_hot_series, mark_hot, with_blocks
 from stocksync.schemas import EDITABLE_STOCK_FIELDS, STOCK_FIELDS
 from stocksync.session import ensure_checkpoint_dir
 
@@ -167,7 +168,13 @@ def _static_reasons(edits: DataFrame) -> DataFrame:
     )
 
 
-def edit_items(stock: DataFrame, edits: DataFrame) -> EditResult:
+def edit_items(
+    stock: DataFrame,
+    edits: DataFrame,
+    hot_rows: int = HOT_ROWS,
+    max_hot_keys: int = MAX_HOT_KEYS,
+    block_batches: int | None = None,
+) -> EditResult:
     """Apply all batches in order, each completely or not at all.
 
     A batch is rejected when an operation is not exactly append, update or
@@ -175,6 +182,11 @@ def edit_items(stock: DataFrame, edits: DataFrame) -> EditResult:
     the batch or already exists at that moment; or an update or delete id is
     absent at that moment.  Items without an id are skipped by update and
     delete; an append without an id gets a new unique id.
+
+    A key named by at least ``hot_rows`` batches (at most ``max_hot_keys``
+    such keys) is followed in blocks of batch order, each block starting
+    from the last accepted change of the blocks before it, so no task holds
+    all of its history.
     """
     order = _batch_order(edits)
     items = _with_generated_ids(edits, stock).join(order, "request_id")
@@ -200,7 +212,15 @@ def edit_items(stock: DataFrame, edits: DataFrame) -> EditResult:
         .checkpoint()
     )
     static = static.checkpoint()
-    earlier = Window.partitionBy(KEY).orderBy("_batch_at").rowsBetween(Window.unboundedPreceding, -1)
+    hot = find_hot_series(keyed, [KEY], hot_rows, max_hot_keys)
+    if hot:
+        keyed = with_blocks(
+            mark_hot(keyed, [KEY], hot), {"_b": F.floor(F.col("_batch_at") / F.lit(block_batches or hot_rows))}
+        )
+        group = ["_series", "_b"]
+    else:
+        group = [KEY]
+    earlier = Window.partitionBy(*group).orderBy("_batch_at").rowsBetween(Window.unboundedPreceding, -1)
 
     accepted = static.where(F.col("_static_reason").isNull()).select("request_id")
     dynamic = None
@@ -211,6 +231,22 @@ def edit_items(stock: DataFrame, edits: DataFrame) -> EditResult:
             "_acc", F.coalesce(F.col("_acc"), F.lit(False))
         )
         last_change = F.last(F.when(F.col("_acc"), F.col("_effect")), ignorenulls=True).over(earlier)
+        if hot:
+            # The last accepted change of each earlier block of a hot key.
+            carries = (
+                marks.where(F.col("_hot") & F.col("_acc") & F.col("_effect").isNotNull())
+                .groupBy(*group)
+                .agg(F.max_by("_effect", "_batch_at").alias("_block_last"))
+                .withColumn(
+                    "_carry",
+                    F.last("_block_last", ignorenulls=True).over(
+                        Window.partitionBy("_series").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+                    ),
+                )
+                .drop("_block_last")
+            )
+            marks = marks.join(carries, group, "left")
+            last_change = F.coalesce(last_change, F.col("_carry"))
         exists_before = (
             F.when(last_change == "append", F.lit(True)).when(last_change == "delete", F.lit(False))
             .otherwise(F.col("_present"))

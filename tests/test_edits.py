@@ -57,11 +57,11 @@ def _key(row):
     return tuple(row[c] for c in FIELDS)
 
 
-def check_against_brute_force(spark, stock, edits):
+def check_against_brute_force(spark, stock, edits, **options):
     want_rows, want_generated, want_accepted = brute_force(
         [r.asDict() for r in stock.collect()], [r.asDict() for r in edits.collect()]
     )
-    result = ops.edit_items(stock, edits)
+    result = ops.edit_items(stock, edits, **options)
     got = [r.asDict() for r in result.table.collect()]
     supplied = {r["id"] for r in want_rows}
     got_known = sorted((r for r in got if r["id"] in supplied), key=lambda r: r["id"])
@@ -86,7 +86,8 @@ def _edit(request_id, seq, operation, id=None, fields=(), **values):
     return Row(**row)
 
 
-def test_batches_that_depend_on_earlier_batches(spark):
+@pytest.mark.parametrize("split", [{}, {"hot_rows": 2, "max_hot_keys": 10, "block_batches": 3}], ids=["plain", "split"])
+def test_batches_that_depend_on_earlier_batches(spark, split):
     stock = spark.createDataFrame(
         [(1, "A", "P1", "S", 5, "2024-01-01"), (2, "B", "P2", "S", 6, "2024-01-01")], SUPPLIER_STOCK
     )
@@ -112,7 +113,7 @@ def test_batches_that_depend_on_earlier_batches(spark):
         ],
         STOCK_EDITS,
     )
-    result = check_against_brute_force(spark, stock, edits)
+    result = check_against_brute_force(spark, stock, edits, **split)
     reasons = {r.request_id: r.reason for r in result.batches.collect()}
     assert reasons[30] == "unknown_field" and reasons[60] == "missing_key" and reasons[80] == "unknown_operation"
 
@@ -161,3 +162,17 @@ def test_batch_report_reasons_follow_batch_order(spark):
     )
     assert {k: v[0] for k, v in report.items()} == want
     assert all((reason is None) == accepted for accepted, reason in report.values())
+
+
+def test_key_named_by_many_batches_split_into_blocks(spark):
+    stock = spark.createDataFrame([(1, "A", "P1", "S", 5, "d")], SUPPLIER_STOCK)
+    items = []
+    # Made-up history of one hot key: alternating deletes and re-appends, with
+    # invalid repeats in between, across 40 batches.
+    for b in range(40):
+        op = ["delete", "append", "update", "append", "delete"][b % 5]
+        fields = ["id", "quantity"] if op != "delete" else ["id"]
+        items.append(_edit(100 + b, b, op, 1, fields, quantity=b))
+    edits = spark.createDataFrame(items, STOCK_EDITS)
+    check_against_brute_force(spark, stock, edits, hot_rows=5, max_hot_keys=3, block_batches=4)
+    check_against_brute_force(spark, stock, edits)
