@@ -53,8 +53,14 @@ def complete_attempt(spark: SparkSession, root: str, batch_id: int) -> str | Non
     return None
 
 
-def committed_batches(spark: SparkSession, root: str, before: int | None = None) -> dict[int, str]:
-    """Batch id -> newest complete attempt, for the batches under ``root`` (optionally earlier ones only)."""
+def committed_batches(
+    spark: SparkSession, root: str, before: int | None = None, after: int | None = None
+) -> dict[int, str]:
+    """Batch id -> newest complete attempt, for the batches under ``root``.
+
+    ``before`` / ``after`` limit the ids looked at (exclusive bounds), so
+    batches already folded elsewhere cost no per-batch listing.
+    """
     out: dict[int, str] = {}
     for name in sorted(fs.list_dirs(spark, root)):
         if not name.startswith(BATCH_PREFIX):
@@ -62,6 +68,8 @@ def committed_batches(spark: SparkSession, root: str, before: int | None = None)
         batch_id = int(name[len(BATCH_PREFIX):])
         if before is not None and batch_id >= before:
             continue
+        if after is not None and batch_id <= after:
+            continue
         attempt = complete_attempt(spark, root, batch_id)
         if attempt is not None:
             out[batch_id] = attempt

@@ -86,11 +86,10 @@ def _latest_compaction(spark: SparkSession, state_root: str) -> tuple[int, str]
 def state_rows(spark: SparkSession, state_root: str) -> DataFrame:
     """The kept observations: the newest compaction plus the batches after it."""
     compacted = _latest_compaction(spark, state_root)
-    done = committed_batches(spark, state_root)
     if compacted is None:
-        return read_batches(spark, state_root, TOP2_SCHEMA, chosen=done)
+        return read_batches(spark, state_root, TOP2_SCHEMA)
     upto, path = compacted
-    later = {b: a for b, a in done.items() if b > upto}
+    later = committed_batches(spark, state_root, after=upto)
     return spark.read.schema(TOP2_SCHEMA).parquet(path).unionByName(
         read_batches(spark, state_root, TOP2_SCHEMA, chosen=later)
     )
@@ -103,13 +102,11 @@ def compact(spark: SparkSession, state_root: str) -> int | None:
     left in place (readers skip them); returns that batch id, or None when
     there is nothing new to fold.
     """
-    done = committed_batches(spark, state_root)
+    compacted = _latest_compaction(spark, state_root)
+    done = committed_batches(spark, state_root, after=compacted[0] if compacted else None)
     if not done:
         return None
     upto = max(done)
-    compacted = _latest_compaction(spark, state_root)
-    if compacted is not None and compacted[0] >= upto:
-        return None
     target = f"{state_root.rstrip('/')}/{COMPACTED}/{UPTO_PREFIX}{upto:012d}"
     newest_two(state_rows(spark, state_root)).write.mode("errorifexists").parquet(target)
     return upto
