@@ -44,7 +44,12 @@ FILES_SCHEMA = T.StructType([T.StructField("path", T.StringType())])
 
 
 class Layout:
-    """Folders of one ingestion stream's outputs."""
+    """Folders of one ingestion stream's outputs, and the batches known to be complete.
+
+    Completed batches are listed from storage once; after that a running
+    query adds each batch it completes itself, so a long-running stream does
+    not list every earlier batch again for each new one.
+    """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
@@ -52,11 +57,14 @@ class Layout:
         self.rejects = f"{self.root}/rejects"
         self.summary = f"{self.root}/summary"
         self.files = f"{self.root}/files"
+        self.completed: dict[int, str] | None = None
 
 
 def _done(spark: SparkSession, layout: Layout, before: int | None = None) -> dict[int, str]:
     """Completed batches (their file list is complete) -> the attempt that completed them."""
-    return committed_batches(spark, layout.files, before)
+    if layout.completed is None:
+        layout.completed = committed_batches(spark, layout.files)
+    return {b: a for b, a in layout.completed.items() if before is None or b < before}
 
 
 def appended_rows(spark: SparkSession, layout: Layout, before: int | None = None) -> DataFrame:
@@ -90,6 +98,8 @@ def process_batch(
             write_batch(result.summary, layout.summary, batch_id, attempt)
             # Written last: its completion marks the whole batch as done.
             write_batch(fresh.select("path").distinct(), layout.files, batch_id, attempt)
+            if layout.completed is not None:
+                layout.completed[batch_id] = attempt
         finally:
             result.candidates.unpersist()
     finally:
