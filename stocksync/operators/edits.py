@@ -108,8 +108,8 @@ def _with_generated_ids(edits: DataFrame, stock: DataFrame) -> DataFrame:
     ``seq`` is unique per item, so ``base + seq`` is unique without a global
     row numbering (no single-task window).
     """
-    maxima = [df.agg(F.max(KEY)).first()[0] for df in (stock, edits)]
-    base = max([int(m) for m in maxima if m is not None], default=0)
+    highest = stock.select(KEY).unionByName(edits.select(KEY)).agg(F.max(KEY)).first()[0]
+    base = int(highest or 0)
     generated = (F.col("operation") == "append") & F.col(KEY).isNull()
     return edits.withColumn("_generated", generated).withColumn(
         KEY, F.when(generated, F.lit(base) + F.col("seq")).otherwise(F.col(KEY))
