@@ -81,3 +81,8 @@ def stale_series(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
 def monthly_stock_levels(spark: SparkSession, root: str) -> DataFrame:
     """Month-end level, observations and change per series and month."""
     return ops.monthly_stock_levels(read_table(spark, root, "supplier_stock"))
+
+
+def stock_outage_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive zero-stock observations per series."""
+    return ops.stock_outage_periods(read_table(spark, root, "supplier_stock"))

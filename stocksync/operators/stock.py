@@ -374,6 +374,61 @@ def monthly_stock_levels(stock: DataFrame) -> DataFrame:
     )
 
 
+def stock_outage_periods(
+    stock: DataFrame,
+    hot_rows: int = SERIES_HOT_ROWS,
+    max_hot_keys: int = SERIES_MAX_HOT_KEYS,
+    block_ids: int | None = None,
+) -> DataFrame:
+    """Runs of consecutive zero-stock observations per series, in series order.
+
+    A run is a maximal stretch of observations with quantity 0; any other
+    quantity, NULL included, ends it.  Each run gives first_zero_date and
+    last_zero_date (its oldest and newest observation's date), zero_observations,
+    and ``ongoing`` when no later observation ended it.  Rows are keyed by the
+    number of newer non-zero observations in their series, counted block by
+    block for series with at least ``hot_rows`` rows, like the ranking.
+    """
+    breaks = F.when(F.coalesce(F.col("quantity") != 0, F.lit(True)), F.lit(1)).otherwise(F.lit(0))
+    hot = find_hot_series(stock, SERIES_KEYS, hot_rows, max_hot_keys)
+    if hot:
+        rows = _blocked_newest_first(stock, hot, block_ids or hot_rows).withColumn("_break", breaks)
+        sizes = (
+            rows.where(F.col("_hot"))
+            .groupBy(*_BLOCK_KEYS)
+            .agg(F.sum("_break").alias("_n"))
+            .withColumn(
+                "_before",
+                F.sum("_n").over(
+                    Window.partitionBy("_series")
+                    .orderBy(*_blocks_newest_first())
+                    .rowsBetween(Window.unboundedPreceding, -1)
+                ),
+            )
+            .drop("_n")
+        )
+        rows = rows.join(sizes, _BLOCK_KEYS, "left")
+        w = Window.partitionBy(*_BLOCK_KEYS).orderBy(*newest_first()).rowsBetween(Window.unboundedPreceding, -1)
+    else:
+        rows = stock.withColumn("_break", breaks).withColumn("_before", F.lit(None).cast("long"))
+        w = series_window().rowsBetween(Window.unboundedPreceding, -1)
+    newer_breaks = F.coalesce(F.sum("_break").over(w), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
+    zeros = rows.withColumn("_run", newer_breaks).where(F.col("quantity") == 0)
+    oldest_first = F.struct(F.col("updated_date").isNotNull(), F.col("updated_date"), F.col("id"))
+    return zeros.groupBy("supplier", "custom_label", "_run").agg(
+        F.min_by("updated_date", oldest_first).alias("first_zero_date"),
+        F.max_by("updated_date", oldest_first).alias("last_zero_date"),
+        F.count(F.lit(1)).alias("zero_observations"),
+    ).select(
+        "supplier",
+        "custom_label",
+        "first_zero_date",
+        "last_zero_date",
+        "zero_observations",
+        (F.col("_run") == 0).alias("ongoing"),
+    )
+
+
 # Reference SQL (DuckDB dialect, tables as views) stating what the operators
 # above return; the tests compare each operator with it.  They use lead() and
 # whole-series windows instead of the top-2 ranking, as an independent check.
@@ -469,3 +524,22 @@ SELECT *, CAST(month_end_quantity AS BIGINT) - lag(month_end_quantity) OVER (
             PARTITION BY supplier, custom_label ORDER BY month) AS net_change
 FROM months
 """
+
+STOCK_OUTAGE_PERIODS_SQL = """
+WITH flagged AS (
+  SELECT *, coalesce(sum(CASE WHEN quantity IS DISTINCT FROM 0 THEN 1 ELSE 0 END) OVER (
+              PARTITION BY supplier, custom_label ORDER BY updated_date DESC NULLS LAST, id DESC
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run
+  FROM supplier_stock),
+zeros AS (
+  SELECT *, row_number() OVER (PARTITION BY supplier, custom_label, run
+                               ORDER BY updated_date ASC NULLS FIRST, id ASC) AS from_oldest,
+            row_number() OVER (PARTITION BY supplier, custom_label, run
+                               ORDER BY updated_date DESC NULLS LAST, id DESC) AS from_newest
+  FROM flagged WHERE quantity = 0)
+SELECT supplier, custom_label,
+       max(CASE WHEN from_oldest = 1 THEN updated_date END) AS first_zero_date,
+       max(CASE WHEN from_newest = 1 THEN updated_date END) AS last_zero_date,
+       count(*) AS zero_observations, run = 0 AS ongoing
+FROM zeros GROUP BY supplier, custom_label, run
+"""

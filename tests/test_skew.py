@@ -18,8 +18,9 @@ SPLIT = {"hot_rows": 20, "max_hot_keys": 50, "block_ids": 5000}
         (ops.rank_stock_history, ops.RANK_STOCK_HISTORY_SQL),
         (ops.stock_change_log, ops.STOCK_CHANGE_LOG_SQL),
         (ops.late_observations, ops.LATE_OBSERVATIONS_SQL),
+        (ops.stock_outage_periods, ops.STOCK_OUTAGE_PERIODS_SQL),
     ],
-    ids=["rank", "change_log", "late"],
+    ids=["rank", "change_log", "late", "outages"],
 )
 def test_split_series_match_reference_sql(spark, tables, fn, sql):
     root = tables_dir(tables)

@@ -20,6 +20,7 @@ CASES = [
     ("listings_without_stock", jobs.listings_without_stock, ops.LISTINGS_WITHOUT_STOCK_SQL, None),
     ("stale_series", jobs.stale_series, ops.STALE_SERIES_SQL, None),
     ("monthly_stock_levels", jobs.monthly_stock_levels, ops.MONTHLY_STOCK_LEVELS_SQL, None),
+    ("stock_outage_periods", jobs.stock_outage_periods, ops.STOCK_OUTAGE_PERIODS_SQL, None),
 ]
 
 
