@@ -218,6 +218,7 @@ def ingest_feeds(
     listings: DataFrame,
     custom_rules: dict | None = None,
     own_code: str = OWN_BRAND,
+    mapping: DataFrame | None = None,
 ) -> IngestResult:
     """Turn feed workbooks into new stock-history rows, labelled through the part mapping.
 
@@ -226,6 +227,10 @@ def ingest_feeds(
     out-of-stock lists give one candidate per catalogue label.  Candidates
     then take their label from :func:`part_label_mapping` by exact part
     number.  Codes are not deduplicated, trimmed or case-folded.
+
+    ``mapping`` may be given precomputed (:func:`part_label_mapping` of
+    ``stock``); ingested rows never change it, because each carries a
+    (part number, label) pair the mapping already holds with a lower id.
     """
     files = feed_path_fields(cells)
     known = config.select("supplier", F.lit(True).alias("_known"))
@@ -260,7 +265,7 @@ def ingest_feeds(
     )
 
     candidates = rule_candidates.unionByName(own_candidates)
-    mapping = part_label_mapping(stock)
+    mapping = part_label_mapping(stock) if mapping is None else mapping
     labelled = candidates.join(mapping, "part_number", "left")
     accepted = labelled.where(F.col("custom_label").isNotNull()).select(*INGEST_COLUMNS)
     unmapped = labelled.where(F.col("custom_label").isNull()).select(

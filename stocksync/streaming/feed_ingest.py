@@ -1,8 +1,10 @@
 """Supplier feeds ingested continuously as workbook rows arrive.
 
 Every micro-batch runs the batch ingestion (:func:`ingest_feeds`) on the files
-it received that no earlier batch ingested, against the history as it stands
-(the base table plus the rows of earlier batches).  Its outputs go to
+it received that no earlier batch ingested.  The part mapping and the highest
+id are computed from the history once per query start (base table plus the
+rows of earlier batches) and then kept: ingested rows never change the
+mapping, and each batch raises the highest id itself.  Its outputs go to
 per-batch folders: new history rows (with ids above every existing id),
 rejects, the load summary and, last, the list of files it ingested.  A batch
 counts as done once that list is complete; a replayed batch rewrites all its
@@ -13,12 +15,14 @@ Late files (older feed dates) are ingested like any other.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from stocksync.operators.feeds import INGEST_COLUMNS, ingest_feeds
+from stocksync.operators.feeds import INGEST_COLUMNS, ingest_feeds, part_label_mapping
 from stocksync.schemas import CELL_ROWS, STOCK_FIELDS, SUPPLIER_STOCK
-from stocksync.sources.appends import next_part, with_new_ids
+from stocksync.session import ensure_checkpoint_dir
+from stocksync.sources.appends import next_part
 from stocksync.streaming.batches import committed_batches, new_attempt, read_batches, stream_table, write_batch
 
 ROW_SCHEMA = T.StructType(
@@ -58,6 +62,10 @@ class Layout:
         self.summary = f"{self.root}/summary"
         self.files = f"{self.root}/files"
         self.completed: dict[int, str] | None = None
+        # Highest id in the history so far, and the part mapping, kept by a
+        # running query so a micro-batch does not rescan the whole history.
+        self.highest_id: int | None = None
+        self.mapping: DataFrame | None = None
 
 
 def _done(spark: SparkSession, layout: Layout, before: int | None = None) -> dict[int, str]:
@@ -85,21 +93,31 @@ def process_batch(
     done = read_batches(spark, layout.files, FILES_SCHEMA, chosen=_done(spark, layout, batch_id))
     fresh = batch.join(done, "path", "left_anti").persist()
     try:
-        earlier = appended_rows(spark, layout, batch_id).select(*STOCK_FIELDS)
-        history = base_stock.select(*STOCK_FIELDS).unionByName(earlier)
-        result = ingest_feeds(fresh, config, history, listings)
+        if layout.mapping is None or layout.highest_id is None:
+            earlier = appended_rows(spark, layout, batch_id).select(*STOCK_FIELDS)
+            history = base_stock.select(*STOCK_FIELDS).unionByName(earlier)
+            ensure_checkpoint_dir(spark)
+            layout.mapping = part_label_mapping(history).checkpoint()
+            layout.highest_id = int(history.agg(F.max("id")).first()[0] or 0)
+        result = ingest_feeds(fresh, config, base_stock, listings, mapping=layout.mapping)
         # Rows, rejects and summary share the labelled candidates: compute them once.
         result.candidates.persist()
         try:
-            rows = with_new_ids(result.rows, history)
+            rows = result.rows.withColumn(
+                "id", F.lit(layout.highest_id) + 1 + F.monotonically_increasing_id()
+            ).select(*ROW_SCHEMA.fieldNames())
             attempt = new_attempt()
-            write_batch(rows.select(*ROW_SCHEMA.fieldNames()), layout.rows, batch_id, attempt)
+            write_batch(rows, layout.rows, batch_id, attempt)
+            written = read_batches(spark, layout.rows, ROW_SCHEMA, chosen={batch_id: attempt})
+            batch_highest = written.agg(F.max("id")).first()[0]
             write_batch(result.rejects, layout.rejects, batch_id, attempt)
             write_batch(result.summary, layout.summary, batch_id, attempt)
             # Written last: its completion marks the whole batch as done.
             write_batch(fresh.select("path").distinct(), layout.files, batch_id, attempt)
             if layout.completed is not None:
                 layout.completed[batch_id] = attempt
+            if batch_highest is not None:
+                layout.highest_id = max(layout.highest_id, int(batch_highest))
         finally:
             result.candidates.unpersist()
     finally:
