@@ -86,3 +86,8 @@ def monthly_stock_levels(spark: SparkSession, root: str) -> DataFrame:
 def stock_outage_periods(spark: SparkSession, root: str) -> DataFrame:
     """Runs of consecutive zero-stock observations per series."""
     return ops.stock_outage_periods(read_table(spark, root, "supplier_stock"))
+
+
+def supplier_fill_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each supplier's series in stock at each month end."""
+    return ops.supplier_fill_rate(read_table(spark, root, "supplier_stock"))

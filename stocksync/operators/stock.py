@@ -374,6 +374,21 @@ def monthly_stock_levels(stock: DataFrame) -> DataFrame:
     )
 
 
+def supplier_fill_rate(stock: DataFrame) -> DataFrame:
+    """Per supplier and month: series observed, series in stock at month end, and their share.
+
+    Built on :func:`monthly_stock_levels`: a series is in stock when its
+    month-end quantity is above 0; ``fill_rate`` is in_stock / series.
+    """
+    months = monthly_stock_levels(stock)
+    in_stock = F.when(F.col("month_end_quantity") > 0, F.lit(1)).otherwise(F.lit(0))
+    return (
+        months.groupBy("supplier", "month")
+        .agg(F.count(F.lit(1)).alias("series"), F.sum(in_stock).cast("long").alias("in_stock"))
+        .withColumn("fill_rate", F.col("in_stock") / F.col("series"))
+    )
+
+
 def stock_outage_periods(
     stock: DataFrame,
     hot_rows: int = SERIES_HOT_ROWS,
@@ -543,3 +558,11 @@ SELECT supplier, custom_label,
        count(*) AS zero_observations, run = 0 AS ongoing
 FROM zeros GROUP BY supplier, custom_label, run
 """
+
+SUPPLIER_FILL_RATE_SQL = f"""
+WITH levels AS ({MONTHLY_STOCK_LEVELS_SQL})
+SELECT supplier, month, count(*) AS series,
+       CAST(sum(CASE WHEN month_end_quantity > 0 THEN 1 ELSE 0 END) AS BIGINT) AS in_stock,
+       sum(CASE WHEN month_end_quantity > 0 THEN 1 ELSE 0 END) / count(*) AS fill_rate
+FROM levels GROUP BY supplier, month
+"""

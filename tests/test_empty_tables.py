@@ -12,7 +12,7 @@ JOBS = [
     stock.build_supplier_stock_ranked, stock.build_store_filtered, stock.rank_stock_history,
     stock.stock_change_log, stock.late_observations, stock.duplicate_feed_deliveries,
     stock.listings_without_stock, stock.approx_series_per_supplier, stock.stale_series,
-    stock.monthly_stock_levels, stock.stock_outage_periods,
+    stock.monthly_stock_levels, stock.stock_outage_periods, stock.supplier_fill_rate,
     feeds.feed_path_fields, feeds.scan_feed_workbooks, feeds.project_by_config, feeds.quantity_clamped,
     feeds.apply_supplier_rules, feeds.apply_custom_rule, feeds.drop_blank_codes, feeds.part_label_mapping,
     feeds.distinct_labels, feeds.mark_out_of_stock, feeds.ingest_feeds, feeds.feed_rejects,
