@@ -204,14 +204,14 @@ def edit_items(
         KEY, F.lit(True).alias("_present")
     )
     ensure_checkpoint_dir(stock.sparkSession)
-    # The loop below only reads these edit-log-sized tables; checkpointing them
-    # keeps the table scan out of the loop and cuts lineage between passes.
+    # The loop reads this edit-log-sized table each pass; checkpointing it
+    # keeps the table scan out of the loop.  (The static reasons come from the
+    # edit log alone and are cheap to recompute.)
     keyed = (
         touches.join(present, KEY, "left")
         .withColumn("_present", F.coalesce(F.col("_present"), F.lit(False)))
         .checkpoint()
     )
-    static = static.checkpoint()
     hot = find_hot_series(keyed, [KEY], hot_rows, max_hot_keys)
     if hot:
         keyed = with_blocks(
