@@ -91,3 +91,8 @@ def stock_outage_periods(spark: SparkSession, root: str) -> DataFrame:
 def supplier_fill_rate(spark: SparkSession, root: str) -> DataFrame:
     """Share of each supplier's series in stock at each month end."""
     return ops.supplier_fill_rate(read_table(spark, root, "supplier_stock"))
+
+
+def listing_quantity_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Listings still showing stock although all their supplier series are at zero."""
+    return ops.listing_quantity_alerts(read_table(spark, root, "supplier_stock"), read_table(spark, root, "listings"))

@@ -389,6 +389,30 @@ def supplier_fill_rate(stock: DataFrame) -> DataFrame:
     )
 
 
+def listing_quantity_alerts(stock: DataFrame, listings: DataFrame) -> DataFrame:
+    """Listings still showing stock although every supplier series of their label is at zero.
+
+    A label qualifies when each of its series' current quantity is exactly 0
+    (a NULL current quantity does not count as zero).  Returns item_id,
+    custom_label, ebay_store, current_quantity, the number of series and the
+    latest update among them.  The per-label table has one row per label, so
+    the join with the listings is an inner join that adaptive execution can
+    split when a label has very many listings.
+    """
+    ranked = supplier_stock_ranked(stock).where(F.col("custom_label").isNotNull())
+    labels = ranked.groupBy("custom_label").agg(
+        F.count(F.lit(1)).alias("series"),
+        F.bool_and(F.coalesce(F.col("quantity") == 0, F.lit(False))).alias("_all_zero"),
+        F.max("updated_date").alias("last_update"),
+    )
+    showing = listings.where(F.col("current_quantity") > 0).select(
+        "item_id", "custom_label", "ebay_store", "current_quantity"
+    )
+    return showing.join(labels.where("_all_zero").drop("_all_zero"), "custom_label").select(
+        "item_id", "custom_label", "ebay_store", "current_quantity", "series", "last_update"
+    )
+
+
 def stock_outage_periods(
     stock: DataFrame,
     hot_rows: int = SERIES_HOT_ROWS,
@@ -566,3 +590,14 @@ SELECT supplier, month, count(*) AS series,
        sum(CASE WHEN month_end_quantity > 0 THEN 1 ELSE 0 END) / count(*) AS fill_rate
 FROM levels GROUP BY supplier, month
 """
+
+LISTING_QUANTITY_ALERTS_SQL = f"""
+WITH ranked AS ({SUPPLIER_STOCK_RANKED_SQL}),
+labels AS (
+  SELECT custom_label, count(*) AS series, bool_and(coalesce(quantity = 0, false)) AS all_zero,
+         max(updated_date) AS last_update
+  FROM ranked WHERE custom_label IS NOT NULL GROUP BY custom_label)
+SELECT l.item_id, l.custom_label, l.ebay_store, l.current_quantity, b.series, b.last_update
+FROM listings l JOIN labels b ON b.custom_label = l.custom_label
+WHERE b.all_zero AND l.current_quantity > 0
+"""

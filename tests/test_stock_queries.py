@@ -22,6 +22,7 @@ CASES = [
     ("monthly_stock_levels", jobs.monthly_stock_levels, ops.MONTHLY_STOCK_LEVELS_SQL, None),
     ("stock_outage_periods", jobs.stock_outage_periods, ops.STOCK_OUTAGE_PERIODS_SQL, None),
     ("supplier_fill_rate", jobs.supplier_fill_rate, ops.SUPPLIER_FILL_RATE_SQL, None),
+    ("listing_quantity_alerts", jobs.listing_quantity_alerts, ops.LISTING_QUANTITY_ALERTS_SQL, None),
 ]
 
 
