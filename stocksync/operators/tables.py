@@ -9,19 +9,27 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stocksync.schemas import KEYS
 
 DEFAULT_LIMIT = 5
 
 
-def filter_in_lists(df: DataFrame, filters: Mapping[str, Sequence] | None) -> DataFrame:
+def _collated(col: Column, collation: str | None) -> Column:
+    return col if collation is None else F.collate(col, collation)
+
+
+def filter_in_lists(
+    df: DataFrame, filters: Mapping[str, Sequence] | None, collation: str | None = None
+) -> DataFrame:
     """Keep rows whose value is in the list of every filtered column (lists ANDed).
 
-    Exact match; NULL never matches; an empty list matches nothing.  Every
-    value must be a list, and every column must exist.
+    Exact match, or text compared under ``collation`` (e.g. ``UNICODE_CI_AI``
+    to ignore case and accents); NULL never matches; an empty list matches
+    nothing.  Every value must be a list, and every column must exist.
     """
     if not filters:
         return df
@@ -33,6 +41,9 @@ def filter_in_lists(df: DataFrame, filters: Mapping[str, Sequence] | None) -> Da
             raise ValueError(f"filter values for {column!r} must be a list")
         if len(values) == 0:
             condition = condition & F.lit(False)
+        elif collation is not None and isinstance(df.schema[column].dataType, T.StringType):
+            wanted = [_collated(F.lit(v), collation) for v in values]
+            condition = condition & _collated(F.col(column), collation).isin(wanted)
         else:
             condition = condition & F.col(column).isin(list(values))
     return df.where(condition)
@@ -73,9 +84,10 @@ def page_rows(df: DataFrame, key: Sequence[str], page_size: int, offset: int) ->
     return df.orderBy(*key).offset(offset).limit(page_size)
 
 
-def lookup_by_label(stock: DataFrame, label: str) -> DataFrame:
-    """The history row with this exact label and the lowest id, or no row."""
-    return stock.where(F.col("custom_label") == F.lit(label)).orderBy("id").limit(1)
+def lookup_by_label(stock: DataFrame, label: str, collation: str | None = None) -> DataFrame:
+    """The history row with this label (exact, or under ``collation``) and the lowest id, or no row."""
+    match = _collated(F.col("custom_label"), collation) == _collated(F.lit(label), collation)
+    return stock.where(match).orderBy("id").limit(1)
 
 
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -90,9 +102,16 @@ def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def distinct_stores(listings: DataFrame) -> DataFrame:
-    """Distinct store names, exact text (NULL gives one row)."""
-    return listings.select("ebay_store").distinct()
+def distinct_stores(listings: DataFrame, collation: str | None = None) -> DataFrame:
+    """Distinct store names, exact text or one row per name equal under ``collation`` (NULL gives one row).
+
+    Under a collation the smallest spelling of each group is shown.
+    """
+    if collation is None:
+        return listings.select("ebay_store").distinct()
+    return listings.groupBy(F.collate(F.col("ebay_store"), collation).alias("_k")).agg(
+        F.min("ebay_store").alias("ebay_store")
+    ).select("ebay_store")
 
 
 def query_items(

@@ -51,3 +51,17 @@ def test_page_beyond_end_is_empty(spark):
     df = spark.range(10)
     assert ops.page_rows(df, ["id"], 5, 20).count() == 0
     assert [r.id for r in ops.page_rows(df, ["id"], 3, 8).collect()] == [8, 9]
+
+
+def test_collation_options(spark):
+    df = spark.createDataFrame(
+        [(1, "ukd-é1", "Kingsway"), (2, "UKD-E1", "kingsway"), (3, "X", None)],
+        "id long, custom_label string, ebay_store string",
+    )
+    assert ops.filter_in_lists(df, {"custom_label": ["UKD-E1"]}).count() == 1
+    assert ops.filter_in_lists(df, {"custom_label": ["Ukd-E1"]}, collation="UNICODE_CI_AI").count() == 2
+    assert ops.filter_in_lists(df, {"id": [1, 3]}, collation="UNICODE_CI_AI").count() == 2
+    assert ops.lookup_by_label(df, "UKD-E1", collation="UNICODE_CI_AI").first().id == 1
+    assert ops.lookup_by_label(df, "ukd-e1").count() == 0
+    assert sorted(r.ebay_store or "" for r in ops.distinct_stores(df, collation="UNICODE_CI").collect()) == [
+        "", "Kingsway"]
