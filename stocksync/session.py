@@ -20,6 +20,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Let adaptive execution coalesce partitions of cached intermediates too
+    # (the feed stream caches its candidates across a batch's writes).
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Scan splits and post-shuffle partitions of about 256 MB: large enough to
     # keep task counts sane at 100 TB, small enough to sort without heavy spill.
     "spark.sql.files.maxPartitionBytes": "256m",
