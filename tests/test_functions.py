@@ -190,3 +190,15 @@ def test_feed_config_from_json(spark, tmp_path):
     )
     rows = sorted(tuple(r) for r in read_feed_config_json(spark, str(path)).collect())
     assert rows == [("BRX", 1, 2, 1, "get_value_if_less_than_10_else_0"), ("OWN", 1, None, 1, None)]
+
+
+def test_custom_rule_as_pandas_udf(spark):
+    import pandas as pd
+
+    @F.pandas_udf("long")
+    def stated_or_zero(cells: pd.DataFrame) -> pd.Series:
+        return cells["num"].fillna(0).clip(lower=0).round().astype("int64")
+
+    df = spark.createDataFrame([(num(-4),), (num(6.5),), (text("x"),)], f"stock struct<{CELL.simpleString()[7:-1]}>")
+    res = rules.custom_rule(lambda c: stated_or_zero(c), "stock")
+    assert [r.q for r in df.select(res.quantity.alias("q")).collect()] == [0, 6, 0]
