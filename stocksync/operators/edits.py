@@ -223,6 +223,10 @@ def edit_items(
     earlier = Window.partitionBy(*group).orderBy("_batch_at").rowsBetween(Window.unboundedPreceding, -1)
 
     accepted = static.where(F.col("_static_reason").isNull()).select("request_id")
+    # When no key is named by two batches, a batch's decision depends only on
+    # the table as it was, so the first pass is final.
+    coupled = keyed.groupBy(KEY).agg(F.count_distinct("request_id").alias("_n")).where(F.col("_n") > 1)
+    independent = coupled.limit(1).count() == 0
     dynamic = None
     # Each pass settles at least the earliest batch whose decision changed,
     # so this ends within (number of batches + 1) passes.
@@ -269,6 +273,9 @@ def edit_items(
         )
         dynamic = decided.select("request_id", "_dynamic_reason")
         new_accepted = decided.where("_ok").select("request_id")
+        if independent:
+            accepted = new_accepted
+            break
         flips = (
             new_accepted.withColumn("_new", F.lit(True))
             .join(accepted.withColumn("_old", F.lit(True)), "request_id", "full_outer")
