@@ -96,3 +96,8 @@ def supplier_fill_rate(spark: SparkSession, root: str) -> DataFrame:
 def listing_quantity_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Listings still showing stock although all their supplier series are at zero."""
     return ops.listing_quantity_alerts(read_table(spark, root, "supplier_stock"), read_table(spark, root, "listings"))
+
+
+def restock_events(spark: SparkSession, root: str) -> DataFrame:
+    """Observations where a series came back in stock, with the outage they ended."""
+    return ops.restock_events(read_table(spark, root, "supplier_stock"))

@@ -413,20 +413,12 @@ def listing_quantity_alerts(stock: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def stock_outage_periods(
-    stock: DataFrame,
-    hot_rows: int = SERIES_HOT_ROWS,
-    max_hot_keys: int = SERIES_MAX_HOT_KEYS,
-    block_ids: int | None = None,
-) -> DataFrame:
-    """Runs of consecutive zero-stock observations per series, in series order.
+def _with_runs(stock: DataFrame, hot_rows: int, max_hot_keys: int, block_ids: int | None) -> DataFrame:
+    """Rows with ``_run``: the number of newer observations in their series that are not 0.
 
-    A run is a maximal stretch of observations with quantity 0; any other
-    quantity, NULL included, ends it.  Each run gives first_zero_date and
-    last_zero_date (its oldest and newest observation's date), zero_observations,
-    and ``ongoing`` when no later observation ended it.  Rows are keyed by the
-    number of newer non-zero observations in their series, counted block by
-    block for series with at least ``hot_rows`` rows, like the ranking.
+    Consecutive zero observations share a ``_run``; any other quantity (NULL
+    included) is a break.  Counted block by block for series with at least
+    ``hot_rows`` rows, like the ranking.
     """
     breaks = F.when(F.coalesce(F.col("quantity") != 0, F.lit(True)), F.lit(1)).otherwise(F.lit(0))
     hot = find_hot_series(stock, SERIES_KEYS, hot_rows, max_hot_keys)
@@ -452,13 +444,33 @@ def stock_outage_periods(
         rows = stock.withColumn("_break", breaks).withColumn("_before", F.lit(None).cast("long"))
         w = series_window().rowsBetween(Window.unboundedPreceding, -1)
     newer_breaks = F.coalesce(F.sum("_break").over(w), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
-    zeros = rows.withColumn("_run", newer_breaks).where(F.col("quantity") == 0)
+    return rows.withColumn("_run", newer_breaks).select(*stock.columns, "_run")
+
+
+def _zero_runs(rows: DataFrame) -> DataFrame:
     oldest_first = F.struct(F.col("updated_date").isNotNull(), F.col("updated_date"), F.col("id"))
-    return zeros.groupBy("supplier", "custom_label", "_run").agg(
+    return rows.where(F.col("quantity") == 0).groupBy("supplier", "custom_label", "_run").agg(
         F.min_by("updated_date", oldest_first).alias("first_zero_date"),
         F.max_by("updated_date", oldest_first).alias("last_zero_date"),
         F.count(F.lit(1)).alias("zero_observations"),
-    ).select(
+    )
+
+
+def stock_outage_periods(
+    stock: DataFrame,
+    hot_rows: int = SERIES_HOT_ROWS,
+    max_hot_keys: int = SERIES_MAX_HOT_KEYS,
+    block_ids: int | None = None,
+) -> DataFrame:
+    """Runs of consecutive zero-stock observations per series, in series order.
+
+    A run is a maximal stretch of observations with quantity 0; any other
+    quantity, NULL included, ends it.  Each run gives first_zero_date and
+    last_zero_date (its oldest and newest observation's date), zero_observations,
+    and ``ongoing`` when no later observation ended it.
+    """
+    runs = _zero_runs(_with_runs(stock, hot_rows, max_hot_keys, block_ids))
+    return runs.select(
         "supplier",
         "custom_label",
         "first_zero_date",
@@ -468,6 +480,42 @@ def stock_outage_periods(
     )
 
 
+def restock_events(
+    stock: DataFrame,
+    hot_rows: int = SERIES_HOT_ROWS,
+    max_hot_keys: int = SERIES_MAX_HOT_KEYS,
+    block_ids: int | None = None,
+) -> DataFrame:
+    """Observations where a series came back in stock: quantity above 0 right after a run of zeros.
+
+    Returns the observation (id, supplier, custom_label, updated_date,
+    quantity) with the run it ended: out_since (the run's first zero date),
+    zero_observations, and days_out from out_since to the restock date (dates
+    read as dates; NULL when either is unreadable).  The run just older than
+    a break with run key ``r`` has key ``r + 1``, so the two meet by an
+    equi-join on the series and that key.
+    """
+    rows = _with_runs(stock, hot_rows, max_hot_keys, block_ids)
+    runs = _zero_runs(rows).select(
+        "supplier", "custom_label", (F.col("_run") - 1).alias("_run"), "first_zero_date", "zero_observations"
+    )
+    restocks = rows.where(F.col("quantity") > 0)
+    keys = ["supplier", "custom_label", "_run"]
+    joined = restocks.join(runs, [restocks[k].eqNullSafe(runs[k]) for k in keys]).select(
+        restocks["id"], restocks["supplier"], restocks["custom_label"], restocks["updated_date"],
+        restocks["quantity"], runs["first_zero_date"], runs["zero_observations"],
+    )
+    return joined.select(
+        "id",
+        "supplier",
+        "custom_label",
+        "updated_date",
+        "quantity",
+        F.col("first_zero_date").alias("out_since"),
+        "zero_observations",
+        F.datediff(observed_on("updated_date"), observed_on("first_zero_date")).alias("days_out"),
+    )
+
 # Reference SQL (DuckDB dialect, tables as views) stating what the operators
 # above return; the tests compare each operator with it.  They use lead() and
 # whole-series windows instead of the top-2 ranking, as an independent check.
@@ -601,3 +649,29 @@ SELECT l.item_id, l.custom_label, l.ebay_store, l.current_quantity, b.series, b.
 FROM listings l JOIN labels b ON b.custom_label = l.custom_label
 WHERE b.all_zero AND l.current_quantity > 0
 """
+
+RESTOCK_EVENTS_SQL = """
+WITH flagged AS (
+  SELECT *, coalesce(sum(CASE WHEN quantity IS DISTINCT FROM 0 THEN 1 ELSE 0 END) OVER (
+              PARTITION BY supplier, custom_label ORDER BY updated_date DESC NULLS LAST, id DESC
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run,
+            lead(quantity) OVER (PARTITION BY supplier, custom_label
+                                 ORDER BY updated_date DESC NULLS LAST, id DESC) AS older_quantity
+  FROM supplier_stock),
+zeros AS (
+  SELECT *, row_number() OVER (PARTITION BY supplier, custom_label, run
+                               ORDER BY updated_date ASC NULLS FIRST, id ASC) AS from_oldest
+  FROM flagged WHERE quantity = 0),
+runs AS (
+  SELECT supplier, custom_label, run, count(*) AS zero_observations,
+         max(CASE WHEN from_oldest = 1 THEN updated_date END) AS first_zero_date
+  FROM zeros GROUP BY supplier, custom_label, run)
+SELECT f.id, f.supplier, f.custom_label, f.updated_date, f.quantity, r.first_zero_date AS out_since,
+       r.zero_observations,
+       CAST(try_strptime(f.updated_date, '%Y-%m-%d')::DATE - try_strptime(r.first_zero_date, '%Y-%m-%d')::DATE
+            AS INTEGER) AS days_out
+FROM flagged f JOIN runs r
+  ON r.supplier IS NOT DISTINCT FROM f.supplier AND r.custom_label IS NOT DISTINCT FROM f.custom_label
+ AND r.run = f.run + 1
+WHERE f.quantity > 0 AND f.older_quantity = 0
+"""

@@ -19,8 +19,9 @@ SPLIT = {"hot_rows": 20, "max_hot_keys": 50, "block_ids": 5000}
         (ops.stock_change_log, ops.STOCK_CHANGE_LOG_SQL),
         (ops.late_observations, ops.LATE_OBSERVATIONS_SQL),
         (ops.stock_outage_periods, ops.STOCK_OUTAGE_PERIODS_SQL),
+        (ops.restock_events, ops.RESTOCK_EVENTS_SQL),
     ],
-    ids=["rank", "change_log", "late", "outages"],
+    ids=["rank", "change_log", "late", "outages", "restocks"],
 )
 def test_split_series_match_reference_sql(spark, tables, fn, sql):
     root = tables_dir(tables)

@@ -23,6 +23,7 @@ CASES = [
     ("stock_outage_periods", jobs.stock_outage_periods, ops.STOCK_OUTAGE_PERIODS_SQL, None),
     ("supplier_fill_rate", jobs.supplier_fill_rate, ops.SUPPLIER_FILL_RATE_SQL, None),
     ("listing_quantity_alerts", jobs.listing_quantity_alerts, ops.LISTING_QUANTITY_ALERTS_SQL, None),
+    ("restock_events", jobs.restock_events, ops.RESTOCK_EVENTS_SQL, None),
 ]
 
 
