@@ -176,3 +176,8 @@ def ingest_feeds_into(spark: SparkSession, root: str, out_root: str) -> DataFram
         read_table(spark, root, "listings"),
         out_root,
     )
+
+
+def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per supplier: latest feed date, days behind the newest feed, median gap between feeds."""
+    return ops.feed_freshness(read_table(spark, root, "feed_cells"))

@@ -101,3 +101,8 @@ def listing_quantity_alerts(spark: SparkSession, root: str) -> DataFrame:
 def restock_events(spark: SparkSession, root: str) -> DataFrame:
     """Observations where a series came back in stock, with the outage they ended."""
     return ops.restock_events(read_table(spark, root, "supplier_stock"))
+
+
+def series_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Per series: observations, level changes and the mean absolute change."""
+    return ops.series_volatility(read_table(spark, root, "supplier_stock"))

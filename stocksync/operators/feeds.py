@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocksync.functions.cells import cell_at, cell_text
@@ -284,6 +284,39 @@ def ingest_feeds(
     return IngestResult(accepted, rejects, summary, labelled)
 
 
+def feed_freshness(cells: DataFrame) -> DataFrame:
+    """Per supplier: latest feed date, days behind the newest feed of any supplier, median gap.
+
+    Built on the per-file table (:func:`feed_path_fields`, files with a valid
+    feed date), so the window over a supplier's feed dates handles one row
+    per feed date, not per sheet row.  ``median_gap_days`` is NULL for a
+    supplier with a single feed date.
+    """
+    dates = (
+        feed_path_fields(cells)
+        .where(F.col("feed_date").isNotNull())
+        .select("supplier", F.to_date("feed_date").alias("_d"))
+        .distinct()
+    )
+    gaps = dates.withColumn(
+        "_gap", F.datediff("_d", F.lag("_d").over(Window.partitionBy("supplier").orderBy("_d")))
+    )
+    per_supplier = gaps.groupBy("supplier").agg(
+        F.max("_d").alias("_last"),
+        F.count(F.lit(1)).alias("feed_dates"),
+        F.median("_gap").alias("median_gap_days"),
+    )
+    # One value: the newest feed date of any supplier.
+    newest = per_supplier.agg(F.max("_last")).first()[0]
+    return per_supplier.select(
+        "supplier",
+        F.date_format("_last", "yyyy-MM-dd").alias("last_feed_date"),
+        F.datediff(F.lit(newest), F.col("_last")).alias("days_behind"),
+        "feed_dates",
+        "median_gap_days",
+    )
+
+
 def route_feed_events(events: DataFrame) -> DataFrame:
     """Upload notifications -> the distinct feed files to ingest, with supplier and feed date.
 
@@ -515,3 +548,15 @@ STAMP_EVENTS_SQL = """
 SELECT event_id, strftime(timezone('Europe/London', min(event_time)), '%Y-%m-%dT%H:%M:%S') AS london_time
 FROM feed_events GROUP BY event_id
 """
+
+FEED_FRESHNESS_SQL = "WITH " + FEED_FILES_CTE + """,
+dates AS (SELECT DISTINCT supplier, CAST(feed_date AS DATE) AS d FROM feed_files WHERE feed_date IS NOT NULL),
+gaps AS (SELECT supplier, d, d - lag(d) OVER (PARTITION BY supplier ORDER BY d) AS gap FROM dates),
+per_supplier AS (
+  SELECT supplier, max(d) AS last_d, count(*) AS feed_dates, median(gap) AS median_gap_days
+  FROM gaps GROUP BY supplier)
+SELECT supplier, strftime(last_d, '%Y-%m-%d') AS last_feed_date,
+       CAST((SELECT max(last_d) FROM per_supplier) - last_d AS INTEGER) AS days_behind,
+       feed_dates, CAST(median_gap_days AS DOUBLE) AS median_gap_days
+FROM per_supplier
+"""

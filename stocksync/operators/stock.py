@@ -198,19 +198,12 @@ def listing_updates_ignore_case(
     return joined.select(*LISTING_UPDATE_COLUMNS)
 
 
-def stock_change_log(
-    stock: DataFrame,
-    hot_rows: int = SERIES_HOT_ROWS,
-    max_hot_keys: int = SERIES_MAX_HOT_KEYS,
-    block_ids: int | None = None,
-) -> DataFrame:
-    """Every observation with its change against the next-older observation of its series.
+def _with_older_quantity(stock: DataFrame, hot_rows: int, max_hot_keys: int, block_ids: int | None) -> DataFrame:
+    """Rows with ``_older``: the quantity of the next-older observation of their series.
 
-    ``change`` is quantity minus the older quantity; with no older row, or a
-    NULL older quantity, it is the quantity itself; NULL when the quantity is
-    NULL.  The newest row's change equals the series' ``quantity_delta``.
-    Series with at least ``hot_rows`` rows are processed block by block; a
-    block's oldest row compares with the newest row of the next older block.
+    NULL when there is no older observation or its quantity is NULL.  Series
+    with at least ``hot_rows`` rows are processed block by block; a block's
+    oldest row compares with the newest row of the next older block.
     """
     hot = find_hot_series(stock, SERIES_KEYS, hot_rows, max_hot_keys)
     if hot:
@@ -231,14 +224,54 @@ def stock_change_log(
         w = series_window()
     has_older = F.lead(F.lit(True)).over(w).isNotNull()
     older = F.when(has_older, F.lead("quantity").over(w)).otherwise(F.col("_carry"))
+    return joined.select(*stock.columns, older.alias("_older"))
+
+
+def stock_change_log(
+    stock: DataFrame,
+    hot_rows: int = SERIES_HOT_ROWS,
+    max_hot_keys: int = SERIES_MAX_HOT_KEYS,
+    block_ids: int | None = None,
+) -> DataFrame:
+    """Every observation with its change against the next-older observation of its series.
+
+    ``change`` is quantity minus the older quantity; with no older row, or a
+    NULL older quantity, it is the quantity itself; NULL when the quantity is
+    NULL.  The newest row's change equals the series' ``quantity_delta``.
+    Series with at least ``hot_rows`` rows are processed block by block.
+    """
+    rows = _with_older_quantity(stock, hot_rows, max_hot_keys, block_ids)
     q = F.col("quantity").cast("long")
-    return joined.select(
+    return rows.select(
         "id",
         "supplier",
         "custom_label",
         "updated_date",
         "quantity",
-        F.coalesce(q - older.cast("long"), q).alias("change"),
+        F.coalesce(q - F.col("_older").cast("long"), q).alias("change"),
+    )
+
+
+def series_volatility(
+    stock: DataFrame,
+    hot_rows: int = SERIES_HOT_ROWS,
+    max_hot_keys: int = SERIES_MAX_HOT_KEYS,
+    block_ids: int | None = None,
+) -> DataFrame:
+    """Per series: observations, level changes and the mean absolute change.
+
+    Only consecutive observations with both quantities known count as a
+    pair; ``level_changes`` counts pairs whose quantities differ and
+    ``mean_abs_change`` averages their absolute difference (NULL without
+    pairs).  The pairs come from the same block-wise scan as the change log.
+    """
+    rows = _with_older_quantity(stock, hot_rows, max_hot_keys, block_ids)
+    pair = F.col("quantity").isNotNull() & F.col("_older").isNotNull()
+    diff = F.abs(F.col("quantity").cast("long") - F.col("_older").cast("long"))
+    return rows.groupBy(*SERIES_KEYS).agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count(F.when(pair & (diff > 0), F.lit(1))).alias("level_changes"),
+        F.avg(F.when(pair, diff)).alias("mean_abs_change"),
     )
 
 
@@ -675,3 +708,15 @@ FROM flagged f JOIN runs r
  AND r.run = f.run + 1
 WHERE f.quantity > 0 AND f.older_quantity = 0
 """
+
+SERIES_VOLATILITY_SQL = """
+WITH paired AS (
+  SELECT supplier, custom_label, quantity,
+         lag(quantity) OVER (PARTITION BY supplier, custom_label ORDER BY updated_date ASC NULLS FIRST, id ASC) AS older
+  FROM supplier_stock)
+SELECT supplier, custom_label, count(*) AS observations,
+       count(CASE WHEN quantity IS NOT NULL AND older IS NOT NULL AND quantity <> older THEN 1 END) AS level_changes,
+       avg(CASE WHEN quantity IS NOT NULL AND older IS NOT NULL THEN abs(CAST(quantity AS BIGINT) - older) END)
+         AS mean_abs_change
+FROM paired GROUP BY supplier, custom_label
+"""

@@ -13,7 +13,7 @@ JOBS = [
     stock.stock_change_log, stock.late_observations, stock.duplicate_feed_deliveries,
     stock.listings_without_stock, stock.approx_series_per_supplier, stock.stale_series,
     stock.monthly_stock_levels, stock.stock_outage_periods, stock.supplier_fill_rate,
-    stock.listing_quantity_alerts, stock.restock_events,
+    stock.listing_quantity_alerts, stock.restock_events, stock.series_volatility, feeds.feed_freshness,
     feeds.feed_path_fields, feeds.scan_feed_workbooks, feeds.project_by_config, feeds.quantity_clamped,
     feeds.apply_supplier_rules, feeds.apply_custom_rule, feeds.drop_blank_codes, feeds.part_label_mapping,
     feeds.distinct_labels, feeds.mark_out_of_stock, feeds.ingest_feeds, feeds.feed_rejects,

@@ -26,6 +26,7 @@ CASES = [
     ("route_feed_events", jobs.route_feed_events, ops.ROUTE_FEED_EVENTS_SQL),
     ("stamp_rows", jobs.stamp_rows, ops.STAMP_EVENTS_SQL),
     ("apply_custom_rule", jobs.apply_custom_rule, jobs.APPLY_CUSTOM_RULE_SQL),
+    ("feed_freshness", jobs.feed_freshness, ops.FEED_FRESHNESS_SQL),
 ]
 
 

@@ -20,8 +20,9 @@ SPLIT = {"hot_rows": 20, "max_hot_keys": 50, "block_ids": 5000}
         (ops.late_observations, ops.LATE_OBSERVATIONS_SQL),
         (ops.stock_outage_periods, ops.STOCK_OUTAGE_PERIODS_SQL),
         (ops.restock_events, ops.RESTOCK_EVENTS_SQL),
+        (ops.series_volatility, ops.SERIES_VOLATILITY_SQL),
     ],
-    ids=["rank", "change_log", "late", "outages", "restocks"],
+    ids=["rank", "change_log", "late", "outages", "restocks", "volatility"],
 )
 def test_split_series_match_reference_sql(spark, tables, fn, sql):
     root = tables_dir(tables)

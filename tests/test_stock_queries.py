@@ -24,6 +24,7 @@ CASES = [
     ("supplier_fill_rate", jobs.supplier_fill_rate, ops.SUPPLIER_FILL_RATE_SQL, None),
     ("listing_quantity_alerts", jobs.listing_quantity_alerts, ops.LISTING_QUANTITY_ALERTS_SQL, None),
     ("restock_events", jobs.restock_events, ops.RESTOCK_EVENTS_SQL, None),
+    ("series_volatility", jobs.series_volatility, ops.SERIES_VOLATILITY_SQL, None),
 ]
 
 
