@@ -1,9 +1,10 @@
 """Supplier feeds: from decoded workbook rows to new stock-history rows.
 
 All feeds of all suppliers run as one plan.  The feed configuration (one row
-per supplier) is broadcast; every other input is joined with shuffles on its
-keys.  Each refusal is kept as a reject row with a reason, so nothing is lost
-silently.
+per supplier) is broadcast, and so are the out-of-stock lists once their count
+is checked; other inputs are joined with shuffles on their keys, or broadcast
+by adaptive execution when their measured size is small.  Each refusal is
+kept as a reject row with a reason, so nothing is lost silently.
 
 Reject reasons: ``bad_path`` (no year/month/day folders), ``unknown_supplier``
 (file's supplier not configured), ``bad_stock_cell`` (the supplier's rule
