@@ -106,3 +106,8 @@ def restock_events(spark: SparkSession, root: str) -> DataFrame:
 def series_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Per series: observations, level changes and the mean absolute change."""
     return ops.series_volatility(read_table(spark, root, "supplier_stock"))
+
+
+def listing_price_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Price quartiles per store, brand and stock status of the listings."""
+    return ops.listing_price_bands(read_table(spark, root, "supplier_stock"), read_table(spark, root, "listings"))

@@ -422,6 +422,45 @@ def supplier_fill_rate(stock: DataFrame) -> DataFrame:
     )
 
 
+def listing_price_bands(stock: DataFrame, listings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per store, brand and stock status: listings and their price quartiles.
+
+    A listing's status is 'in_stock' when any supplier series of its label
+    currently holds more than 0, 'out_of_stock' when every series is at 0,
+    and 'unknown' otherwise (no series, or only NULL levels).  Quartiles come
+    from ``percentile_approx`` (a bounded sketch per group, rank error about
+    1/``accuracy``), so a large group never has to be held whole in one task.
+    """
+    ranked = supplier_stock_ranked(stock).where(F.col("custom_label").isNotNull())
+    labels = ranked.groupBy("custom_label").agg(
+        F.max(F.when(F.col("quantity") > 0, F.lit(1)).otherwise(F.lit(0))).alias("_any_in"),
+        F.bool_and(F.coalesce(F.col("quantity") == 0, F.lit(False))).alias("_all_zero"),
+    )
+    status = (
+        F.when(F.col("_any_in") == 1, F.lit("in_stock"))
+        .when(F.col("_all_zero"), F.lit("out_of_stock"))
+        .otherwise(F.lit("unknown"))
+    )
+    priced = (
+        listings.where(F.col("current_price").isNotNull())
+        .select("ebay_store", "brand", "custom_label", "current_price")
+        .join(labels, "custom_label", "left")
+        .withColumn("stock_status", status)
+    )
+    quartiles = F.percentile_approx("current_price", [0.25, 0.5, 0.75], accuracy)
+    return priced.groupBy("ebay_store", "brand", "stock_status").agg(
+        F.count(F.lit(1)).alias("listings"), quartiles.alias("_q")
+    ).select(
+        "ebay_store",
+        "brand",
+        "stock_status",
+        "listings",
+        F.col("_q")[0].alias("price_p25"),
+        F.col("_q")[1].alias("price_median"),
+        F.col("_q")[2].alias("price_p75"),
+    )
+
+
 def listing_quantity_alerts(stock: DataFrame, listings: DataFrame) -> DataFrame:
     """Listings still showing stock although every supplier series of their label is at zero.
 

@@ -81,3 +81,32 @@ def test_ignore_case_matches_brute_force(spark):
             want.append((m and m["item_id"], rows[0]["custom_label"], q1, delta, last, m and m["ebay_store"], supplier))
     got = [tuple(r) for r in jobs.listing_updates_ignore_case(spark, root).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_price_bands_close_to_exact_quartiles(spark, tables):
+    root = tables_dir(tables)
+    con = duck(root)
+    exact_groups = con.execute(
+        f"""
+        WITH ranked AS ({ops.SUPPLIER_STOCK_RANKED_SQL}),
+        labels AS (SELECT custom_label, max(CASE WHEN quantity > 0 THEN 1 ELSE 0 END) AS any_in,
+                          bool_and(coalesce(quantity = 0, false)) AS all_zero
+                   FROM ranked WHERE custom_label IS NOT NULL GROUP BY custom_label)
+        SELECT l.ebay_store, l.brand,
+               CASE WHEN b.any_in = 1 THEN 'in_stock' WHEN b.all_zero THEN 'out_of_stock' ELSE 'unknown' END,
+               list(l.current_price ORDER BY l.current_price)
+        FROM listings l LEFT JOIN labels b ON b.custom_label = l.custom_label
+        WHERE l.current_price IS NOT NULL GROUP BY ALL
+        """
+    ).fetchall()
+    exact = {(s, b, st): prices for s, b, st, prices in exact_groups}
+    got = jobs.listing_price_bands(spark, root).collect()
+    assert {(r.ebay_store, r.brand, r.stock_status) for r in got} == set(exact)
+    for r in got:
+        prices = exact[(r.ebay_store, r.brand, r.stock_status)]
+        assert r.listings == len(prices)
+        for q, value in ((0.25, r.price_p25), (0.5, r.price_median), (0.75, r.price_p75)):
+            target = q * (len(prices) - 1)
+            ranks = [i for i, p in enumerate(prices) if p == value]
+            assert ranks and min(abs(i - target) for i in ranks) <= 1 + len(prices) / 10_000
