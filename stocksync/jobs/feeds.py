@@ -181,3 +181,8 @@ def ingest_feeds_into(spark: SparkSession, root: str, out_root: str) -> DataFram
 def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per supplier: latest feed date, days behind the newest feed, median gap between feeds."""
     return ops.feed_freshness(read_table(spark, root, "feed_cells"))
+
+
+def label_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Part numbers carrying more than one seller label, with each label's first appearance."""
+    return ops.label_drift(read_table(spark, root, "supplier_stock"))

@@ -162,6 +162,35 @@ def part_label_mapping(stock: DataFrame) -> DataFrame:
     )
 
 
+def label_drift(stock: DataFrame) -> DataFrame:
+    """Part numbers that carry more than one seller label in the history.
+
+    One row per (part_number, label) of such parts, NULL labels left out:
+    the label's first appearance (lowest id) with its date, and how many
+    labels the part has.  ``current`` marks the label the mapping now
+    chooses (the one whose first appearance is latest).  Aggregations only.
+    """
+    pairs = (
+        stock.where(F.col("part_number").isNotNull() & F.col("custom_label").isNotNull())
+        .groupBy("part_number", "custom_label")
+        .agg(F.min_by(F.struct("id", "updated_date"), "id").alias("_first"))
+    )
+    parts = pairs.groupBy("part_number").agg(
+        F.count(F.lit(1)).alias("labels"), F.max("_first.id").alias("_latest_first")
+    )
+    return (
+        pairs.join(parts.where(F.col("labels") > 1), "part_number")
+        .select(
+            "part_number",
+            "custom_label",
+            F.col("_first.id").alias("first_id"),
+            F.col("_first.updated_date").alias("first_date"),
+            "labels",
+            (F.col("_first.id") == F.col("_latest_first")).alias("current"),
+        )
+    )
+
+
 def mark_out_of_stock(codes: DataFrame, listings: DataFrame) -> DataFrame:
     """For each out-of-stock list, every catalogue label: 0 if listed, 20 if not.
 
@@ -561,3 +590,14 @@ SELECT supplier, strftime(last_d, '%Y-%m-%d') AS last_feed_date,
        feed_dates, CAST(median_gap_days AS DOUBLE) AS median_gap_days
 FROM per_supplier
 """
+
+LABEL_DRIFT_SQL = """
+WITH pairs AS (
+  SELECT part_number, custom_label, min(id) AS first_id
+  FROM supplier_stock WHERE part_number IS NOT NULL AND custom_label IS NOT NULL
+  GROUP BY part_number, custom_label),
+parts AS (SELECT part_number, count(*) AS labels, max(first_id) AS latest FROM pairs GROUP BY part_number)
+SELECT p.part_number, p.custom_label, p.first_id, s.updated_date AS first_date, q.labels, p.first_id = q.latest AS current
+FROM pairs p JOIN parts q ON q.part_number = p.part_number JOIN supplier_stock s ON s.id = p.first_id
+WHERE q.labels > 1
+"""

@@ -27,6 +27,7 @@ CASES = [
     ("stamp_rows", jobs.stamp_rows, ops.STAMP_EVENTS_SQL),
     ("apply_custom_rule", jobs.apply_custom_rule, jobs.APPLY_CUSTOM_RULE_SQL),
     ("feed_freshness", jobs.feed_freshness, ops.FEED_FRESHNESS_SQL),
+    ("label_drift", jobs.label_drift, ops.LABEL_DRIFT_SQL),
 ]
 
 
