@@ -186,3 +186,8 @@ def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
 def label_drift(spark: SparkSession, root: str) -> DataFrame:
     """Part numbers carrying more than one seller label, with each label's first appearance."""
     return ops.label_drift(read_table(spark, root, "supplier_stock"))
+
+
+def supplier_rule_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per rule-supplier feed file: rows, rejects and the spread of quantities produced."""
+    return ops.supplier_rule_audit(_data_rows(spark, root))

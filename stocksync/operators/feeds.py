@@ -162,6 +162,32 @@ def part_label_mapping(stock: DataFrame) -> DataFrame:
     )
 
 
+def supplier_rule_audit(rows: DataFrame, custom_rules: dict | None = None) -> DataFrame:
+    """Per feed file of a rule supplier: rows, rejects and the spread of the quantities produced.
+
+    ``rows`` are feed data rows (:func:`feed_data_rows`).  Returns path,
+    supplier, process_func, data_rows, rejected, reject_share, and over the
+    accepted rows: zero_quantities, min/avg/max quantity.  A sudden rise in
+    rejects or zeros for one file usually means the supplier changed its
+    layout.  One aggregation per file, combined map-side.
+    """
+    ruled = apply_supplier_rules(rows, custom_rules, keep=("process_func",))
+    accepted = ~F.col("rejected")
+    quantity = F.when(accepted, F.col("quantity"))
+    return (
+        ruled.groupBy("path", "supplier", "process_func")
+        .agg(
+            F.count(F.lit(1)).alias("data_rows"),
+            F.count(F.when(F.col("rejected"), F.lit(1))).alias("rejected"),
+            F.count(F.when(accepted & (F.col("quantity") == 0), F.lit(1))).alias("zero_quantities"),
+            F.min(quantity).alias("min_quantity"),
+            F.avg(quantity).alias("avg_quantity"),
+            F.max(quantity).alias("max_quantity"),
+        )
+        .withColumn("reject_share", F.col("rejected") / F.col("data_rows"))
+    )
+
+
 def label_drift(stock: DataFrame) -> DataFrame:
     """Part numbers that carry more than one seller label in the history.
 
@@ -601,3 +627,14 @@ SELECT p.part_number, p.custom_label, p.first_id, s.updated_date AS first_date,
 FROM pairs p JOIN parts q ON q.part_number = p.part_number JOIN supplier_stock s ON s.id = p.first_id
 WHERE q.labels > 1
 """
+
+SUPPLIER_RULE_AUDIT_SQL = "WITH " + FEED_DATA_CTE + _RULED_PART + """
+SELECT path, supplier, process_func, count(*) AS data_rows,
+       count(CASE WHEN rejected THEN 1 END) AS rejected,
+       count(CASE WHEN NOT rejected AND quantity = 0 THEN 1 END) AS zero_quantities,
+       min(CASE WHEN NOT rejected THEN quantity END) AS min_quantity,
+       avg(CASE WHEN NOT rejected THEN quantity END) AS avg_quantity,
+       max(CASE WHEN NOT rejected THEN quantity END) AS max_quantity,
+       count(CASE WHEN rejected THEN 1 END) / count(*) AS reject_share
+FROM ruled GROUP BY path, supplier, process_func
+"""

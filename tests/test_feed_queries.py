@@ -28,6 +28,7 @@ CASES = [
     ("apply_custom_rule", jobs.apply_custom_rule, jobs.APPLY_CUSTOM_RULE_SQL),
     ("feed_freshness", jobs.feed_freshness, ops.FEED_FRESHNESS_SQL),
     ("label_drift", jobs.label_drift, ops.LABEL_DRIFT_SQL),
+    ("supplier_rule_audit", jobs.supplier_rule_audit, ops.SUPPLIER_RULE_AUDIT_SQL),
 ]
 
 
