@@ -111,3 +111,8 @@ def series_volatility(spark: SparkSession, root: str) -> DataFrame:
 def listing_price_bands(spark: SparkSession, root: str) -> DataFrame:
     """Price quartiles per store, brand and stock status of the listings."""
     return ops.listing_price_bands(read_table(spark, root, "supplier_stock"), read_table(spark, root, "listings"))
+
+
+def store_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per store, how many listings a stock series can update."""
+    return ops.store_coverage(read_table(spark, root, "listings"), read_table(spark, root, "supplier_stock"))

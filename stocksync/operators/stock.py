@@ -461,6 +461,29 @@ def listing_price_bands(stock: DataFrame, listings: DataFrame, accuracy: int = 1
     )
 
 
+def store_coverage(listings: DataFrame, stock: DataFrame) -> DataFrame:
+    """Per store: listings, those whose label has stock history, their share, and labels without any.
+
+    Labels compare exactly; a NULL label never has history.  The history side
+    is reduced to its distinct labels first (combined map-side), so a label
+    with millions of observations costs one row in the join.
+    """
+    known = stock.where(F.col("custom_label").isNotNull()).select("custom_label").distinct().withColumn(
+        "_known", F.lit(True)
+    )
+    marked = listings.select("ebay_store", "custom_label").join(known, "custom_label", "left")
+    covered = F.coalesce(F.col("_known"), F.lit(False))
+    return (
+        marked.groupBy("ebay_store")
+        .agg(
+            F.count(F.lit(1)).alias("listings"),
+            F.count(F.when(covered, F.lit(1))).alias("covered_listings"),
+            F.count_distinct(F.when(~covered, F.col("custom_label"))).alias("labels_without_stock"),
+        )
+        .withColumn("coverage", F.col("covered_listings") / F.col("listings"))
+    )
+
+
 def listing_quantity_alerts(stock: DataFrame, listings: DataFrame) -> DataFrame:
     """Listings still showing stock although every supplier series of their label is at zero.
 
@@ -759,3 +782,14 @@ SELECT supplier, custom_label, count(*) AS observations,
          AS mean_abs_change
 FROM paired GROUP BY supplier, custom_label
 """
+
+STORE_COVERAGE_SQL = """
+WITH known AS (SELECT DISTINCT custom_label FROM supplier_stock WHERE custom_label IS NOT NULL),
+marked AS (
+  SELECT l.ebay_store, l.custom_label, k.custom_label IS NOT NULL AS covered
+  FROM listings l LEFT JOIN known k ON k.custom_label = l.custom_label)
+SELECT ebay_store, count(*) AS listings, count(CASE WHEN covered THEN 1 END) AS covered_listings,
+       count(DISTINCT CASE WHEN NOT covered THEN custom_label END) AS labels_without_stock,
+       count(CASE WHEN covered THEN 1 END) / count(*) AS coverage
+FROM marked GROUP BY ebay_store
+"""

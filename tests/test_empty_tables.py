@@ -15,6 +15,7 @@ JOBS = [
     stock.monthly_stock_levels, stock.stock_outage_periods, stock.supplier_fill_rate,
     stock.listing_quantity_alerts, stock.restock_events, stock.series_volatility, feeds.feed_freshness,
     stock.listing_price_bands, feeds.label_drift, feeds.supplier_rule_audit,
+    stock.store_coverage,
     feeds.feed_path_fields, feeds.scan_feed_workbooks, feeds.project_by_config, feeds.quantity_clamped,
     feeds.apply_supplier_rules, feeds.apply_custom_rule, feeds.drop_blank_codes, feeds.part_label_mapping,
     feeds.distinct_labels, feeds.mark_out_of_stock, feeds.ingest_feeds, feeds.feed_rejects,

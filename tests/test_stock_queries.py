@@ -25,6 +25,7 @@ CASES = [
     ("listing_quantity_alerts", jobs.listing_quantity_alerts, ops.LISTING_QUANTITY_ALERTS_SQL, None),
     ("restock_events", jobs.restock_events, ops.RESTOCK_EVENTS_SQL, None),
     ("series_volatility", jobs.series_volatility, ops.SERIES_VOLATILITY_SQL, None),
+    ("store_coverage", jobs.store_coverage, ops.STORE_COVERAGE_SQL, None),
 ]
 
 
