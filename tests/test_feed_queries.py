@@ -45,3 +45,30 @@ def test_out_of_stock_pairing_beyond_the_broadcast_bound(spark, monkeypatch):
     monkeypatch.setattr(ops, "MAX_BROADCAST_LISTS", 0)
     assert_same_rows(jobs.mark_out_of_stock(spark, root), duck(root), ops.MARK_OUT_OF_STOCK_SQL)
     assert want.count() == jobs.mark_out_of_stock(spark, root).count()
+
+
+def test_route_feed_events_on_odd_keys(spark):
+    import datetime as dt
+
+    from stocksync.schemas import FEED_EVENTS
+
+    t = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up notifications: good, repeated, malformed, upper-case suffix, elsewhere, missing day.
+    keys = [
+        ("e1", "stock_feed/year%3D2024/month%3D7/day%3D3/BRX_Stock+Report%2Bv2.xlsx"),
+        ("e1", "stock_feed/year%3D2024/month%3D7/day%3D3/BRX_Stock+Report%2Bv2.xlsx"),
+        ("e2", "stock_feed/year%3D2024/month%3D7/day%3D3/BRX_%ZZ.xlsx"),
+        ("e3", "stock_feed/year%3D2024/month%3D07/day%3D03/KOR.XLSX"),
+        ("e4", "tmp/upload_1.xlsx"),
+        ("e5", "stock_feed/year%3D2024/month%3D07/OWN_SF.xlsx"),
+        ("e6", "stock_feed/year%3D2024/month%3D07/day%3D05/QSL%"),
+    ]
+    events = spark.createDataFrame(
+        [(e, "Object Created", "b", k, 1, t + dt.timedelta(minutes=i)) for i, (e, k) in enumerate(keys)], FEED_EVENTS
+    )
+    got = sorted(tuple(r)[:5] + (r.first_event_time.replace(tzinfo=None),) for r in ops.route_feed_events(events).collect())
+    naive = t.replace(tzinfo=None)
+    assert got == [
+        ("b", "stock_feed/year=2024/month=07/OWN_SF.xlsx", "OWN", None, 1, naive + dt.timedelta(minutes=5)),
+        ("b", "stock_feed/year=2024/month=7/day=3/BRX_Stock Report+v2.xlsx", "BRX", "2024-07-03", 2, naive),
+    ]
