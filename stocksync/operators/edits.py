@@ -5,6 +5,12 @@ a batch is one ``request_id`` and batches apply in order of their smallest
 ``seq``.  ``fields`` names the columns an item supplies: a named column with a
 NULL value sets NULL.
 
+Rejection reasons in the batch report, first applicable one: ``unknown_operation``
+(not exactly append, update or delete), ``unknown_field`` (an item names a
+column the table lacks), ``repeated_key`` (an appended id repeats in the
+batch), ``key_exists`` (an appended id is already in the table at that
+moment), ``missing_key`` (an updated or deleted id is not).
+
 Everything is set-based.  Validation touches only the edit log and the keys it
 names; the table itself is rewritten once, by a join with the final state of
 each touched key.  Whether a batch is accepted can depend on earlier batches
