@@ -12,6 +12,7 @@ sources     readers: base tables, workbook cell rows, snapshots, JDBC
 operators   the stock, feed, loader, table-service and edit operators
 plans       planning helpers: skew-safe joins and scans, SQL runner, lineage cuts
 streaming   Structured Streaming jobs for feed arrival and live listing updates
+jobs        one function per job, ``(spark, tables_dir) -> DataFrame``
 """
 
 __version__ = "0.1.0"
