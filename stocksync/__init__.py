@@ -8,9 +8,9 @@ optimises as a whole.
 Subpackages
 -----------
 functions   scalar Column expressions (stock rules, label clean-up, paths, time)
-sources     readers: base tables, workbook cell rows, snapshots, JDBC
+sources     base tables, snapshots, derived tables, appended parts, JSON config, JDBC
 operators   the stock, feed, loader, table-service and edit operators
-plans       planning helpers: skew-safe joins and scans, SQL runner, lineage cuts
+plans       planning helpers: skew-safe joins, ordered scans over huge series, SQL runner
 streaming   Structured Streaming jobs for feed arrival and live listing updates
 jobs        one function per job, ``(spark, tables_dir) -> DataFrame``
 """
