@@ -1 +1 @@
-"""Planning helpers: skew-safe joins, SQL statements, lineage cuts."""
+"""Planning helpers: skew-safe joins, ordered scans over huge series, SQL statements."""

@@ -1,6 +1,6 @@
 """Spark session settings and the shared working folder.
 
-Jobs that persist intermediate tables (lineage cuts, stream state, exports)
+Jobs that persist intermediate tables (checkpoints, stream state, exports)
 write below the folder the cluster names in ``spark.checkpoint.dir``.  That
 setting is read from the session; only a local-mode session without it gets a
 private folder of its own, so tests and single-machine runs work unchanged.
