@@ -75,3 +75,19 @@ def test_append_then_delete_restores_the_table(spark, new_rows):
     result = edit_ops.edit_items(stock, spark.createDataFrame(edits, STOCK_EDITS))
     assert spark_rows(result.table) == spark_rows(stock)
     assert all(r.accepted for r in result.batches.collect())
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.integers(min_value=1, max_value=16), st.integers(min_value=0, max_value=10_000))
+def test_ingestion_does_not_depend_on_partitioning(spark, partitions, seed):
+    from stocksync.operators import feeds as feed_ops
+
+    root = tables_dir("odd")
+    cells = read_table(spark, root, "feed_cells")
+    config = read_table(spark, root, "feed_config")
+    stock = read_table(spark, root, "supplier_stock")
+    listings = read_table(spark, root, "listings")
+    plain = feed_ops.ingest_feeds(cells, config, stock, listings)
+    shuffled = feed_ops.ingest_feeds(cells.repartition(partitions, F.rand(seed)), config, stock, listings)
+    assert spark_rows(shuffled.rows) == spark_rows(plain.rows)
+    assert spark_rows(shuffled.rejects) == spark_rows(plain.rejects)
