@@ -146,10 +146,19 @@ def _find_counts(text: Column, terms: dict[str, bool], spark) -> Column:
 def toxicity_score(text: Column, model: ToxicityModel, spark) -> Column:
     """Probability (0 to 1) that a text is toxic; null and empty texts get that of a text without finds."""
     finds = _find_counts(text, model.terms, spark)
-    terms = [F.lit(w) * F.log1p(F.get(finds, i).cast("double")) for i, w in enumerate(model.weights)]
+    terms = [F.lit(w) * x for w, x in zip(model.weights, _features(finds), strict=True)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.bias))))
 
 
+def _features(finds: Column) -> list[Column]:
+    """Outside and inside quotations: all finds, then the misspelled ones again.
+
+    Misspellings thus weigh as much as the terms until training shows otherwise.
+    """
+    n = [F.get(finds, kind).cast("double") for kind in range(KINDS)]
+    return [F.log1p(x) for x in (n[0] + n[1], n[1], n[2] + n[3], n[3])]
+
+
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, toxic_docs: int = 4_000, clean_docs: int = 8_000,
     min_evidence: float = 20.0, max_terms: int = 5_000,
@@ -188,8 +197,9 @@ def train_toxicity_model(
         balance[near.match(row.word)[1]] += row.bad - row.good
     lexicon = {term: balance[term] >= 0 for term in terms}
 
-    rows = sample.select("toxic", _find_counts(F.col("text"), lexicon, spark).alias("finds")).collect()
-    bias, *weights = _fit(np.log1p([row.finds for row in rows]), np.array([row.toxic for row in rows], float))
+    rows = sample.select("toxic", *_features(_find_counts(F.col("text"), lexicon, spark))).collect()
+    table = np.array([[float(x) for x in row] for row in rows])
+    bias, *weights = _fit(table[:, 1:], table[:, 0])
     return ToxicityModel(lexicon, bias, tuple(weights))
 
 
