@@ -6,8 +6,9 @@ overlap a pair can need.
 
 1. Documents with equal sets are one row.
 2. Columns are counted, in blocks of columns, to put common ones last.
-3. Similar rows share a column among their first few; rows that meet there,
-   and whose sizes allow it, fall into one group.
+3. Similar rows share columns among their first quarter: overlaps there are
+   counted, and pairs below the bound their sizes set are discarded.  Others
+   fall into one group, as do rows that meet in a very common column.
 4. Each group's full rows are multiplied, and pairs over the threshold linked.
    Very large groups are cut into parts, and every two parts are multiplied.
 """
@@ -33,6 +34,8 @@ COMMON_ROWS = 32
 MAX_COMMON_COLUMNS = 1 << 20
 _CELL_BITS = 16
 _PRODUCT_ROWS = 64
+# Columns with more rows than this tie them together without counting pairs.
+_PAIRED_ROWS = 32
 
 
 def _set_key(shingles: np.ndarray) -> int | None:
@@ -97,8 +100,17 @@ def _common_columns(docs: DataFrame, bits: int, tasks: int) -> np.ndarray:
     return np.sort(np.array([(row.cell << 6) + row.n.bit_length() for row in rows], np.int64))
 
 
+def _least_shared(sizes: np.ndarray) -> np.ndarray:
+    """Columns that similar rows share among their first ones, by the smaller row's size.
+
+    Rows that overlap in m columns of n share at least k of their first
+    n - m + k, whatever the order of the columns.
+    """
+    return 1 + sizes // 20
+
+
 def _candidate_links(docs: DataFrame, bits: int, tasks: int, percent: int) -> DataFrame:
-    """Edges between rows (by key) that share one of their first columns and may be alike by size."""
+    """Edges between rows (by key) that share enough of their first columns and may be alike by size."""
     shared = docs.sparkSession.sparkContext.broadcast(_common_columns(docs, bits, tasks))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,11 +130,12 @@ def _candidate_links(docs: DataFrame, bits: int, tasks: int, percent: int) -> Da
             order = np.argsort(rows * 64 + rank, kind="stable")
             place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             needed = -(-sizes * percent // 100)
-            first = order[place < np.repeat(sizes - needed + 1, sizes)]
+            first = order[place < np.repeat(sizes - needed + _least_shared(sizes), sizes)]
             columns, rows = columns[first], rows[first]
             keys = np.fromiter(sets, np.int64, len(sets))[rows]
             _, present, shares = _by_block(columns, bits)
-            parts = [columns, keys, sizes[rows].astype(np.int32)]
+            # Within a block, 32 further bits tell columns apart; a clash only adds a candidate.
+            parts = [(columns >> np.uint64(32 - bits)).astype(np.uint32), keys, sizes[rows].astype(np.int32)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(present, pa.int32()), *(pa.array([x[s].tobytes() for s in shares], pa.binary()) for x in parts)],
                 ["block", "columns", "keys", "sizes"],
@@ -132,20 +145,43 @@ def _candidate_links(docs: DataFrame, bits: int, tasks: int, percent: int) -> Da
         rows = (row for batch in batches for row in zip(batch.column(0).to_pylist(), *batch.columns[1:], strict=True))
         for _, own in groupby(rows, key=lambda row: row[0]):
             raw = [b"".join(x.as_py() for x in part) for part in list(zip(*own, strict=True))[1:]]
-            columns, keys, sizes = (np.frombuffer(x, t) for x, t in zip(raw, (np.uint64, np.int64, np.int32), strict=True))
+            columns, keys, sizes = (np.frombuffer(x, t) for x, t in zip(raw, (np.uint32, np.int64, np.int32), strict=True))
             order = np.lexsort((keys, sizes, columns))
             columns, keys, sizes = columns[order], keys[order], sizes[order].astype(np.int64)
             # Rows of one column in order of size: a gap in size parts them.
             new = np.ones(len(keys), bool)
             new[1:] = (columns[1:] != columns[:-1]) | (100 * sizes[:-1] < percent * sizes[1:])
-            leader = keys[np.flatnonzero(new)[np.cumsum(new) - 1]]
-            apart = leader != keys
-            edges = np.unique(np.stack([leader[apart], keys[apart]], axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
+            begin = np.flatnonzero(new)
+            together = np.diff(np.append(begin, len(keys)))
+            run, length = np.cumsum(new) - 1, np.repeat(together, together)
+            one, other = [], []
+            for apart in range(1, _PAIRED_ROWS):
+                at = np.flatnonzero((run[apart:] == run[:-apart]) & (length[apart:] <= _PAIRED_ROWS))
+                one.append(at)
+                other.append(at + apart)
+            one, other = np.concatenate(one), np.concatenate(other)
+            names, number = np.unique(keys, return_inverse=True)
+            pair = np.minimum(number[one], number[other]) * len(names) + np.maximum(number[one], number[other])
+            pair, first, shared_columns = np.unique(pair, return_index=True, return_counts=True)
+            least = _least_shared(np.minimum(sizes[one], sizes[other]))[first]
+            many = np.flatnonzero((length > _PAIRED_ROWS) & ~new)
+            tied = np.unique(number[begin[run[many]]] * len(names) + number[many])
+            pair = np.concatenate([pair, tied])
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(names[pair // len(names)]), pa.array(names[pair % len(names)]),
+                    pa.array(np.concatenate([shared_columns, np.ones(len(tied), int)])),
+                    pa.array(np.concatenate([least, np.ones(len(tied), int)])),
+                ],
+                ["a", "b", "shared", "least"],
+            )
 
     return (
         docs.mapInArrow(scatter, "block int, columns binary, keys binary, sizes binary")
-        .repartition(tasks, "block").sortWithinPartitions("block").mapInArrow(meet, "a bigint, b bigint")
+        .repartition(tasks, "block").sortWithinPartitions("block")
+        .mapInArrow(meet, "a bigint, b bigint, shared bigint, least bigint")
+        .groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.min("least").alias("least"))
+        .where("shared >= least").select("a", "b")
     )
 
 

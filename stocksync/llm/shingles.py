@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 SHINGLE_WORDS = 5
-_SLICE = 4 << 20
+_SLICE = 1 << 17  # bytes hashed at a time; fits a processor's cache
 _BASE = 0x9E3779B97F4A7C15
 _MIX = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _PLACE = np.array([0x8CB92BA72F3D8DD7, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x589965CC75374CC3], np.uint64)
@@ -72,7 +72,8 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     for first, last in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True):
         n = last - first
         if n >= SHINGLE_WORDS:
-            sets.append(np.unique(shingles[first : last - SHINGLE_WORDS + 1]))
+            own = np.sort(shingles[first : last - SHINGLE_WORDS + 1])
+            sets.append(own[np.append(True, own[1:] != own[:-1])])
         elif n:
             whole = (words[first:last] * _PLACE[:n]).sum(dtype=np.uint64) + np.uint64(n)
             sets.append(_mixed(np.array([whole])))
