@@ -28,6 +28,9 @@ from stocksync.llm.tokenizing import cached_tokenizer
 # For each control byte, which of the 4 x 4 bytes of its four ranks are stored.
 STORED = np.array([[[byte <= (control >> 2 * k & 3) for byte in range(4)] for k in range(4)] for control in range(256)])
 
+# Ids below this are counted in a table, others by sorting.
+_TABLE_IDS = 1 << 22
+
 INDEX_SCHEMA = (
     "part int, block int, path string, offset bigint, bytes bigint, first bigint, "
     "doc_ids array<bigint>, n_tokens array<bigint>"
@@ -35,13 +38,27 @@ INDEX_SCHEMA = (
 DOCUMENTS_SCHEMA = "part int, doc_id bigint, start_in_part bigint, n_tokens bigint, ids binary"
 
 
+def _counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ids, ascending, and how often each occurs."""
+    if int(ids.max()) < _TABLE_IDS:
+        counts = np.bincount(ids)
+        distinct = np.flatnonzero(counts)
+        return distinct, counts[distinct]
+    return np.unique(ids, return_counts=True)
+
+
 def encode_block(ids: np.ndarray) -> bytes:
     """One block of the file format from unsigned 32-bit ids."""
-    distinct, inverse, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    distinct, counts = _counted(ids)
     order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), "<u4")
-    rank[order] = np.arange(len(order), dtype="<u4")
-    ranks = rank[inverse]
+    if int(ids.max()) < _TABLE_IDS:
+        rank = np.empty(int(ids.max()) + 1, "<u4")
+        rank[distinct[order]] = np.arange(len(order), dtype="<u4")
+        ranks = rank[ids]
+    else:
+        rank = np.empty(len(order), "<u4")
+        rank[order] = np.arange(len(order), dtype="<u4")
+        ranks = rank[np.searchsorted(distinct, ids)]
     size = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     fours = np.zeros(-(-len(ids) // 4) * 4, np.uint8)
     fours[: len(ids)] = size

@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 # Distinct stretches kept per worker process (about 250 bytes each).
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 1_500_000
 ENCODE_BATCH = 2_000
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 _LOADED: dict[tuple[str, bool], WordCachedTokenizer] = {}
