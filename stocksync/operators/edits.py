@@ -26,7 +26,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stocksync.plans.series import HOT_ROWS, MAX_HOT_KEYS, find_hot_series, mark_hot, with_blocks
+from stocksync.plans.series import HOT_ROWS, hot_series, mark_hot, with_blocks
 from stocksync.schemas import EDITABLE_STOCK_FIELDS, STOCK_FIELDS
 from stocksync.session import ensure_checkpoint_dir
 
@@ -111,11 +111,11 @@ def _apply_state(stock: DataFrame, state: DataFrame) -> DataFrame:
 def _with_generated_ids(edits: DataFrame, stock: DataFrame) -> DataFrame:
     """Give appended items without an id a new one: above every existing or supplied id.
 
-    ``seq`` is unique per item, so ``base + seq`` is unique without a global
+    ``seq`` is unique per item, so counting on from the lowest one is unique without a global
     row numbering (no single-task window).
     """
     highest = stock.select(KEY).unionByName(edits.select(KEY)).agg(F.max(KEY)).first()[0]
-    base = int(highest or 0)
+    base = int(highest or 0) + 1 - int(edits.agg(F.min("seq")).first()[0] or 0)
     generated = (F.col("operation") == "append") & F.col(KEY).isNull()
     return edits.withColumn("_generated", generated).withColumn(
         KEY, F.when(generated, F.lit(base) + F.col("seq")).otherwise(F.col(KEY))
@@ -178,7 +178,6 @@ def edit_items(
     stock: DataFrame,
     edits: DataFrame,
     hot_rows: int = HOT_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
     block_batches: int | None = None,
 ) -> EditResult:
     """Apply all batches in order, each completely or not at all.
@@ -189,8 +188,7 @@ def edit_items(
     absent at that moment.  Items without an id are skipped by update and
     delete; an append without an id gets a new unique id.
 
-    A key named by at least ``hot_rows`` batches (at most ``max_hot_keys``
-    such keys) is followed in blocks of batch order, each block starting
+    A key named by at least ``hot_rows`` batches is followed in blocks of batch order, each block starting
     from the last accepted change of the blocks before it, so no task holds
     all of its history.
     """
@@ -218,14 +216,11 @@ def edit_items(
         .withColumn("_present", F.coalesce(F.col("_present"), F.lit(False)))
         .checkpoint()
     )
-    hot = find_hot_series(keyed, [KEY], hot_rows, max_hot_keys)
-    if hot:
-        keyed = with_blocks(
-            mark_hot(keyed, [KEY], hot), {"_b": F.floor(F.col("_batch_at") / F.lit(block_batches or hot_rows))}
-        )
-        group = ["_series", "_b"]
-    else:
-        group = [KEY]
+    hot = hot_series(keyed, [KEY], hot_rows)
+    keyed = with_blocks(
+        mark_hot(keyed, [KEY], hot), {"_b": F.floor(F.col("_batch_at") / F.lit(block_batches or hot_rows))}
+    )
+    group = ["_series", "_b"]
     earlier = Window.partitionBy(*group).orderBy("_batch_at").rowsBetween(Window.unboundedPreceding, -1)
 
     accepted = static.where(F.col("_static_reason").isNull()).select("request_id")
@@ -241,22 +236,21 @@ def edit_items(
             "_acc", F.coalesce(F.col("_acc"), F.lit(False))
         )
         last_change = F.last(F.when(F.col("_acc"), F.col("_effect")), ignorenulls=True).over(earlier)
-        if hot:
-            # The last accepted change of each earlier block of a hot key.
-            carries = (
-                marks.where(F.col("_hot") & F.col("_acc") & F.col("_effect").isNotNull())
-                .groupBy(*group)
-                .agg(F.max_by("_effect", "_batch_at").alias("_block_last"))
-                .withColumn(
-                    "_carry",
-                    F.last("_block_last", ignorenulls=True).over(
-                        Window.partitionBy("_series").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-                    ),
-                )
-                .drop("_block_last")
+        # The last accepted change of each earlier block of a hot key.
+        carries = (
+            marks.where(F.col("_hot") & F.col("_acc") & F.col("_effect").isNotNull())
+            .groupBy(*group)
+            .agg(F.max_by("_effect", "_batch_at").alias("_block_last"))
+            .withColumn(
+                "_carry",
+                F.last("_block_last", ignorenulls=True).over(
+                    Window.partitionBy("_series").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+                ),
             )
-            marks = marks.join(carries, group, "left")
-            last_change = F.coalesce(last_change, F.col("_carry"))
+            .drop("_block_last")
+        )
+        marks = marks.join(carries, group, "left")
+        last_change = F.coalesce(last_change, F.col("_carry"))
         exists_before = (
             F.when(last_change == "append", F.lit(True)).when(last_change == "delete", F.lit(False))
             .otherwise(F.col("_present"))

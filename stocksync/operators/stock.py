@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stocksync.plans.series import HOT_ROWS as SERIES_HOT_ROWS
-from stocksync.plans.series import MAX_HOT_KEYS as SERIES_MAX_HOT_KEYS
-from stocksync.plans.series import find_hot_series, mark_hot, with_blocks
-from stocksync.plans.skew import HOT_ROWS, MAX_HOT_KEYS, skew_safe_left_join
+from stocksync.plans.series import hot_series, mark_hot, with_blocks
+from stocksync.plans.skew import HOT_ROWS, skew_safe_left_join
 from stocksync.schemas import LISTING_UPDATE_COLUMNS, STORE_FILTERED_COLUMNS
 
 SERIES_KEYS = ["supplier", "custom_label"]
@@ -37,7 +36,7 @@ def series_window(keys: list[Column] | list[str] | None = None) -> Window:
     return Window.partitionBy(*keys).orderBy(*newest_first())
 
 
-def _blocked_newest_first(stock: DataFrame, hot: list[tuple], block_ids: int) -> DataFrame:
+def _blocked_newest_first(stock: DataFrame, hot: DataFrame, block_ids: int) -> DataFrame:
     """Rows with ``_series`` and ``_b_date`` / ``_b_id``: blocks of hot series, newest first.
 
     A block is one date and one range of ``block_ids`` ids, so it holds at most
@@ -63,7 +62,6 @@ def _blocks_newest_first() -> list[Column]:
 def rank_stock_history(
     stock: DataFrame,
     hot_rows: int = SERIES_HOT_ROWS,
-    max_hot_keys: int = SERIES_MAX_HOT_KEYS,
     block_ids: int | None = None,
 ) -> DataFrame:
     """Every history row with ``rn``: its 1-based position in its series, newest first.
@@ -71,9 +69,7 @@ def rank_stock_history(
     Series with at least ``hot_rows`` rows are ranked block by block, each
     block's ranks offset by the number of rows in its newer blocks.
     """
-    hot = find_hot_series(stock, SERIES_KEYS, hot_rows, max_hot_keys)
-    if not hot:
-        return stock.withColumn("rn", F.row_number().over(series_window()))
+    hot = hot_series(stock, SERIES_KEYS, hot_rows)
     rows = _blocked_newest_first(stock, hot, block_ids or hot_rows)
     sizes = (
         rows.where(F.col("_hot"))
@@ -133,7 +129,6 @@ def join_stock_to_listings(
     ranked: DataFrame,
     keys: DataFrame,
     hot_rows: int = HOT_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """Attach each series to every listing with its label (left outer, label only).
 
@@ -142,7 +137,7 @@ def join_stock_to_listings(
     carried by very many listings are split over several tasks.
     """
     joined = skew_safe_left_join(
-        ranked, keys, "custom_label", right_salt_cols=["item_id"], hot_rows=hot_rows, max_hot_keys=max_hot_keys
+        ranked, keys, "custom_label", right_salt_cols=["item_id"], hot_rows=hot_rows
     )
     return joined.select(*LISTING_UPDATE_COLUMNS)
 
@@ -151,11 +146,10 @@ def listing_updates(
     stock: DataFrame,
     listings: DataFrame,
     hot_rows: int = HOT_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """Flagship: each series' current quantity and latest change on every listing of its label."""
     return join_stock_to_listings(
-        supplier_stock_ranked(stock), listing_keys(listings), hot_rows=hot_rows, max_hot_keys=max_hot_keys
+        supplier_stock_ranked(stock), listing_keys(listings), hot_rows=hot_rows
     )
 
 
@@ -198,30 +192,26 @@ def listing_updates_ignore_case(
     return joined.select(*LISTING_UPDATE_COLUMNS)
 
 
-def _with_older_quantity(stock: DataFrame, hot_rows: int, max_hot_keys: int, block_ids: int | None) -> DataFrame:
+def _with_older_quantity(stock: DataFrame, hot_rows: int, block_ids: int | None) -> DataFrame:
     """Rows with ``_older``: the quantity of the next-older observation of their series.
 
     NULL when there is no older observation or its quantity is NULL.  Series
     with at least ``hot_rows`` rows are processed block by block; a block's
     oldest row compares with the newest row of the next older block.
     """
-    hot = find_hot_series(stock, SERIES_KEYS, hot_rows, max_hot_keys)
-    if hot:
-        rows = _blocked_newest_first(stock, hot, block_ids or hot_rows)
-        # Per block of a hot series: its newest quantity, and the newest
-        # quantity of the next older block (what its oldest row compares with).
-        heads = (
-            rows.where(F.col("_hot"))
-            .groupBy(*_BLOCK_KEYS)
-            .agg(F.max_by(F.struct("quantity"), F.struct("updated_date", "id"))["quantity"].alias("_head"))
-            .withColumn("_carry", F.lead("_head").over(Window.partitionBy("_series").orderBy(*_blocks_newest_first())))
-            .drop("_head")
-        )
-        joined = rows.join(heads, _BLOCK_KEYS, "left")
-        w = Window.partitionBy(*_BLOCK_KEYS).orderBy(*newest_first())
-    else:
-        joined = stock.withColumn("_carry", F.lit(None).cast("int"))
-        w = series_window()
+    hot = hot_series(stock, SERIES_KEYS, hot_rows)
+    rows = _blocked_newest_first(stock, hot, block_ids or hot_rows)
+    # Per block of a hot series: its newest quantity, and the newest
+    # quantity of the next older block (what its oldest row compares with).
+    heads = (
+        rows.where(F.col("_hot"))
+        .groupBy(*_BLOCK_KEYS)
+        .agg(F.max_by(F.struct("quantity"), F.struct("updated_date", "id"))["quantity"].alias("_head"))
+        .withColumn("_carry", F.lead("_head").over(Window.partitionBy("_series").orderBy(*_blocks_newest_first())))
+        .drop("_head")
+    )
+    joined = rows.join(heads, _BLOCK_KEYS, "left")
+    w = Window.partitionBy(*_BLOCK_KEYS).orderBy(*newest_first())
     has_older = F.lead(F.lit(True)).over(w).isNotNull()
     older = F.when(has_older, F.lead("quantity").over(w)).otherwise(F.col("_carry"))
     return joined.select(*stock.columns, older.alias("_older"))
@@ -230,7 +220,6 @@ def _with_older_quantity(stock: DataFrame, hot_rows: int, max_hot_keys: int, blo
 def stock_change_log(
     stock: DataFrame,
     hot_rows: int = SERIES_HOT_ROWS,
-    max_hot_keys: int = SERIES_MAX_HOT_KEYS,
     block_ids: int | None = None,
 ) -> DataFrame:
     """Every observation with its change against the next-older observation of its series.
@@ -240,7 +229,7 @@ def stock_change_log(
     NULL.  The newest row's change equals the series' ``quantity_delta``.
     Series with at least ``hot_rows`` rows are processed block by block.
     """
-    rows = _with_older_quantity(stock, hot_rows, max_hot_keys, block_ids)
+    rows = _with_older_quantity(stock, hot_rows, block_ids)
     q = F.col("quantity").cast("long")
     return rows.select(
         "id",
@@ -255,7 +244,6 @@ def stock_change_log(
 def series_volatility(
     stock: DataFrame,
     hot_rows: int = SERIES_HOT_ROWS,
-    max_hot_keys: int = SERIES_MAX_HOT_KEYS,
     block_ids: int | None = None,
 ) -> DataFrame:
     """Per series: observations, level changes and the mean absolute change.
@@ -265,7 +253,7 @@ def series_volatility(
     ``mean_abs_change`` averages their absolute difference (NULL without
     pairs).  The pairs come from the same block-wise scan as the change log.
     """
-    rows = _with_older_quantity(stock, hot_rows, max_hot_keys, block_ids)
+    rows = _with_older_quantity(stock, hot_rows, block_ids)
     pair = F.col("quantity").isNotNull() & F.col("_older").isNotNull()
     diff = F.abs(F.col("quantity").cast("long") - F.col("_older").cast("long"))
     return rows.groupBy(*SERIES_KEYS).agg(
@@ -278,7 +266,6 @@ def series_volatility(
 def late_observations(
     stock: DataFrame,
     hot_rows: int = SERIES_HOT_ROWS,
-    max_hot_keys: int = SERIES_MAX_HOT_KEYS,
     block_ids: int | None = None,
 ) -> DataFrame:
     """Observations that arrived (higher id) after a newer-dated one of the same series.
@@ -288,26 +275,22 @@ def late_observations(
     block starts from the greatest date of the blocks before it.
     """
     slim = stock.select("id", "supplier", "custom_label", "updated_date")
-    hot = find_hot_series(slim, SERIES_KEYS, hot_rows, max_hot_keys)
-    if hot:
-        rows = with_blocks(mark_hot(slim, SERIES_KEYS, hot), {"_b_id": F.floor(F.col("id") / F.lit(block_ids or hot_rows))})
-        keys = ["_series", "_b_id"]
-        carries = (
-            rows.where(F.col("_hot"))
-            .groupBy(*keys)
-            .agg(F.max("updated_date").alias("_max"))
-            .withColumn(
-                "_carry",
-                F.max("_max").over(
-                    Window.partitionBy("_series").orderBy("_b_id").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-            )
-            .drop("_max")
+    hot = hot_series(slim, SERIES_KEYS, hot_rows)
+    rows = with_blocks(mark_hot(slim, SERIES_KEYS, hot), {"_b_id": F.floor(F.col("id") / F.lit(block_ids or hot_rows))})
+    keys = ["_series", "_b_id"]
+    carries = (
+        rows.where(F.col("_hot"))
+        .groupBy(*keys)
+        .agg(F.max("updated_date").alias("_max"))
+        .withColumn(
+            "_carry",
+            F.max("_max").over(
+                Window.partitionBy("_series").orderBy("_b_id").rowsBetween(Window.unboundedPreceding, -1)
+            ),
         )
-        joined = rows.join(carries, keys, "left")
-    else:
-        joined = slim.withColumn("_carry", F.lit(None).cast("string"))
-        keys = SERIES_KEYS
+        .drop("_max")
+    )
+    joined = rows.join(carries, keys, "left")
     earlier = Window.partitionBy(*keys).orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     newest_before = F.greatest(F.max("updated_date").over(earlier), F.col("_carry"))
     return (
@@ -508,7 +491,7 @@ def listing_quantity_alerts(stock: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def _with_runs(stock: DataFrame, hot_rows: int, max_hot_keys: int, block_ids: int | None) -> DataFrame:
+def _with_runs(stock: DataFrame, hot_rows: int, block_ids: int | None) -> DataFrame:
     """Rows with ``_run``: the number of newer observations in their series that are not 0.
 
     Consecutive zero observations share a ``_run``; any other quantity (NULL
@@ -516,28 +499,24 @@ def _with_runs(stock: DataFrame, hot_rows: int, max_hot_keys: int, block_ids: in
     ``hot_rows`` rows, like the ranking.
     """
     breaks = F.when(F.coalesce(F.col("quantity") != 0, F.lit(True)), F.lit(1)).otherwise(F.lit(0))
-    hot = find_hot_series(stock, SERIES_KEYS, hot_rows, max_hot_keys)
-    if hot:
-        rows = _blocked_newest_first(stock, hot, block_ids or hot_rows).withColumn("_break", breaks)
-        sizes = (
-            rows.where(F.col("_hot"))
-            .groupBy(*_BLOCK_KEYS)
-            .agg(F.sum("_break").alias("_n"))
-            .withColumn(
-                "_before",
-                F.sum("_n").over(
-                    Window.partitionBy("_series")
-                    .orderBy(*_blocks_newest_first())
-                    .rowsBetween(Window.unboundedPreceding, -1)
-                ),
-            )
-            .drop("_n")
+    hot = hot_series(stock, SERIES_KEYS, hot_rows)
+    rows = _blocked_newest_first(stock, hot, block_ids or hot_rows).withColumn("_break", breaks)
+    sizes = (
+        rows.where(F.col("_hot"))
+        .groupBy(*_BLOCK_KEYS)
+        .agg(F.sum("_break").alias("_n"))
+        .withColumn(
+            "_before",
+            F.sum("_n").over(
+                Window.partitionBy("_series")
+                .orderBy(*_blocks_newest_first())
+                .rowsBetween(Window.unboundedPreceding, -1)
+            ),
         )
-        rows = rows.join(sizes, _BLOCK_KEYS, "left")
-        w = Window.partitionBy(*_BLOCK_KEYS).orderBy(*newest_first()).rowsBetween(Window.unboundedPreceding, -1)
-    else:
-        rows = stock.withColumn("_break", breaks).withColumn("_before", F.lit(None).cast("long"))
-        w = series_window().rowsBetween(Window.unboundedPreceding, -1)
+        .drop("_n")
+    )
+    rows = rows.join(sizes, _BLOCK_KEYS, "left")
+    w = Window.partitionBy(*_BLOCK_KEYS).orderBy(*newest_first()).rowsBetween(Window.unboundedPreceding, -1)
     newer_breaks = F.coalesce(F.sum("_break").over(w), F.lit(0)) + F.coalesce(F.col("_before"), F.lit(0))
     return rows.withColumn("_run", newer_breaks).select(*stock.columns, "_run")
 
@@ -554,7 +533,6 @@ def _zero_runs(rows: DataFrame) -> DataFrame:
 def stock_outage_periods(
     stock: DataFrame,
     hot_rows: int = SERIES_HOT_ROWS,
-    max_hot_keys: int = SERIES_MAX_HOT_KEYS,
     block_ids: int | None = None,
 ) -> DataFrame:
     """Runs of consecutive zero-stock observations per series, in series order.
@@ -564,7 +542,7 @@ def stock_outage_periods(
     last_zero_date (its oldest and newest observation's date), zero_observations,
     and ``ongoing`` when no later observation ended it.
     """
-    runs = _zero_runs(_with_runs(stock, hot_rows, max_hot_keys, block_ids))
+    runs = _zero_runs(_with_runs(stock, hot_rows, block_ids))
     return runs.select(
         "supplier",
         "custom_label",
@@ -578,7 +556,6 @@ def stock_outage_periods(
 def restock_events(
     stock: DataFrame,
     hot_rows: int = SERIES_HOT_ROWS,
-    max_hot_keys: int = SERIES_MAX_HOT_KEYS,
     block_ids: int | None = None,
 ) -> DataFrame:
     """Observations where a series came back in stock: quantity above 0 right after a run of zeros.
@@ -590,7 +567,7 @@ def restock_events(
     a break with run key ``r`` has key ``r + 1``, so the two meet by an
     equi-join on the series and that key.
     """
-    rows = _with_runs(stock, hot_rows, max_hot_keys, block_ids)
+    rows = _with_runs(stock, hot_rows, block_ids)
     runs = _zero_runs(rows).select(
         "supplier", "custom_label", (F.col("_run") - 1).alias("_run"), "first_zero_date", "zero_observations"
     )

@@ -3,12 +3,12 @@
 Ranking a series, finding each row's older neighbour or a running maximum
 needs the series' rows in order, which a window partitioned by the series
 puts in one task.  Here a series with at least ``hot_rows`` rows is *hot*:
-found by a map-side-combined count, at most ``max_hot_keys`` of them, and
-broadcast.  A hot series is cut into blocks that follow its sort order, each
+found by a map-side-combined count.  A hot series is cut into blocks that follow its sort order, each
 block is windowed on its own, and a small per-block summary (one row per
 block) carries what crosses block edges: the rows before, the neighbouring
 row, the maximum so far.  Other series keep one block, so their plan is the
-ordinary window.
+ordinary window.  The hot series stay a DataFrame of any length; adaptive
+execution broadcasts them if they are few, or splits the join.
 """
 
 from __future__ import annotations
@@ -20,24 +20,12 @@ from pyspark.sql import functions as F
 
 # A series with at least this many rows is split into blocks.
 HOT_ROWS = 1_000_000
-# At most this many hot series are tracked (the list is broadcast).
-MAX_HOT_KEYS = 1024
 
 
-def hot_series(df: DataFrame, keys: Sequence[str], hot_rows: int, max_hot_keys: int) -> DataFrame:
-    """The largest series with at least ``hot_rows`` rows (NULL keys included), at most ``max_hot_keys``."""
+def hot_series(df: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
+    """``_series`` of every series with at least ``hot_rows`` rows (NULL keys included)."""
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return (
-        counts.where(F.col("_rows") >= hot_rows)
-        .orderBy(F.col("_rows").desc())
-        .limit(max_hot_keys)
-        .select(*[F.col(k).alias(f"_hot_{k}") for k in keys], F.lit(True).alias("_hot"))
-    )
-
-
-def find_hot_series(df: DataFrame, keys: Sequence[str], hot_rows: int, max_hot_keys: int) -> list[tuple]:
-    """The hot series' keys, fetched to the driver: at most ``max_hot_keys`` tuples."""
-    return [tuple(r)[: len(keys)] for r in hot_series(df, keys, hot_rows, max_hot_keys).collect()]
+    return counts.where(F.col("_rows") >= hot_rows).select(series_key(keys).alias("_series"))
 
 
 def series_key(keys: Sequence[str]) -> Column:
@@ -45,15 +33,9 @@ def series_key(keys: Sequence[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys])
 
 
-def mark_hot(df: DataFrame, keys: Sequence[str], hot: list[tuple]) -> DataFrame:
-    """``df`` with ``_series`` (the series key) and ``_hot``: whether its series is in ``hot``.
-
-    ``hot`` is the bounded list from :func:`find_hot_series`, broadcast.
-    """
-    spark = df.sparkSession
-    schema = df.select(series_key(keys).alias("_series")).schema
-    hot_df = spark.createDataFrame([(tuple(h),) for h in hot], schema).withColumn("_hot", F.lit(True))
-    marked = df.withColumn("_series", series_key(keys)).join(F.broadcast(hot_df), "_series", "left")
+def mark_hot(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """``df`` with ``_series`` (the series key) and ``_hot``: whether its series is in ``hot``."""
+    marked = df.withColumn("_series", series_key(keys)).join(hot.withColumn("_hot", F.lit(True)), "_series", "left")
     return marked.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
 
 

@@ -3,10 +3,8 @@
 A single seller label can carry a large share of all listings, and a single
 series a large share of all stock rows.  A plain shuffle join sends every row
 of such a key to one task.  The helpers here find the hot keys with a
-map-side-combined count, keep at most ``max_hot_keys`` of them (so the
-broadcast list has a proven size bound), and split each hot key over several
-salt buckets.  Keys that are not hot take the ordinary path, so results stay
-exact whatever the threshold.
+map-side-combined count and split each over salt buckets.  Keys that are not
+hot keep one bucket, so results are exact whatever the threshold.
 """
 
 from __future__ import annotations
@@ -18,48 +16,15 @@ from pyspark.sql import functions as F
 
 # A key is hot when one side holds at least this many rows for it.
 HOT_ROWS = 1_000_000
-# At most this many hot keys are tracked; the list is broadcast.
-MAX_HOT_KEYS = 1024
-# Upper bound on the buckets one hot key is split into.
-MAX_SALTS = 512
 
 
-def hot_keys(
-    df: DataFrame,
-    keys: Sequence[str],
-    hot_rows: int = HOT_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    max_salts: int = MAX_SALTS,
-) -> DataFrame:
-    """Keys of ``df`` holding at least ``hot_rows`` rows, with a bucket count each.
+def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Keys of ``df`` with at least ``hot_rows`` rows, and ``_salts``: a bucket for each ``hot_rows``.
 
-    Returns at most ``max_hot_keys`` rows (the largest keys), columns ``keys``
-    plus ``_salts``: the number of buckets, about one per ``hot_rows`` rows.
     NULL keys never match in a join, so they are not counted.
     """
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
-    counts = df.where(not_null).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return (
-        counts.where(F.col("_rows") >= hot_rows)
-        .orderBy(F.col("_rows").desc())
-        .limit(max_hot_keys)
-        .select(
-            *keys,
-            F.least(F.ceil(F.col("_rows") / F.lit(hot_rows)), F.lit(max_salts)).cast("int").alias("_salts"),
-        )
-    )
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes and projections)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def broadcast_limit(df: DataFrame) -> int:
-    """The session's broadcast-join size limit in bytes (-1 when broadcasting is off)."""
-    return int(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold())
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") >= hot_rows).select(key, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_salts"))
 
 
 def _salt_of(cols: Sequence[str]) -> Column:
@@ -72,7 +37,6 @@ def skew_safe_left_join(
     key: str,
     right_salt_cols: Sequence[str],
     hot_rows: int = HOT_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
 ) -> DataFrame:
     """``left LEFT OUTER JOIN right USING (key)`` that survives hot keys on ``right``.
 
@@ -84,16 +48,7 @@ def skew_safe_left_join(
     produces are dropped; unmatched left rows of other keys stay, as in an
     ordinary left join.
     """
-    limit = broadcast_limit(right)
-    if 0 <= estimated_bytes(right) <= limit:
-        # Small enough to broadcast (size checked against the session's limit):
-        # no shuffle of the right side, so its skew cannot matter.
-        return left.join(F.broadcast(right), key, "left")
-    hot = hot_keys(right, [key], hot_rows, max_hot_keys)
-    hot_rows_found = hot.collect()  # at most max_hot_keys rows
-    if not hot_rows_found:
-        return left.join(right, key, "left")
-    hot = F.broadcast(left.sparkSession.createDataFrame(hot_rows_found, hot.schema))
+    hot = hot_keys(right, key, hot_rows)
     right_salted = (
         right.join(hot, key, "left")
         .withColumn(

@@ -86,7 +86,7 @@ def _edit(request_id, seq, operation, id=None, fields=(), **values):
     return Row(**row)
 
 
-@pytest.mark.parametrize("split", [{}, {"hot_rows": 2, "max_hot_keys": 10, "block_batches": 3}], ids=["plain", "split"])
+@pytest.mark.parametrize("split", [{}, {"hot_rows": 2, "block_batches": 3}], ids=["plain", "split"])
 def test_batches_that_depend_on_earlier_batches(spark, split):
     stock = spark.createDataFrame(
         [(1, "A", "P1", "S", 5, "2024-01-01"), (2, "B", "P2", "S", 6, "2024-01-01")], SUPPLIER_STOCK
@@ -174,5 +174,5 @@ def test_key_named_by_many_batches_split_into_blocks(spark):
         fields = ["id", "quantity"] if op != "delete" else ["id"]
         items.append(_edit(100 + b, b, op, 1, fields, quantity=b))
     edits = spark.createDataFrame(items, STOCK_EDITS)
-    check_against_brute_force(spark, stock, edits, hot_rows=5, max_hot_keys=3, block_batches=4)
+    check_against_brute_force(spark, stock, edits, hot_rows=5, block_batches=4)
     check_against_brute_force(spark, stock, edits)

@@ -1,14 +1,14 @@
 """Hot-key plans give the same rows as the plain plans, with splitting forced on."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from stocksync.operators import stock as ops
+from stocksync.plans.series import hot_series, mark_hot
 from stocksync.sources.tables import read_table
 from tests.helpers import assert_same_rows, duck, spark_rows, tables_dir
 
 # Thresholds low enough that many series (including the NULL-label ones) are split.
-SPLIT = {"hot_rows": 20, "max_hot_keys": 50, "block_ids": 5000}
+SPLIT = {"hot_rows": 20, "block_ids": 5000}
 
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
@@ -30,13 +30,10 @@ def test_split_series_match_reference_sql(spark, tables, fn, sql):
     assert_same_rows(fn(stock, **SPLIT), duck(root), sql)
 
 
-def test_split_really_happens(spark):
-    stock = read_table(spark, tables_dir("odd"), "supplier_stock")
-    from stocksync.plans.series import hot_series
-
-    hot = hot_series(stock, ["supplier", "custom_label"], SPLIT["hot_rows"], SPLIT["max_hot_keys"])
-    assert hot.count() == SPLIT["max_hot_keys"]
-    assert hot.where(F.col("_hot_custom_label").isNull()).count() > 0
+def test_every_hot_series_is_split(spark):
+    rows = spark.range(6000).selectExpr("id", "'S' AS supplier", "nullif(id % 1500, 0) AS custom_label")
+    marked = mark_hot(rows, ["supplier", "custom_label"], hot_series(rows, ["supplier", "custom_label"], 4))
+    assert marked.count() == marked.where("_hot").count() == 6000
 
 
 @pytest.fixture
@@ -53,7 +50,7 @@ def test_salted_listing_join_matches_plain(spark, tables, no_broadcast):
     root = tables_dir(tables)
     stock = read_table(spark, root, "supplier_stock")
     listings = read_table(spark, root, "listings")
-    salted = ops.listing_updates(stock, listings, hot_rows=2, max_hot_keys=100)
+    salted = ops.listing_updates(stock, listings, hot_rows=2)
     assert "xxhash64" in salted._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(salted, duck(root), ops.LISTING_UPDATES_SQL)
     assert spark_rows(salted) == spark_rows(ops.listing_updates(stock, listings))
@@ -64,5 +61,5 @@ def test_salted_ignore_case_join_matches_plain(spark, no_broadcast):
     stock = read_table(spark, root, "supplier_stock")
     listings = read_table(spark, root, "listings")
     plain = ops.listing_updates_ignore_case(stock, listings)
-    salted = ops.listing_updates_ignore_case(stock, listings, hot_rows=2, max_hot_keys=100)
+    salted = ops.listing_updates_ignore_case(stock, listings, hot_rows=2)
     assert spark_rows(salted) == spark_rows(plain)
