@@ -72,7 +72,10 @@ def quantity_passthrough(cell: Column) -> RuleResult:
     integer range, are rejected.
     """
     trimmed = F.trim(cell["text"])
-    from_text = F.when(trimmed.rlike(DECIMAL_TEXT), round_half_away(trimmed.try_cast("decimal(38,6)")))
+    # The first decimal alone decides, however many follow.
+    whole = F.regexp_extract(trimmed, r"^[+-]?([0-9]*)", 1)
+    size = F.when(whole == "", 0).otherwise(whole.try_cast("decimal(37,0)")) + (F.regexp_extract(trimmed, r"[.]([5-9])", 1) != "").cast("int")
+    from_text = F.when(trimmed.rlike(DECIMAL_TEXT), F.when(trimmed.startswith("-"), -size).otherwise(size))
     value = F.when(is_numeric(cell), round_half_away(cell["num"])).when(is_text(cell), from_text)
     quantity = _int(value)
     return RuleResult(quantity, cell.isNotNull() & quantity.isNull())

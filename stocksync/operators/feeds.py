@@ -191,18 +191,18 @@ def supplier_rule_audit(rows: DataFrame, custom_rules: dict | None = None) -> Da
 def label_drift(stock: DataFrame) -> DataFrame:
     """Part numbers that carry more than one seller label in the history.
 
-    One row per (part_number, label) of such parts, NULL labels left out:
-    the label's first appearance (lowest id) with its date, and how many
+    One row per (part_number, label) of such parts, a missing label included
+    where the part once came without one: the label's first appearance (lowest id) with its date, and how many
     labels the part has.  ``current`` marks the label the mapping now
     chooses (the one whose first appearance is latest).  Aggregations only.
     """
     pairs = (
-        stock.where(F.col("part_number").isNotNull() & F.col("custom_label").isNotNull())
+        stock.where(F.col("part_number").isNotNull())
         .groupBy("part_number", "custom_label")
         .agg(F.min_by(F.struct("id", "updated_date"), "id").alias("_first"))
     )
     parts = pairs.groupBy("part_number").agg(
-        F.count(F.lit(1)).alias("labels"), F.max("_first.id").alias("_latest_first")
+        F.count("custom_label").alias("labels"), F.max("_first.id").alias("_latest_first")
     )
     return (
         pairs.join(parts.where(F.col("labels") > 1), "part_number")
@@ -351,7 +351,8 @@ def feed_freshness(cells: DataFrame) -> DataFrame:
     dates = (
         feed_path_fields(cells)
         .where(F.col("feed_date").isNotNull())
-        .select("supplier", F.to_date("feed_date").alias("_d"))
+        .select("supplier", F.col("feed_date").try_cast("date").alias("_d"))
+        .where(F.col("_d").isNotNull())
         .distinct()
     )
     gaps = dates.withColumn(
@@ -451,7 +452,7 @@ ruled AS (
       WHEN 'return_value' THEN
         CASE WHEN s.kind IN ('number', 'bool') THEN TRY_CAST(round(s.num) AS INTEGER)
              WHEN s.kind = 'text' AND regexp_full_match(trim(s.text), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-             THEN TRY_CAST(round(CAST(trim(s.text) AS DECIMAL(38, 6))) AS INTEGER) END
+             THEN TRY_CAST(round(TRY_CAST(trim(s.text) AS DECIMAL(38, 20))) AS INTEGER) END
     END AS quantity,
     CASE process_func
       WHEN 'set_value_to_10_if_labelled_in_stock' THEN s IS NOT NULL AND s.kind <> 'text'
@@ -459,7 +460,7 @@ ruled AS (
       WHEN 'return_value' THEN s IS NOT NULL AND (
         CASE WHEN s.kind IN ('number', 'bool') THEN TRY_CAST(round(s.num) AS INTEGER)
              WHEN s.kind = 'text' AND regexp_full_match(trim(s.text), '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
-             THEN TRY_CAST(round(CAST(trim(s.text) AS DECIMAL(38, 6))) AS INTEGER) END) IS NULL
+             THEN TRY_CAST(round(TRY_CAST(trim(s.text) AS DECIMAL(38, 20))) AS INTEGER) END) IS NULL
       ELSE false
     END AS rejected
   FROM cells_at)
@@ -606,7 +607,7 @@ FROM feed_events GROUP BY event_id
 """
 
 FEED_FRESHNESS_SQL = "WITH " + FEED_FILES_CTE + """,
-dates AS (SELECT DISTINCT supplier, CAST(feed_date AS DATE) AS d FROM feed_files WHERE feed_date IS NOT NULL),
+dates AS (SELECT DISTINCT supplier, TRY_CAST(feed_date AS DATE) AS d FROM feed_files WHERE TRY_CAST(feed_date AS DATE) IS NOT NULL),
 gaps AS (SELECT supplier, d, d - lag(d) OVER (PARTITION BY supplier ORDER BY d) AS gap FROM dates),
 per_supplier AS (
   SELECT supplier, max(d) AS last_d, count(*) AS feed_dates, median(gap) AS median_gap_days
@@ -620,9 +621,9 @@ FROM per_supplier
 LABEL_DRIFT_SQL = """
 WITH pairs AS (
   SELECT part_number, custom_label, min(id) AS first_id
-  FROM supplier_stock WHERE part_number IS NOT NULL AND custom_label IS NOT NULL
+  FROM supplier_stock WHERE part_number IS NOT NULL
   GROUP BY part_number, custom_label),
-parts AS (SELECT part_number, count(*) AS labels, max(first_id) AS latest FROM pairs GROUP BY part_number)
+parts AS (SELECT part_number, count(custom_label) AS labels, max(first_id) AS latest FROM pairs GROUP BY part_number)
 SELECT p.part_number, p.custom_label, p.first_id, s.updated_date AS first_date, q.labels, p.first_id = q.latest AS current
 FROM pairs p JOIN parts q ON q.part_number = p.part_number JOIN supplier_stock s ON s.id = p.first_id
 WHERE q.labels > 1
