@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocksync.operators import edits as ops
+from stocksync.session import new_run_dir
 from stocksync.sources.derived import warehouse_dir
 from stocksync.sources.tables import read_table
 
@@ -26,8 +28,14 @@ def find_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The history with the rows of every valid append batch added."""
-    return ops.append_rows(*_inputs(spark, root)).table
+    """The history with the rows of every valid append batch added.
+
+    The batches and why any was rejected are written to a new folder
+    ``append-report`` under the shared folder.
+    """
+    result = ops.append_rows(*_inputs(spark, root))
+    result.batches.write.parquet(new_run_dir(spark, "append-report"))
+    return result.table
 
 
 def update_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -41,8 +49,10 @@ def delete_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def edit_batch_report(spark: SparkSession, root: str) -> DataFrame:
-    """Acceptance and first reason of every edit batch (reason NULL when accepted)."""
-    return ops.edit_items(*_inputs(spark, root)).batches
+    """Every edit batch in order of its first item: accepted or not, and the first reason if not."""
+    stock, edits = _inputs(spark, root)
+    first = edits.groupBy("request_id").agg(F.min("seq").alias("first_seq"))
+    return ops.edit_items(stock, edits).batches.join(first, "request_id").orderBy("first_seq")
 
 
 def edit_items(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

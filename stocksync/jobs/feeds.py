@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from stocksync.functions.rules import check_rule_names
 from stocksync.operators import feeds as ops
+from stocksync.session import new_run_dir
+from stocksync.sources.appends import with_new_ids
 from stocksync.sources.tables import read_table
 
 # Example user-written rule for ``apply_custom_rule``: the stated number of
@@ -130,8 +132,18 @@ def _ingest(spark: SparkSession, root: str) -> ops.IngestResult:
 
 
 def ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """New stock-history rows from every feed workbook (before ids are given)."""
-    return _ingest(spark, root).rows
+    """Ingest every feed workbook once, into a new folder under the shared folder.
+
+    ``rows`` holds the new history rows with ids above all existing ones,
+    ``rejects`` what was refused and why, ``summary`` the rows per file.
+    Returns the new rows as read back, without their ids.
+    """
+    result, folder = _ingest(spark, root), new_run_dir(spark, "feed-load")
+    rows = with_new_ids(result.rows, read_table(spark, root, "supplier_stock"))
+    rows.write.parquet(f"{folder}/rows")
+    result.rejects.write.parquet(f"{folder}/rejects")
+    result.summary.write.parquet(f"{folder}/summary")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows").select(*result.rows.columns)
 
 
 def feed_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import types as T
 from stocksync.functions.labels import normalize_label as normalize
 from stocksync.functions.listing import derive_supplier as supplier_of
 from stocksync.operators import loaders as ops
+from stocksync.session import new_run_dir
+from stocksync.sources.appends import with_new_ids
 from stocksync.sources.tables import read_table
 
 _PATHS = T.StructType([T.StructField("path", T.StringType())])
@@ -40,8 +42,14 @@ def dedupe_stock_master(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_stock_master(spark: SparkSession, root: str) -> DataFrame:
-    """History rows from the stock master workbooks (before ids are given)."""
-    return ops.load_stock_master(read_table(spark, root, "master_cells"))
+    """History rows from the stock master workbooks, appended with new ids in a folder of their own.
+
+    Returns the rows as read back from it, without their ids.
+    """
+    loaded, folder = ops.load_stock_master(read_table(spark, root, "master_cells")), new_run_dir(spark, "master-load")
+    rows = with_new_ids(loaded, read_table(spark, root, "supplier_stock"))
+    rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows").select(*loaded.columns)
 
 
 def scan_store_workbooks(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -61,8 +69,18 @@ def dedupe_listings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_store_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Listing rows built from the catalogue workbooks."""
-    return ops.load_store_catalog(read_table(spark, root, "catalog_cells"))
+    """Listing rows built from the catalogue workbooks.
+
+    Item ids that repeat or are listed already go to ``conflicts`` in a new
+    folder under the shared folder, the rows without such clashes to ``rows``.
+    Returns all rows.
+    """
+    loaded, folder = ops.load_store_catalog(read_table(spark, root, "catalog_cells")), new_run_dir(spark, "catalogue-load")
+    conflicts = ops.catalog_key_conflicts(loaded, read_table(spark, root, "listings"))
+    conflicts.write.parquet(f"{folder}/conflicts")
+    clashes = spark.read.schema(conflicts.schema).parquet(f"{folder}/conflicts")
+    ops.rows_without_conflicts(loaded, clashes).write.parquet(f"{folder}/rows")
+    return loaded
 
 
 def catalog_key_conflicts(spark: SparkSession, root: str) -> DataFrame:

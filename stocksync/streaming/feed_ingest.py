@@ -23,6 +23,7 @@ from stocksync.operators.feeds import INGEST_COLUMNS, ingest_feeds, part_label_m
 from stocksync.schemas import CELL_ROWS, STOCK_FIELDS, SUPPLIER_STOCK
 from stocksync.session import ensure_checkpoint_dir
 from stocksync.sources.appends import next_part
+from stocksync.sources.appends import number_rows
 from stocksync.streaming.batches import committed_batches, new_attempt, read_batches, stream_table, write_batch
 
 ROW_SCHEMA = T.StructType(
@@ -103,9 +104,7 @@ def process_batch(
         # Rows, rejects and summary share the labelled candidates: compute them once.
         result.candidates.persist()
         try:
-            rows = result.rows.withColumn(
-                "id", F.lit(layout.highest_id) + 1 + F.monotonically_increasing_id()
-            ).select(*ROW_SCHEMA.fieldNames())
+            rows = number_rows(result.rows, "id", layout.highest_id + 1).select(*ROW_SCHEMA.fieldNames())
             attempt = new_attempt()
             write_batch(rows, layout.rows, batch_id, attempt)
             written = read_batches(spark, layout.rows, ROW_SCHEMA, chosen={batch_id: attempt})
