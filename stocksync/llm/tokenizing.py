@@ -57,14 +57,17 @@ class WordCachedTokenizer:
 
     def _joined(self, stretches: list[str]) -> bytes:
         known = self._known
-        new = [s for s in set(stretches) if s not in known]
-        if new:
+        ids = list(map(known.get, stretches))
+        if None in ids:
+            new = {s for s, found in zip(stretches, ids, strict=True) if found is None}
             if len(known) + len(new) > self._entries:
                 known.clear()
-                new = list(set(stretches))
+                new = set(stretches)
+            new = list(new)
             for at in range(0, len(new), ENCODE_BATCH):
                 self._learn(new[at : at + ENCODE_BATCH])
-        return b"".join([known[s] for s in stretches])
+            ids = [known[s] for s in stretches]
+        return b"".join(ids)
 
     def _learn(self, stretches: list[str]) -> None:
         """Encode new stretches in one call, set apart by a mark with an id of its own."""
