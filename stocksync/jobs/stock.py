@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stocksync.operators import stock as ops
+from stocksync.operators.prices import price_changes
 from stocksync.sources.derived import replace_table, warehouse_dir
 from stocksync.sources.tables import read_table
 
@@ -116,3 +117,8 @@ def listing_price_bands(spark: SparkSession, root: str) -> DataFrame:
 def store_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per store, how many listings a stock series can update."""
     return ops.store_coverage(read_table(spark, root, "listings"), read_table(spark, root, "supplier_stock"))
+
+
+def price_change_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every price change of a listing between two catalogue loads."""
+    return price_changes(read_table(spark, root, "listing_loads"))
