@@ -1,4 +1,4 @@
-"""Jobs applying the edit log to the stock history."""
+"""Jobs applying edit logs to the stock history and the listings."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from stocksync.operators import edits as ops
 from stocksync.session import new_run_dir
-from stocksync.sources.derived import warehouse_dir
+from stocksync.sources.current import read_current, write_current
+from stocksync.sources.derived import replace_table
 from stocksync.sources.tables import read_table
 
 
@@ -56,15 +57,29 @@ def edit_batch_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def edit_items(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
-    """Apply the edit log batch by batch, all or nothing, and write the result as a new version.
+    """Apply the edit log to the current stock history; the result is its new version.
 
-    The new version and the per-batch report (accepted, reason) go to
-    ``<warehouse>/supplier_stock_versions/version=<UTC time>`` and
-    ``.../batches``; the table is returned as read back from the version.
+    Later jobs on the same ``warehouse`` read it.  Which batches were accepted,
+    and why others weren't, goes to a new folder below
+    ``<warehouse>/supplier_stock_batches``.  Without a warehouse the run has one
+    of its own.
     """
-    result = ops.edit_items(*_inputs(spark, root))
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    target = f"{warehouse or warehouse_dir(spark)}/supplier_stock_versions/version={stamp}"
-    result.table.hint("rebalance").write.mode("errorifexists").parquet(f"{target}/table")
-    result.batches.hint("rebalance").write.mode("errorifexists").parquet(f"{target}/batches")
-    return spark.read.schema(result.table.schema).parquet(f"{target}/table")
+    return _edit_current(spark, root, "supplier_stock", "stock_edits", warehouse)
+
+
+def edit_listings(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Apply the edit requests on listings, as :func:`edit_items` does for the stock history.
+
+    A batch holds one kind of operation, and appended listings bring their ``item_id``.
+    """
+    return _edit_current(
+        spark, root, "listings", "listing_edits", warehouse, key="item_id", new_keys=False, one_operation=True
+    )
+
+
+def _edit_current(spark: SparkSession, root: str, name: str, edits: str, warehouse: str | None, **rules) -> DataFrame:
+    warehouse = warehouse or new_run_dir(spark, "edits")
+    result = ops.edit_items(read_current(spark, root, name, warehouse), read_table(spark, root, edits), **rules)
+    run_at = dt.datetime.now(dt.timezone.utc)
+    replace_table(result.batches, f"{warehouse}/{name}_batches", run_at)
+    return write_current(result.table, name, warehouse, run_at)

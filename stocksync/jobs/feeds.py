@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stocksync.functions.rules import check_rule_names
 from stocksync.operators import feeds as ops
+from stocksync.operators.code_repairs import suggest_code_repairs as code_repairs
 from stocksync.session import new_run_dir
 from stocksync.sources.appends import with_new_ids
 from stocksync.sources.tables import read_table
@@ -203,3 +204,9 @@ def label_drift(spark: SparkSession, root: str) -> DataFrame:
 def supplier_rule_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per rule-supplier feed file: rows, rejects and the spread of quantities produced."""
     return ops.supplier_rule_audit(_data_rows(spark, root))
+
+
+def suggest_code_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Known parts that the feed codes refused as unknown probably mean."""
+    mapping = ops.part_label_mapping(read_table(spark, root, "supplier_stock"))
+    return code_repairs(_ingest(spark, root).rejects, mapping)

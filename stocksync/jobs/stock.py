@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stocksync.operators import stock as ops
+from stocksync.operators.listing_history import listing_history
 from stocksync.operators.prices import price_changes
+from stocksync.operators.revisions import quantity_revisions, with_own_stock, with_revised_quantity
+from stocksync.session import new_run_dir
+from stocksync.sources.current import read_current, write_current
 from stocksync.sources.derived import replace_table, warehouse_dir
 from stocksync.sources.tables import read_table
 
@@ -122,3 +126,25 @@ def store_coverage(spark: SparkSession, root: str) -> DataFrame:
 def price_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Every price change of a listing between two catalogue loads."""
     return price_changes(read_table(spark, root, "listing_loads"))
+
+
+def build_listing_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the derived table ``listing_history`` in full; return it read back."""
+    target = f"{warehouse or warehouse_dir(spark)}/listing_history"
+    return replace_table(listing_history(read_table(spark, root, "listing_loads")), target)
+
+
+def revise_listing_quantities(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Listings whose shown quantity isn't their own supplier's stock, with both quantities.
+
+    The listings with their new quantities become the current version on
+    ``warehouse``, so a further run there finds none.  Without a warehouse the
+    run has one of its own.
+    """
+    warehouse = warehouse or new_run_dir(spark, "revisions")
+    stock = read_current(spark, root, "supplier_stock", warehouse)
+    ranked = replace_table(ops.supplier_stock_ranked(stock), f"{warehouse}/supplier_stock_ranked")
+    stocked = with_own_stock(read_current(spark, root, "listings", warehouse), ranked)
+    revisions = replace_table(quantity_revisions(stocked), f"{warehouse}/quantity_revisions")
+    write_current(with_revised_quantity(stocked), "listings", warehouse)
+    return revisions

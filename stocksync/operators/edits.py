@@ -1,15 +1,16 @@
-"""Batch edits of the stock history: append, update, delete, all or nothing per batch.
+"""Batch edits of a table: append, update, delete, all or nothing per batch.
 
-Edit items are rows ``(request_id, seq, operation, id, <columns>, fields)``;
+Edit items are rows ``(request_id, seq, operation, <key>, <columns>, fields)``;
 a batch is one ``request_id`` and batches apply in order of their smallest
 ``seq``.  ``fields`` names the columns an item supplies: a named column with a
 NULL value sets NULL.
 
 Rejection reasons in the batch report, first applicable one: ``unknown_operation``
-(not exactly append, update or delete), ``unknown_field`` (an item names a
-column the table lacks), ``repeated_key`` (an appended id repeats in the
-batch), ``key_exists`` (an appended id is already in the table at that
-moment), ``missing_key`` (an updated or deleted id is not).
+(not exactly append, update or delete), ``mixed_operations`` (where a batch may
+hold only one kind), ``unknown_field`` (an item names a column the table lacks),
+``no_key`` (an appended row has none, where keys aren't made), ``repeated_key``
+(an appended key repeats in the batch), ``key_exists`` (an appended key is already
+in the table at that moment), ``missing_key`` (an updated or deleted key is not).
 
 Everything is set-based.  Validation touches only the edit log and the keys it
 names; the table itself is rewritten once, by a join with the final state of
@@ -34,8 +35,9 @@ OPERATIONS = ("append", "update", "delete")
 KEY = "id"
 
 
-def _names(fields: list[str] | None = None) -> Column:
-    return F.array(*[F.lit(c) for c in (fields or STOCK_FIELDS)])
+def _unknown_field(columns: list[str]) -> Column:
+    """Whether an item names a field that is none of ``columns``."""
+    return F.size(F.array_except(F.col("fields"), F.array(*[F.lit(c) for c in columns]))) > 0
 
 
 def find_missing_keys(stock: DataFrame, edits: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def find_key_conflicts(stock: DataFrame, edits: DataFrame) -> DataFrame:
     return exists.unionByName(repeated)
 
 
-def _final_state(events: DataFrame) -> DataFrame:
+def _final_state(events: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Fold accepted events per key into its final state.
 
     ``events`` has key, ``_order`` (a total order), operation, the column
@@ -67,14 +69,14 @@ def _final_state(events: DataFrame) -> DataFrame:
     Returns key, ``_reset`` ('append', 'delete' or NULL) and per column
     ``_set_<c>`` / ``_val_<c>``.
     """
-    resets = events.where(F.col("operation").isin("append", "delete")).groupBy(KEY).agg(
+    resets = events.where(F.col("operation").isin("append", "delete")).groupBy(key).agg(
         F.max_by("operation", "_order").alias("_reset"), F.max("_order").alias("_reset_at")
     )
-    live = events.join(resets, KEY, "left").where(
+    live = events.join(resets, key, "left").where(
         F.col("_reset_at").isNull() | (F.col("_order") >= F.col("_reset_at"))
     )
     aggs = [F.first("_reset", ignorenulls=True).alias("_reset")]
-    for c in EDITABLE_STOCK_FIELDS:
+    for c in columns:
         # An append sets every column (unnamed ones to NULL); an update only the named ones.
         sets = (F.col("operation") == "append") | (
             (F.col("operation") == "update") & F.array_contains(F.col("fields"), c)
@@ -84,28 +86,29 @@ def _final_state(events: DataFrame) -> DataFrame:
         )
         aggs.append(F.max(F.when(sets, F.col("_order"))).alias(f"_at_{c}"))
         aggs.append(F.max_by(F.struct(value.alias("v")), F.when(sets, F.col("_order")))["v"].alias(f"_val_{c}"))
-    state = live.groupBy(KEY).agg(*aggs)
+    state = live.groupBy(key).agg(*aggs)
     return state.select(
-        KEY,
+        key,
         "_reset",
-        *[F.col(f"_at_{c}").isNotNull().alias(f"_set_{c}") for c in EDITABLE_STOCK_FIELDS],
-        *[f"_val_{c}" for c in EDITABLE_STOCK_FIELDS],
+        *[F.col(f"_at_{c}").isNotNull().alias(f"_set_{c}") for c in columns],
+        *[f"_val_{c}" for c in columns],
     )
 
 
-def _apply_state(stock: DataFrame, state: DataFrame) -> DataFrame:
+def _apply_state(table: DataFrame, state: DataFrame, key: str) -> DataFrame:
     """The table after applying each touched key's final state."""
-    kept = stock.join(state, KEY, "left").where(F.col("_reset").isNull()).select(
-        KEY,
+    columns = [c for c in table.columns if c != key]
+    kept = table.join(state, key, "left").where(F.col("_reset").isNull()).select(
+        key,
         *[
             F.when(F.coalesce(F.col(f"_set_{c}"), F.lit(False)), F.col(f"_val_{c}")).otherwise(F.col(c)).alias(c)
-            for c in EDITABLE_STOCK_FIELDS
+            for c in columns
         ],
     )
     appended = state.where(F.col("_reset") == "append").select(
-        KEY, *[F.when(F.col(f"_set_{c}"), F.col(f"_val_{c}")).alias(c) for c in EDITABLE_STOCK_FIELDS]
+        key, *[F.when(F.col(f"_set_{c}"), F.col(f"_val_{c}")).alias(c) for c in columns]
     )
-    return kept.unionByName(appended).select(*STOCK_FIELDS)
+    return kept.unionByName(appended).select(*table.columns)
 
 
 def _with_generated_ids(edits: DataFrame, stock: DataFrame) -> DataFrame:
@@ -128,8 +131,7 @@ def update_rows(stock: DataFrame, edits: DataFrame) -> DataFrame:
     Items without an id, ids not in the table and unknown field names are ignored.
     """
     events = edits.where((F.col("operation") == "update") & F.col(KEY).isNotNull()).withColumn("_order", F.col("seq"))
-    state = _final_state(events)
-    return _apply_state(stock, state)
+    return _apply_state(stock, _final_state(events, KEY, EDITABLE_STOCK_FIELDS), KEY)
 
 
 def delete_rows(stock: DataFrame, edits: DataFrame) -> DataFrame:
@@ -147,36 +149,38 @@ def _batch_order(edits: DataFrame) -> DataFrame:
     return edits.groupBy("request_id").agg(F.min("seq").alias("_batch_at"))
 
 
-def _static_reasons(edits: DataFrame) -> DataFrame:
+def _static_reasons(edits: DataFrame, key: str, columns: list[str], one_operation: bool, new_keys: bool) -> DataFrame:
     """Per batch, the first reason that does not depend on other batches (or NULL)."""
-    unknown_field = F.size(F.array_except(F.col("fields"), _names())) > 0
-    item = edits.select(
-        "request_id",
-        KEY,
-        "operation",
-        (~F.col("operation").isin(*OPERATIONS)).alias("_bad_op"),
-        unknown_field.alias("_bad_field"),
-    )
+    unknown_operation = ~F.coalesce(F.col("operation").isin(*OPERATIONS), F.lit(False))
+    no_key = (F.col("operation") == "append") & F.col(key).isNull()
     repeats = (
-        edits.where((F.col("operation") == "append") & F.col(KEY).isNotNull())
-        .groupBy("request_id", KEY).agg(F.count(F.lit(1)).alias("_n"))
+        edits.where((F.col("operation") == "append") & F.col(key).isNotNull())
+        .groupBy("request_id", key).agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1).select("request_id", F.lit(True).alias("_repeat")).distinct()
     )
-    per_batch = item.groupBy("request_id").agg(
-        F.bool_or("_bad_op").alias("_bad_op"), F.bool_or("_bad_field").alias("_bad_field")
+    per_batch = edits.groupBy("request_id").agg(
+        F.bool_or(unknown_operation).alias("_bad_op"),
+        (F.lit(one_operation) & (F.min("operation") != F.max("operation"))).alias("_mixed"),
+        F.bool_or(_unknown_field(columns)).alias("_bad_field"),
+        (F.lit(not new_keys) & F.bool_or(no_key)).alias("_no_key"),
     )
     return per_batch.join(repeats, "request_id", "left").select(
         "request_id",
         F.when(F.col("_bad_op"), F.lit("unknown_operation"))
+        .when(F.col("_mixed"), F.lit("mixed_operations"))
         .when(F.col("_bad_field"), F.lit("unknown_field"))
+        .when(F.col("_no_key"), F.lit("no_key"))
         .when(F.col("_repeat"), F.lit("repeated_key"))
         .alias("_static_reason"),
     )
 
 
 def edit_items(
-    stock: DataFrame,
+    table: DataFrame,
     edits: DataFrame,
+    key: str = KEY,
+    new_keys: bool = True,
+    one_operation: bool = False,
     hot_rows: int = HOT_ROWS,
     block_batches: int | None = None,
 ) -> EditResult:
@@ -186,39 +190,42 @@ def edit_items(
     delete; an item names a column the table lacks; an appended id repeats in
     the batch or already exists at that moment; or an update or delete id is
     absent at that moment.  Items without an id are skipped by update and
-    delete; an append without an id gets a new unique id.
+    delete; an append without an id gets a new unique id, or is a reason to
+    reject its batch without ``new_keys``.  With ``one_operation`` a batch that
+    mixes operations is rejected too; else its items apply in order of ``seq``.
 
     A key named by at least ``hot_rows`` batches is followed in blocks of batch order, each block starting
     from the last accepted change of the blocks before it, so no task holds
     all of its history.
     """
     order = _batch_order(edits)
-    items = _with_generated_ids(edits, stock).join(order, "request_id")
-    static = _static_reasons(edits)
+    numbered = _with_generated_ids(edits, table) if new_keys else edits.withColumn("_generated", F.lit(False))
+    items = numbered.join(order, "request_id")
+    static = _static_reasons(edits, key, table.columns, one_operation, new_keys)
 
     # Per (key, batch): what the batch needs (the key present or absent) and
     # how it changes the key's existence if accepted.
-    named = items.where(F.col(KEY).isNotNull() & ~F.col("_generated"))
-    touches = named.groupBy(KEY, "request_id", "_batch_at").agg(
+    named = items.where(F.col(key).isNotNull() & ~F.col("_generated"))
+    touches = named.groupBy(key, "request_id", "_batch_at").agg(
         F.bool_or(F.col("operation").isin("update", "delete")).alias("_needs_present"),
         F.bool_or(F.col("operation") == "append").alias("_needs_absent"),
         F.max_by(F.when(F.col("operation").isin("append", "delete"), F.col("operation")), "seq").alias("_effect"),
     )
-    present = touches.select(KEY).distinct().join(stock.select(KEY), KEY, "left_semi").select(
-        KEY, F.lit(True).alias("_present")
+    present = touches.select(key).distinct().join(table.select(key), key, "left_semi").select(
+        key, F.lit(True).alias("_present")
     )
-    ensure_checkpoint_dir(stock.sparkSession)
+    ensure_checkpoint_dir(table.sparkSession)
     # The loop reads this edit-log-sized table each pass; checkpointing it
     # keeps the table scan out of the loop.  (The static reasons come from the
     # edit log alone and are cheap to recompute.)
     keyed = (
-        touches.join(present, KEY, "left")
+        touches.join(present, key, "left")
         .withColumn("_present", F.coalesce(F.col("_present"), F.lit(False)))
         .checkpoint()
     )
-    hot = hot_series(keyed, [KEY], hot_rows)
+    hot = hot_series(keyed, [key], hot_rows)
     keyed = with_blocks(
-        mark_hot(keyed, [KEY], hot), {"_b": F.floor(F.col("_batch_at") / F.lit(block_batches or hot_rows))}
+        mark_hot(keyed, [key], hot), {"_b": F.floor(F.col("_batch_at") / F.lit(block_batches or hot_rows))}
     )
     group = ["_series", "_b"]
     earlier = Window.partitionBy(*group).orderBy("_batch_at").rowsBetween(Window.unboundedPreceding, -1)
@@ -226,7 +233,7 @@ def edit_items(
     accepted = static.where(F.col("_static_reason").isNull()).select("request_id")
     # When no key is named by two batches, a batch's decision depends only on
     # the table as it was, so the first pass is final.
-    coupled = keyed.groupBy(KEY).agg(F.count_distinct("request_id").alias("_n")).where(F.col("_n") > 1)
+    coupled = keyed.groupBy(key).agg(F.count_distinct("request_id").alias("_n")).where(F.col("_n") > 1)
     independent = coupled.limit(1).count() == 0
     dynamic = None
     # Each pass settles at least the earliest batch whose decision changed,
@@ -293,11 +300,11 @@ def edit_items(
     )
     events = (
         items.join(accepted, "request_id", "left_semi")
-        .where(F.col(KEY).isNotNull())
+        .where(F.col(key).isNotNull())
         .withColumn("_order", F.struct("_batch_at", "seq"))
     )
-    table = _apply_state(stock, _final_state(events))
-    return EditResult(table, batches)
+    state = _final_state(events, key, [c for c in table.columns if c != key])
+    return EditResult(_apply_state(table, state, key), batches)
 
 
 def append_rows(stock: DataFrame, edits: DataFrame) -> EditResult:
@@ -309,7 +316,7 @@ def append_rows(stock: DataFrame, edits: DataFrame) -> EditResult:
     """
     appends = edits.where(F.col("operation") == "append")
     conflicts = find_key_conflicts(stock, appends)
-    unknown = appends.where(F.size(F.array_except(F.col("fields"), _names())) > 0).select(
+    unknown = appends.where(_unknown_field(STOCK_FIELDS)).select(
         "request_id", F.lit("unknown_field").alias("reason")
     )
     keyed = conflicts.select(

@@ -82,12 +82,13 @@ def dedupe_stock_master(rows: DataFrame) -> DataFrame:
     )
 
 
-def load_stock_master(cells: DataFrame, sheets: Sequence[str] = MASTER_SHEETS) -> DataFrame:
+def load_stock_master(cells: DataFrame, sheets: Sequence[str] = MASTER_SHEETS, keep: Sequence[str] = ()) -> DataFrame:
     """Stock master workbooks -> history rows (before ids are given).
 
     Incomplete rows and rows whose quantity is not a number are dropped; one
     row per workbook, part number and supplier is kept; labels are normalised;
-    the load date is the workbook's ``YYYY_MM_DD`` folder.
+    the load date is the workbook's ``YYYY_MM_DD`` folder.  ``keep`` may name
+    ``sheet`` and ``row_no`` to have each row's place too.
     """
     rows = complete_master_rows(coerce_master_cells(scan_named_sheets(cells, sheets)))
     kept = dedupe_stock_master(rows.where(F.col("quantity").isNotNull()))
@@ -98,6 +99,7 @@ def load_stock_master(cells: DataFrame, sheets: Sequence[str] = MASTER_SHEETS) -
         "supplier",
         "quantity",
         master_load_date("path").alias("updated_date"),
+        *keep,
     )
 
 

@@ -111,7 +111,6 @@ KEYS: dict[str, list[str]] = {
 }
 
 # Columns of the derived tables.
-SUPPLIER_STOCK_RANKED_COLUMNS = ["custom_label", "supplier", "quantity", "quantity_delta", "updated_date"]
 STORE_FILTERED_COLUMNS = ["item_id", "custom_label", "ebay_store"]
 LISTING_UPDATE_COLUMNS = [
     "item_id",

@@ -22,7 +22,7 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 def replace_table(df: DataFrame, table_root: str, run_at: dt.datetime | None = None) -> DataFrame:
     """Make ``df`` the new full content of the derived table at ``table_root``; return it read back."""
-    write_snapshot(df, table_root, run_at or dt.datetime.now(dt.timezone.utc))
+    write_snapshot(df, table_root, run_at or dt.datetime.now(dt.timezone.utc), max_rows_per_file=None)
     return read_table_version(df.sparkSession, table_root, df)
 
 

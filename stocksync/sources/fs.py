@@ -1,7 +1,7 @@
 """Small file-system helpers over Hadoop's FileSystem API.
 
 They work on every file system Spark can read (local, HDFS, object stores),
-and only ever list or create folders: metadata, never table rows.
+and read only metadata, never table rows.
 """
 
 from __future__ import annotations
@@ -29,23 +29,10 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the files directly inside ``path`` (empty if it does not exist)."""
+def count_files(spark: SparkSession, path: str) -> int:
+    """Number of files below ``path``, in one call."""
     fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()]
-
-
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs_and_path(spark, path)
-    fs.mkdirs(hpath)
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
-    fs, hpath = _fs_and_path(spark, path)
-    fs.create(hpath, True).close()
+    return int(fs.getContentSummary(hpath).getFileCount())
 
 
 def is_dir(spark: SparkSession, path: str) -> bool:

@@ -35,10 +35,12 @@ class SnapshotResult(NamedTuple):
 
 
 def write_snapshot(
-    df: DataFrame, table_root: str, run_at: dt.datetime, max_rows_per_file: int = MAX_ROWS_PER_FILE
+    df: DataFrame, table_root: str, run_at: dt.datetime, max_rows_per_file: int | None = MAX_ROWS_PER_FILE
 ) -> SnapshotResult:
     """Write ``df`` as a new snapshot folder under ``table_root``; fail if it exists.
 
+    ``max_rows_per_file`` of None leaves file sizes to Spark.
+
     An empty DataFrame still gives a complete snapshot (schema-only file and marker).
     """
     spark = df.sparkSession
@@ -47,9 +49,8 @@ def write_snapshot(
         raise FileExistsError(f"snapshot already exists: {target}")
     # Rebalance first so files have even sizes (adaptive execution's advisory
     # partition size), then cap each file's rows.
-    df.hint("rebalance").write.option("maxRecordsPerFile", max_rows_per_file).mode("errorifexists").parquet(target)
-    files = [f for f in fs.list_files(spark, target) if f.endswith(".parquet")]
-    return SnapshotResult(target, len(files))
+    df.hint("rebalance").write.option("maxRecordsPerFile", max_rows_per_file or 0).mode("errorifexists").parquet(target)
+    return SnapshotResult(target, fs.count_files(spark, target) - 1)  # without the marker
 
 
 def complete_snapshots(spark: SparkSession, table_root: str) -> list[str]:
