@@ -17,9 +17,13 @@ from stocksync.sources.tables import read_table
 AS_OF_CUTOFF = "2024-06-30"
 
 
-def listing_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Flagship: every listing with its supplier series' current quantity and latest change."""
-    return ops.listing_updates(read_table(spark, root, "supplier_stock"), read_table(spark, root, "listings"))
+def listing_updates(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Current quantity and latest change of every series on every matching listing.
+
+    With a ``warehouse``, stock and listings are as the jobs there left them.
+    """
+    stock, listings = (read_current(spark, root, name, warehouse) for name in ("supplier_stock", "listings"))
+    return ops.listing_updates(stock, listings)
 
 
 def listing_updates_as_of(spark: SparkSession, root: str, cutoff: str = AS_OF_CUTOFF) -> DataFrame:

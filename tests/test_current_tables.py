@@ -91,6 +91,7 @@ def test_stock_cycle_carries_changes_and_takes_inputs_once(spark):
     updates = run_stock_cycle(spark, root, warehouse)
     history, listings = (read_current(spark, root, name, warehouse) for name in ("supplier_stock", "listings"))
     assert spark_rows(updates) == spark_rows(listing_updates(history, listings))
+    assert spark_rows(updates) == spark_rows(stock.listing_updates(spark, root, warehouse))
     assert history.count() == history.select("id").distinct().count()
     assert listings.count() > read_table(spark, root, "listings").count()
 
