@@ -16,8 +16,9 @@ Everything is set-based.  Validation touches only the edit log and the keys it
 names; the table itself is rewritten once, by a join with the final state of
 each touched key.  Whether a batch is accepted can depend on earlier batches
 (an update of a key appended earlier), so acceptance is found by a fixpoint:
-each pass decides every batch from the accepted batches before it, which fixes
-at least one more batch in order per pass, and stops when nothing changes.
+the first pass decides every batch as if all before it were accepted.  Later
+passes look again only at batches that share a key with one whose decision has
+just changed, so a long chain of batches costs the others nothing.
 """
 
 from __future__ import annotations
@@ -175,6 +176,55 @@ def _static_reasons(edits: DataFrame, key: str, columns: list[str], one_operatio
     )
 
 
+def batches_to_judge(keyed: DataFrame, changed: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The batches that share a key with a ``changed`` one, and all that is known of their keys."""
+    keys = keyed.join(changed, "request_id", "left_semi").select(key).distinct()
+    again = keyed.join(keys, key, "left_semi").select("request_id").distinct()
+    keys = keyed.join(again, "request_id", "left_semi").select(key).distinct()
+    return again, keyed.join(keys, key, "left_semi")
+
+
+def _key_reasons(keyed: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Per batch, the first reason that a key of it gives once the ``accepted`` batches before it have applied."""
+    group = ["_series", "_b"]
+    earlier = Window.partitionBy(*group).orderBy("_batch_at").rowsBetween(Window.unboundedPreceding, -1)
+    marks = keyed.join(accepted.select("request_id", F.lit(True).alias("_acc")), "request_id", "left")
+    # The last accepted change of each earlier block of a hot key.
+    carries = (
+        marks.where(F.col("_hot") & F.col("_acc") & F.col("_effect").isNotNull())
+        .groupBy(*group)
+        .agg(F.max_by("_effect", "_batch_at").alias("_block_last"))
+        .withColumn(
+            "_carry",
+            F.last("_block_last", ignorenulls=True).over(
+                Window.partitionBy("_series").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+        )
+        .drop("_block_last")
+    )
+    in_block = F.last(F.when(F.col("_acc"), F.col("_effect")), ignorenulls=True).over(earlier)
+    last_change = F.coalesce(in_block, F.col("_carry"))
+    exists = F.when(last_change.isNull(), F.col("_present")).otherwise(last_change == "append")
+    return (
+        marks.join(carries, group, "left").withColumn("_exists", exists)
+        .groupBy("request_id")
+        .agg(
+            F.min(
+                F.when(F.col("_needs_present") & ~F.col("_exists"), F.lit("missing_key"))
+                .when(F.col("_needs_absent") & F.col("_exists"), F.lit("key_exists"))
+            ).alias("_reason")
+        )
+    )
+
+
+def _decide(batches: DataFrame, reason: Column) -> DataFrame:
+    """Take over each batch's ``reason`` from its keys, and mark those whose decision it changes."""
+    ok = F.col("_static_reason").isNull() & F.col("_key_reason").isNull()
+    return batches.withColumn("_key_reason", reason).select(
+        "request_id", "_static_reason", "_key_reason", ok.alias("_ok"), (ok != F.col("_ok")).alias("_changed")
+    )
+
+
 def edit_items(
     table: DataFrame,
     edits: DataFrame,
@@ -227,76 +277,32 @@ def edit_items(
     keyed = with_blocks(
         mark_hot(keyed, [key], hot), {"_b": F.floor(F.col("_batch_at") / F.lit(block_batches or hot_rows))}
     )
-    group = ["_series", "_b"]
-    earlier = Window.partitionBy(*group).orderBy("_batch_at").rowsBetween(Window.unboundedPreceding, -1)
 
-    accepted = static.where(F.col("_static_reason").isNull()).select("request_id")
+    # Unless a rule on the batch alone refuses it, a batch counts as accepted until a key of it says otherwise.
+    decided = static.withColumn("_ok", F.col("_static_reason").isNull())
+    reasons = _key_reasons(keyed, decided.where("_ok"))
     # When no key is named by two batches, a batch's decision depends only on
     # the table as it was, so the first pass is final.
     coupled = keyed.groupBy(key).agg(F.count_distinct("request_id").alias("_n")).where(F.col("_n") > 1)
-    independent = coupled.limit(1).count() == 0
-    dynamic = None
+    last = coupled.limit(1).count() == 0
+    decided = _decide(decided.join(reasons, "request_id", "left"), F.col("_reason")).checkpoint()
     # Each pass settles at least the earliest batch whose decision changed,
     # so this ends within (number of batches + 1) passes.
-    while True:
-        marks = keyed.join(accepted.withColumn("_acc", F.lit(True)), "request_id", "left").withColumn(
-            "_acc", F.coalesce(F.col("_acc"), F.lit(False))
-        )
-        last_change = F.last(F.when(F.col("_acc"), F.col("_effect")), ignorenulls=True).over(earlier)
-        # The last accepted change of each earlier block of a hot key.
-        carries = (
-            marks.where(F.col("_hot") & F.col("_acc") & F.col("_effect").isNotNull())
-            .groupBy(*group)
-            .agg(F.max_by("_effect", "_batch_at").alias("_block_last"))
-            .withColumn(
-                "_carry",
-                F.last("_block_last", ignorenulls=True).over(
-                    Window.partitionBy("_series").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-            )
-            .drop("_block_last")
-        )
-        marks = marks.join(carries, group, "left")
-        last_change = F.coalesce(last_change, F.col("_carry"))
-        exists_before = (
-            F.when(last_change == "append", F.lit(True)).when(last_change == "delete", F.lit(False))
-            .otherwise(F.col("_present"))
-        )
-        judged = marks.withColumn("_exists", exists_before).select(
-            "request_id",
-            F.when(F.col("_needs_present") & ~F.col("_exists"), F.lit("missing_key"))
-            .when(F.col("_needs_absent") & F.col("_exists"), F.lit("key_exists"))
-            .alias("_reason"),
-        )
-        dynamic = judged.groupBy("request_id").agg(F.min("_reason").alias("_dynamic_reason"))
-        decided = (
-            static.join(dynamic, "request_id", "left")
-            .select(
-                "request_id",
-                (F.col("_static_reason").isNull() & F.col("_dynamic_reason").isNull()).alias("_ok"),
-                "_dynamic_reason",
-            )
-            .checkpoint()
-        )
-        dynamic = decided.select("request_id", "_dynamic_reason")
-        new_accepted = decided.where("_ok").select("request_id")
-        if independent:
-            accepted = new_accepted
-            break
-        flips = (
-            new_accepted.withColumn("_new", F.lit(True))
-            .join(accepted.withColumn("_old", F.lit(True)), "request_id", "full_outer")
-            .where(F.col("_new").isNull() | F.col("_old").isNull())
-            .count()
-        )
-        accepted = new_accepted
-        if flips == 0:
+    while not last:
+        changed = decided.where("_changed").select("request_id")
+        if changed.isEmpty():
             break
-
-    batches = static.join(dynamic, "request_id", "left").select(
-        "request_id",
-        (F.col("_static_reason").isNull() & F.col("_dynamic_reason").isNull()).alias("accepted"),
-        F.coalesce(F.col("_static_reason"), F.col("_dynamic_reason")).alias("reason"),
+        again, touched = batches_to_judge(keyed, changed, key)
+        reasons = _key_reasons(touched, decided.where("_ok")).join(again, "request_id", "left_semi")
+        judged = reasons.withColumn("_judged", F.lit(True))
+        decided = _decide(
+            decided.drop("_changed").join(judged, "request_id", "left"),
+            F.when(F.col("_judged"), F.col("_reason")).otherwise(F.col("_key_reason")),
+        ).checkpoint()
+
+    accepted = decided.where("_ok").select("request_id")
+    batches = decided.select(
+        "request_id", F.col("_ok").alias("accepted"), F.coalesce("_static_reason", "_key_reason").alias("reason")
     )
     events = (
         items.join(accepted, "request_id", "left_semi")

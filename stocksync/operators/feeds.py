@@ -1,10 +1,9 @@
 """Supplier feeds: from decoded workbook rows to new stock-history rows.
 
 All feeds of all suppliers run as one plan.  The feed configuration (one row
-per supplier) is broadcast, and so are the out-of-stock lists once their count
-is checked; other inputs are joined with shuffles on their keys, or broadcast
-by adaptive execution when their measured size is small.  Each refusal is
-kept as a reject row with a reason, so nothing is lost silently.
+per supplier) is broadcast; other inputs are joined with shuffles on their
+keys, or broadcast by adaptive execution when their measured size is small.
+Each refusal is kept as a reject row with a reason, so nothing is lost silently.
 
 Reject reasons: ``bad_path`` (no year/month/day folders), ``unknown_supplier``
 (file's supplier not configured), ``bad_stock_cell`` (the supplier's rule
@@ -25,13 +24,13 @@ from stocksync.functions.paths import decode_object_key, feed_date_from_path, su
 from stocksync.functions.rules import apply_rules
 from stocksync.functions.time import wall_clock_text
 from stocksync.session import ensure_checkpoint_dir
+from stocksync.sources.appends import number_rows
 
 # Stock levels given by an own-brand out-of-stock list.
 OUT_OF_STOCK_LEVEL = 0
 NOT_LISTED_LEVEL = 20
-# Up to this many out-of-stock lists in one run are broadcast to pair them with
-# the catalogue labels; more are paired by a partitioned product.
-MAX_BROADCAST_LISTS = 10_000
+# Out-of-stock lists are marked in groups of as many as a BIGINT has bits.
+LISTS_PER_GROUP = 64
 
 INGEST_COLUMNS = ["path", "row_no", "custom_label", "part_number", "supplier", "quantity", "updated_date"]
 REJECT_COLUMNS = ["path", "row_no", "part_number", "reason"]
@@ -224,46 +223,55 @@ def mark_out_of_stock(codes: DataFrame, listings: DataFrame) -> DataFrame:
     (such as ``updated_date``) to carry along; a list's codes are normalised
     before matching, labels are compared as stored.  Codes naming no label
     give nothing, and a list without usable codes gives no rows.
+    """
+    ensure_checkpoint_dir(codes.sparkSession)
+    return mark_labels(codes.checkpoint(), catalogue_parts(listings))
+
+
+def catalogue_parts(listings: DataFrame) -> DataFrame:
+    """The catalogue's labels as own-brand part numbers, which equal them."""
+    labels = distinct_labels(listings).where(F.col("custom_label").isNotNull())
+    return labels.withColumnRenamed("custom_label", "part_number")
+
+
+def mark_labels(codes: DataFrame, parts: DataFrame) -> DataFrame:
+    """:func:`mark_out_of_stock` for distinct ``parts``, whose other columns are carried along.
 
     The answer pairs every list with every label, so its size is lists x
-    labels by definition.  The list count is checked first: up to
-    ``MAX_BROADCAST_LISTS`` lists, each label gets the set of lists naming it
-    (bounded by that count) and the lists are broadcast, so the pairs are
-    made map-side after one shuffle of the labels.  Beyond it, labels and
-    lists are paired by a partitioned product and the listed pairs are
-    marked by a join on (list, label).  The codes are small and read several
-    times, so they are checkpointed once.
+    labels by definition.  Lists are numbered and taken 64 at a time: a label
+    has one BIGINT per group of lists, with a bit for each list naming it.
+    Only those are joined, and the pairs are unfolded afterwards.  The codes are
+    read several times, so callers checkpoint them.
     """
-    ensure_checkpoint_dir(codes.sparkSession)
-    codes = codes.checkpoint()
     extra = [c for c in codes.columns if c not in ("path", "row_no", "code")]
-    labels = distinct_labels(listings).where(F.col("custom_label").isNotNull())
+    lists = number_rows(codes.select("path", *extra).distinct(), "_n", 0).select(
+        "path", *extra,
+        F.floor(F.col("_n") / LISTS_PER_GROUP).alias("_group"),
+        (F.col("_n") % LISTS_PER_GROUP).cast("int").alias("_bit"),
+    )
     listed = (
-        codes.select("path", normalize_label("code").alias("custom_label"))
-        .distinct()
-        .join(labels, "custom_label", "left_semi")
+        codes.select("path", normalize_label("code").alias("part_number"))
+        .join(lists.select("path", "_group", "_bit"), "path")
+        .groupBy("part_number", "_group")
+        .agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_listed"))
     )
-    lists = codes.select("path", *extra).distinct()
-    if lists.count() <= MAX_BROADCAST_LISTS:
-        listed_in = listed.groupBy("custom_label").agg(F.collect_set("path").alias("_lists"))
-        paired = labels.join(listed_in, "custom_label", "left").crossJoin(F.broadcast(lists))
-        is_listed = F.coalesce(F.array_contains(F.col("_lists"), F.col("path")), F.lit(False))
-    else:
-        paired = labels.crossJoin(lists).join(
-            listed.withColumn("_listed", F.lit(True)), ["path", "custom_label"], "left"
-        )
-        is_listed = F.coalesce(F.col("_listed"), F.lit(False))
+    groups = lists.groupBy("_group").agg(F.collect_list(F.struct("_bit", "path", *extra)).alias("_lists"))
+    paired = (
+        parts.crossJoin(groups).join(listed, ["part_number", "_group"], "left")
+        .select(*parts.columns, "_listed", F.inline("_lists"))
+    )
+    is_listed = F.getbit(F.coalesce("_listed", F.lit(0).cast("bigint")), F.col("_bit")) == 1
     quantity = F.when(is_listed, F.lit(OUT_OF_STOCK_LEVEL)).otherwise(F.lit(NOT_LISTED_LEVEL))
-    return paired.select("path", F.col("custom_label").alias("part_number"), quantity.alias("quantity"), *extra)
+    return paired.select("path", *parts.columns, quantity.alias("quantity"), *extra)
 
 
 class IngestResult(NamedTuple):
     rows: DataFrame  # new history rows, INGEST_COLUMNS
     rejects: DataFrame  # REJECT_COLUMNS
     summary: DataFrame  # path, supplier, updated_date, number_of_items
-    # Every candidate with its mapped label (NULL when unmapped): rows, the
-    # 'unmapped' rejects and the summary all derive from it, so a caller that
-    # writes several outputs can persist it once.
+    # Every feed row with its mapped label (NULL when unmapped) and whether its
+    # rule refused it: rows, their rejects and the summary all derive from it, so
+    # a caller that writes several outputs can persist it once.
     candidates: DataFrame
 
 
@@ -281,8 +289,9 @@ def ingest_feeds(
     Files need ``year=/month=/day=`` folders and a configured supplier.  Rule
     suppliers give one candidate per data row; the own-brand supplier's
     out-of-stock lists give one candidate per catalogue label.  Candidates
-    then take their label from :func:`part_label_mapping` by exact part
-    number.  Codes are not deduplicated, trimmed or case-folded.
+    take their label from :func:`part_label_mapping` by exact part number;
+    own-brand ones before they are paired with the lists, as the label doesn't
+    depend on the list.  Codes are not deduplicated, trimmed or case-folded.
 
     ``mapping`` may be given precomputed (:func:`part_label_mapping` of
     ``stock``); ingested rows never change it, because each carries a
@@ -291,53 +300,43 @@ def ingest_feeds(
     files = feed_path_fields(cells)
     known = config.select("supplier", F.lit(True).alias("_known"))
     files = files.join(F.broadcast(known), "supplier", "left")
-    bad_path = files.where(F.col("feed_date").isNull()).select(
-        "path", F.lit(None).cast("int").alias("row_no"), F.lit(None).cast("string").alias("part_number"),
-        F.lit("bad_path").alias("reason"),
-    )
-    unknown = files.where(F.col("feed_date").isNotNull() & F.col("_known").isNull()).select(
+    usable = F.col("feed_date").isNotNull() & F.col("_known").isNotNull()
+    bad_files = files.where(~usable).select(
         "path", F.lit(None).cast("int").alias("row_no"), F.lit(None).cast("string").alias("part_number"),
-        F.lit("unknown_supplier").alias("reason"),
+        F.when(F.col("feed_date").isNull(), "bad_path").otherwise("unknown_supplier").alias("reason"),
     )
 
     rows = feed_data_rows(cells, config).join(dated_files(cells), "path")
+    mapping = part_label_mapping(stock) if mapping is None else mapping
 
-    ruled = apply_supplier_rules(rows, custom_rules, keep=("updated_date",))
-    bad_cells = ruled.where(F.col("rejected")).select(
-        "path", "row_no", "part_number", F.lit("bad_stock_cell").alias("reason")
-    )
-    rule_candidates = ruled.where(~F.col("rejected")).select(
-        "path", "row_no", "part_number", "supplier", "quantity", "updated_date"
+    ruled = apply_supplier_rules(rows, custom_rules, keep=("updated_date",)).join(mapping, "part_number", "left")
+    own_parts = catalogue_parts(listings).join(mapping, "part_number", "left")
+    ensure_checkpoint_dir(cells.sparkSession)
+    codes = drop_blank_codes(rows, own_code, keep=("updated_date",)).checkpoint()
+    own = mark_labels(codes, own_parts).select(
+        "*", F.lit(None).cast("int").alias("row_no"), F.lit(own_code).alias("supplier"), F.lit(False).alias("rejected")
     )
+    candidates = ruled.unionByName(own)
 
-    codes = drop_blank_codes(rows, own_code, keep=("updated_date",))
-    own_candidates = mark_out_of_stock(codes, listings).select(
-        "path",
-        F.lit(None).cast("int").alias("row_no"),
-        "part_number",
-        F.lit(own_code).alias("supplier"),
-        "quantity",
-        "updated_date",
+    mapped = ~F.col("rejected") & F.col("custom_label").isNotNull()
+    accepted = candidates.where(mapped).select(*INGEST_COLUMNS)
+    bad_rows = candidates.where(F.col("rejected") | F.col("custom_label").isNull()).select(
+        "path", "row_no", "part_number", F.when(F.col("rejected"), "bad_stock_cell").otherwise("unmapped").alias("reason")
     )
 
-    candidates = rule_candidates.unionByName(own_candidates)
-    mapping = part_label_mapping(stock) if mapping is None else mapping
-    labelled = candidates.join(mapping, "part_number", "left")
-    accepted = labelled.where(F.col("custom_label").isNotNull()).select(*INGEST_COLUMNS)
-    unmapped = labelled.where(F.col("custom_label").isNull()).select(
-        "path", "row_no", "part_number", F.lit("unmapped").alias("reason")
+    # Every out-of-stock list yields the same number of rows, so its pairs need no counting.
+    own_counts = codes.select("path").distinct().crossJoin(own_parts.agg(F.count("custom_label").alias("_n")))
+    counts = (
+        candidates.where(mapped & F.col("row_no").isNotNull()).groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
+        .unionByName(own_counts).groupBy("path").agg(F.sum("_n").alias("_n"))
     )
-    rejects = bad_path.unionByName(unknown).unionByName(bad_cells).unionByName(unmapped)
-
-    loaded = files.where(F.col("feed_date").isNotNull() & F.col("_known").isNotNull())
-    counts = accepted.groupBy("path").agg(F.count(F.lit(1)).alias("_n"))
-    summary = loaded.join(counts, "path", "left").select(
+    summary = files.where(usable).join(counts, "path", "left").select(
         "path",
         "supplier",
         F.col("feed_date").alias("updated_date"),
         F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("number_of_items"),
     )
-    return IngestResult(accepted, rejects, summary, labelled)
+    return IngestResult(accepted, bad_files.unionByName(bad_rows), summary, candidates)
 
 
 def feed_freshness(cells: DataFrame) -> DataFrame:

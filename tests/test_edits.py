@@ -176,3 +176,24 @@ def test_key_named_by_many_batches_split_into_blocks(spark):
     edits = spark.createDataFrame(items, STOCK_EDITS)
     check_against_brute_force(spark, stock, edits, hot_rows=5, block_batches=4)
     check_against_brute_force(spark, stock, edits)
+
+
+def test_a_chain_of_batches_does_not_repeat_the_others(spark):
+    touches = [(1, 10), (2, 10), (2, 11), (3, 11), (3, 12), (4, 12)]
+    others = [(request, request) for request in range(100, 150)]
+    keyed = spark.createDataFrame(touches + others, "request_id bigint, id bigint")
+    changed = spark.createDataFrame([(1,)], "request_id bigint")
+    again, known = ops.batches_to_judge(keyed, changed, "id")
+    assert sorted(r.request_id for r in again.collect()) == [1, 2]
+    assert sorted(tuple(r) for r in known.select("request_id", "id").collect()) == [(1, 10), (2, 10), (2, 11), (3, 11)]
+
+
+def test_long_chain_of_dependent_batches(spark):
+    stock = spark.createDataFrame([(1, "A", "P1", "S", 5, "d")], SUPPLIER_STOCK)
+    # Made-up chain: each batch appends a key and needs the one before it; the first fails, and so do all.
+    items = [_edit(1, 1, "update", 50, ["quantity"]), _edit(1, 2, "append", 100, ["quantity"], quantity=0)]
+    for k in range(1, 6):
+        items += [_edit(k + 1, 10 * k, "update", 99 + k, ["quantity"]), _edit(k + 1, 10 * k + 1, "append", 100 + k, ["quantity"])]
+    items.append(_edit(90, 900, "update", 1, ["quantity"], quantity=8))
+    result = check_against_brute_force(spark, stock, spark.createDataFrame(items, STOCK_EDITS))
+    assert [r.request_id for r in result.batches.where("accepted").collect()] == [90]

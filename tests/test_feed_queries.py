@@ -39,12 +39,29 @@ def test_matches_reference_sql(spark, tables, name, job, sql):
     assert_same_rows(job(spark, root), duck(root), sql)
 
 
-def test_out_of_stock_pairing_beyond_the_broadcast_bound(spark, monkeypatch):
-    root = tables_dir("odd")
-    want = jobs.mark_out_of_stock(spark, root)
-    monkeypatch.setattr(ops, "MAX_BROADCAST_LISTS", 0)
-    assert_same_rows(jobs.mark_out_of_stock(spark, root), duck(root), ops.MARK_OUT_OF_STOCK_SQL)
-    assert want.count() == jobs.mark_out_of_stock(spark, root).count()
+def test_out_of_stock_lists_beyond_one_group(spark):
+    # Made-up lists: list i names label L0 always, L1 if i is even, and one unknown label.
+    lists = range(2 * ops.LISTS_PER_GROUP + 5)
+    codes = [(f"f{i}", code) for i in lists for code in ["l0 ", "unknown"] + ["L1"] * (i % 2 == 0)]
+    labels = spark.createDataFrame([("L0",), ("L1",), ("L2",), ("L2",), (None,)], "custom_label string")
+    marked = ops.mark_out_of_stock(spark.createDataFrame(codes, "path string, code string"), labels)
+    assert sorted(tuple(r) for r in marked.select("path", "part_number", "quantity").collect()) == sorted(
+        (f"f{i}", label, quantity) for i in lists for label, quantity in [("L0", 0), ("L1", 20 * (i % 2)), ("L2", 20)]
+    )
+
+
+def test_feed_labels_are_found_before_pairing(spark):
+    """The pairs of lists and labels pass no shuffle once they are unfolded."""
+    plan = jobs._ingest(spark, tables_dir("sf0.001")).rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    unfolded = [i for i, line in enumerate(plan) if "Generate inline" in line]
+    assert len(unfolded) == 1
+    above, at = [], depth[unfolded[0]]
+    for line, own in zip(plan[unfolded[0] :: -1], depth[unfolded[0] :: -1], strict=True):
+        if own < at:
+            above.append(line)
+            at = own
+    assert any("Union" in line for line in above) and not any("Exchange" in line for line in above)
 
 
 def test_route_feed_events_on_odd_keys(spark):
