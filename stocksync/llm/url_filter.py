@@ -2,12 +2,14 @@
 
 Rules for a host and its path come first.  Any other URL is searched for
 unwanted terms with one Aho-Corasick automaton: a single strict term rejects
-it, soft terms only when several different ones occur.  A term counts only
-where no letter or digit touches it.
+it, soft terms only when several different ones occur.  Terms for kinds of
+sites are strict in the host and soft elsewhere.  A term counts only where no
+letter or digit touches it.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import ahocorasick
@@ -15,11 +17,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Terms that reject a URL by themselves, and terms that need company.
-STRICT_TERMS = ("casino", "porn", "xxx", "viagra", "cialis", "escort", "warez", "malware", "phishing")
+# Terms that reject a URL by themselves, wherever they stand.
+STRICT_TERMS = (
+    "linkfarm", "link-farm", "spamdexing",
+    "porn", "porno", "pornstar", "pornstars", "xxx", "hentai", "milf", "milfs", "camgirl", "camgirls", "sexcam", "sexcams", "escort", "escorts",
+    "casino", "sportsbook", "sportsbooks",
+    "viagra", "cialis", "levitra", "kamagra",
+    "warez", "malware", "phishing", "serialz",
+)
+# Terms that reject a URL when its host is named after them; a path may just be about them, so there they need company.
+SITE_TERMS = (
+    "spam", "spammer", "spammers", "backlinks",
+    "adult", "adults", "sex", "sexy", "nude", "nudes", "erotic", "erotica", "fetish", "nsfw",
+    "gambling", "betting", "poker", "slots", "jackpot", "roulette", "blackjack", "baccarat", "bookmaker", "bookmakers",
+    "pills", "xanax", "tramadol", "phentermine", "steroids",
+    "spyware", "adware", "ransomware", "keylogger", "botnet", "keygen", "keygens",
+)
+# Terms that need company everywhere.
 SOFT_TERMS = (
-    "free", "cheap", "bet", "bets", "betting", "win", "pills", "ads", "track", "tracker", "popup", "bonus", "jackpot",
-    "poker", "slots", "loan", "loans", "crack", "keygen", "torrent", "adult", "dating", "discount", "promo", "click",
+    "free", "cheap", "bet", "bets", "win", "ads", "track", "tracker", "popup", "bonus", "loan", "loans", "crack", "cracks", "torrent",
+    "torrents", "dating", "discount", "promo", "click", "seo", "pharmacy", "meds", "rx", "lottery", "payday",
 )
 MIN_SOFT_TERMS = 2
 
@@ -71,27 +88,31 @@ def host_rule(host: Column, path: Column, rules: tuple[HostRule, ...]) -> Column
     return found
 
 
-def term_counts(url: Column, strict: tuple[str, ...], soft: tuple[str, ...]) -> Column:
-    """``struct<strict, soft>``: how many different terms of each kind occur in the URL."""
-    terms = [(term, 0) for term in strict] + [(term, 1) for term in soft]
+def term_counts(url: Column, strict: tuple[str, ...], site: tuple[str, ...], soft: tuple[str, ...]) -> Column:
+    """``struct<strict, soft>``: how many different terms count as strict in the URL, and how many others occur."""
+    terms = dict.fromkeys(soft, "soft") | dict.fromkeys(site, "site") | dict.fromkeys(strict, "strict")
 
     @F.arrow_udf("struct<strict:int,soft:int>")
     def count(urls: pa.Array) -> pa.Array:
         automaton = ahocorasick.Automaton()
-        for term, kind in terms:
-            automaton.add_word(term, (term, kind))
+        for term in terms:
+            automaton.add_word(term, term)
         automaton.make_automaton()
         found = ([], [])
         for url in urls.to_pylist():
             text = (url or "").lower()
-            hits = {
-                hit
-                for end, hit in automaton.iter(text)
-                if not text[end + 1 : end + 2].isalnum()
-                and (end < len(hit[0]) or not text[end - len(hit[0])].isalnum())
-            }
-            for kind in (0, 1):
-                found[kind].append(sum(k == kind for _, k in hits))
+            host = re.search("://([^/?#]*)", text)
+            host_from, host_to = host.span(1) if host else (0, 0)
+            every, strong = set(), set()
+            for end, term in automaton.iter(text):
+                start = end + 1 - len(term)
+                if text[end + 1 : end + 2].isalnum() or start and text[start - 1].isalnum():
+                    continue
+                every.add(term)
+                if terms[term] == "strict" or terms[term] == "site" and host_from <= start and end < host_to:
+                    strong.add(term)
+            found[0].append(len(strong))
+            found[1].append(len(every - strong))
         return pa.StructArray.from_arrays([pa.array(x, pa.int32()) for x in found], ["strict", "soft"])
 
     return count(url)
@@ -101,6 +122,7 @@ def judge_urls(
     pages: DataFrame,
     rules: tuple[HostRule, ...] = HOST_RULES,
     strict: tuple[str, ...] = STRICT_TERMS,
+    site: tuple[str, ...] = SITE_TERMS,
     soft: tuple[str, ...] = SOFT_TERMS,
     min_soft: int = MIN_SOFT_TERMS,
 ) -> DataFrame:
@@ -112,7 +134,7 @@ def judge_urls(
     are judged each for itself; other columns are ignored.
     """
     url = F.col("url").cast("string")
-    judged = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), term_counts(url, strict, soft).alias("terms"))
+    judged = pages.select("page_id", url_host(url).alias("host"), url_path(url).alias("path"), term_counts(url, strict, site, soft).alias("terms"))
     unwanted = (F.col("terms.strict") > 0) | (F.col("terms.soft") >= min_soft)
     return judged.withColumn("fit", host_rule(F.col("host"), F.col("path"), rules)).select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"),

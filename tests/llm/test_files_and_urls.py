@@ -107,3 +107,14 @@ def test_urls(spark):
     pages = spark.createDataFrame([(i, u, "r") for i, u in enumerate(cases)], "page_id long, url string, rule string")
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages).collect()}
     assert got == dict(enumerate(cases.values()))
+
+
+def test_urls_of_unwanted_sites(spark):
+    # Addresses made up for the test.
+    cases = {
+        "http://spam-hub.com/a": "block", "http://blog.com/how-to-stop-spam": "allow", "http://blog.com/spam?free": "block",
+        "https://m.adult-films.com:80/": "block", "http://school.com/adult-education": "allow", "http://spamalot.com/": "allow",
+        "http://my.poker.com": "block", "http://kamagra.com/": "block", "http://a.com/sportsbook/1": "block", "spam.com": "allow",
+    }
+    pages = spark.createDataFrame(list(enumerate(cases)), "page_id long, url string")
+    assert {r.page_id: r.verdict for r in judge_urls(pages).collect()} == dict(enumerate(cases.values()))
