@@ -5,7 +5,10 @@ sum of them, each lane modulo a power of two.  Paragraphs can thus be added or
 taken away without reading the rest, and their order doesn't matter.  The
 first lanes come from SHA-256 and settle equality.  The others count, per bit,
 the hashes of stretches of eight words in which that bit is set; how far two
-such vectors lie apart tells how much two texts have in common.
+such vectors lie apart tells how much two texts have in common.  A stretch
+starts at every word that has seven more after it in its paragraph, so a word
+put in or left out changes only the stretches around it.  A shorter paragraph
+is one stretch.
 
 Only Spark's own functions are used.
 """
@@ -19,8 +22,10 @@ EXACT_LANES = 4
 EXACT_BITS = 60
 LIKENESS_LANES = 64
 LIKENESS_BITS = 32
-# Up to eight words of one paragraph.
-_STRETCH = r"(?:[^ \n]++ *+){1,8}+"
+STRETCH_WORDS = 8
+# Bits are counted in bytes, eight to a number, over so few hashes that the number's sign stays free.
+_RUN = 127
+_LOW_BITS = 0x0101010101010101
 
 
 def with_lanes(docs: DataFrame, text: str, lanes: str) -> DataFrame:
@@ -35,15 +40,31 @@ def with_lanes(docs: DataFrame, text: str, lanes: str) -> DataFrame:
             total + F.conv(F.substring(digest, 1 + 15 * lane, 15), 16, 10).cast("bigint"), F.lit(1 << EXACT_BITS)
         ))
 
-    bits = F.transform(
-        F.sequence(F.lit(0), F.lit(LIKENESS_LANES - 1)),
-        lambda bit: F.aggregate("_hashes", zero, lambda total, h: total + F.call_function("getbit", h, bit)),
-    )
+    def stretches(words: Column) -> Column:
+        # Past the end of a short paragraph there are nulls, which the hash leaves out.
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - STRETCH_WORDS, F.lit(0)))
+        return F.transform(starts, lambda at: F.xxhash64(*[F.get(words, at + i) for i in range(STRETCH_WORDS)]))
+
+    def count_in_bytes(run: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(7)), lambda low: F.aggregate(
+            run, zero, lambda total, h: total + F.call_function("shiftright", h, low).bitwiseAND(F.lit(_LOW_BITS))
+        ))
+
+    def count_bits(runs: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(LIKENESS_LANES - 1)), lambda bit: F.aggregate(
+            runs, zero, lambda total, run: total + F.call_function("shiftright", F.get(run, bit % 8), bit - bit % 8).bitwiseAND(F.lit(255))
+        ))
+
+    paragraphs = F.split(content, "\n")
+    words = F.transform(paragraphs, lambda p: F.transform(F.regexp_extract_all(p, F.lit("[^ ]++"), F.lit(0)), lambda word: F.xxhash64(word)))
     # Columns of their own, so that they aren't computed again for every lane.
     hashed = docs.withColumns({
-        "_digests": F.transform(F.split(content, "\n"), lambda paragraph: F.sha2(paragraph, 256)),
-        "_hashes": F.transform(F.regexp_extract_all(content, F.lit(_STRETCH), F.lit(0)), lambda stretch: F.xxhash64(stretch)),
+        "_digests": F.transform(paragraphs, lambda paragraph: F.sha2(paragraph, 256)),
+        "_hashes": F.flatten(F.transform(F.filter(words, lambda w: F.size(w) > 0), stretches)),
     })
+    runs = F.transform(F.sequence(F.lit(0), F.floor(F.size("_hashes") / _RUN).cast("int")), lambda run: F.slice("_hashes", run * _RUN + 1, _RUN))
+    # As the only element of an array, the runs' counts are computed once for all bits.
+    bits = F.flatten(F.transform(F.array(F.transform(runs, count_in_bytes)), count_bits))
     parts = F.array(*[exact(lane) for lane in range(EXACT_LANES)]), F.array(F.size("_hashes").cast("bigint")), bits
     return hashed.withColumn(lanes, F.concat(*parts)).drop("_digests", "_hashes")
 

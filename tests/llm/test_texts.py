@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stocksync.llm.decontamination import benchmark_matches, index_benchmark, remove_contaminated
-from stocksync.llm.fingerprints import LIKENESS_LANES, combine_lanes, compare_with_edits, with_lanes
+from stocksync.llm.fingerprints import LIKENESS_LANES, combine_lanes, compare_with_edits, likeness, with_lanes
 from stocksync.llm.html_text import extract_text, visible_text
 from stocksync.llm.language import identify_language, train_language_model
 from stocksync.llm.toxicity import LexiconAutomaton, toxicity_score, train_toxicity_model
@@ -85,6 +85,23 @@ def test_fingerprints_add_up(spark):
     assert got["sum"] == got.whole_lanes and got.difference == got.rest_lanes
 
 
+def test_fingerprints_of_near_copies_stay_near(spark):
+    rng = random.Random(5)
+    words = [f"v{rng.randrange(9999)}" for _ in range(400)]
+    edits = [["new", *words], words[1:], words[:200] + ["new"] + words[200:], words[:9] + words[10:]]
+    rows = [(" ".join(words), " ".join(edit)) for edit in edits]
+    docs = with_lanes(with_lanes(spark.createDataFrame(rows, "text string, copy string"), "text", "a"), "copy", "b")
+    assert all(r.near > 0.9 for r in docs.select(likeness(F.col("a"), F.col("b")).alias("near")).collect())
+
+
+def test_fingerprints_count_every_bit(spark):
+    words = [f"w{i}" for i in range(1200)]
+    rows = [(" ".join(words[at : at + 8]), " ".join(words)) for at in range(1193)]
+    lanes = with_lanes(spark.createDataFrame(rows, "one string, whole string"), "one", "lanes").select("lanes", "whole")
+    total = [sum(lane) for lane in zip(*[r.lanes[4:] for r in lanes.collect()], strict=True)]
+    assert with_lanes(lanes.limit(1), "whole", "lanes").first().lanes[4:] == total
+
+
 SENTENCES = {
     "aa": "the quick house and the river were with them near this water",
     "bb": "das schnelle haus und der fluss waren mit ihnen nahe diesem wasser",
