@@ -138,7 +138,7 @@ def _width(text: str) -> int:
 
 
 def _table(node: Node, depth: int) -> list[str]:
-    """Rows of a table with their cells lined up; captions come before them."""
+    """Rows of a table with their cells lined up; captions and text outside the cells come before them."""
     parts: list[Node | str] = []
     for child in node.children:
         section = isinstance(child, Node) and child.shown and child.tag in ("thead", "tbody", "tfoot")
@@ -148,6 +148,7 @@ def _table(node: Node, depth: int) -> list[str]:
         if isinstance(part, str):
             lines.append(_SPACE.sub(" ", part).strip())
         elif part.shown and part.tag == "tr":
+            lines += [_SPACE.sub(" ", text).strip() for text in part.children if isinstance(text, str)]
             cells = [cell for cell in part.children if isinstance(cell, Node) and cell.shown]
             rows.append([" ".join(line.strip() for line in _lay_out(cell, depth) if line) for cell in cells])
         elif part.shown:

@@ -184,3 +184,8 @@ def test_html(spark):
     pages = spark.createDataFrame([(i, "u", t) for i, t in enumerate(odd)], "page_id long, url string, html string")
     got = {r.page_id: r.text for r in extract_text(pages).collect()}
     assert got[0] == got[1] == "" and got[2] == "plain" and got[3] == "deep" and got[9] == "yes" and "x" in got[4] and "y" in got[5]
+
+
+def test_text_between_table_cells_comes_before_the_table():
+    assert visible_text("<table><tr>Total <td>5</table>").split("\n") == ["Total", "5"]
+    assert visible_text("<table><tr> <td>a</td> \n <td>b</td>sum<tr><td>c</table>").split("\n") == ["sum", "a  b", "c"]
