@@ -7,12 +7,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stocksync.llm.collocations import mine_collocations
 from stocksync.llm.decontamination import benchmark_matches, index_benchmark
 from stocksync.llm.fingerprints import compare_with_edits
 from stocksync.llm.html_text import extract_text
 from stocksync.llm.language import identify_language, train_language_model
 from stocksync.llm.ngram_join import near_duplicate_components
 from stocksync.llm.packing import pack_documents
+from stocksync.llm.quality import judge_quality
 from stocksync.llm.token_files import read_token_files, write_token_files
 from stocksync.llm.toxicity import ToxicityModel, toxicity_score, train_toxicity_model
 from stocksync.llm.url_filter import judge_urls
@@ -106,3 +108,14 @@ def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 1,024 tokens."""
     return pack_documents(read_table(spark, tables_dir, "documents"), vocabulary_file("byte_bpe_50k.json"))
+
+
+def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep or refuse every document by its quality; documents labelled good and not held out are the trusted ones."""
+    trusted = read_table(spark, tables_dir, "labels").where((F.col("quality") == 1) & ~held_out())
+    return judge_quality(read_table(spark, tables_dir, "documents"), trusted)
+
+
+def mine_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    return mine_collocations(read_table(spark, tables_dir, "documents"))
