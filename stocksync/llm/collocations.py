@@ -27,7 +27,9 @@ from stocksync.llm.language import UNDETERMINED
 from stocksync.session import new_run_dir
 
 LONGEST = 4
-NUMBERED_PHRASES = 1 << 18
+# Phrases of a level that get a number (16 bytes each in every worker), and words (about 120 bytes).
+NUMBERED_PHRASES = 1 << 22
+_PHRASES_PER_WORD = 8
 _RANK_BITS = 24
 _BREAKS = re.compile(rb"[.,;:!?\n-\r]")
 _BREAK = b"."
@@ -138,22 +140,25 @@ def _counts(docs: DataFrame, levels: list[_Level], batch_chars: int) -> DataFram
 
 def _number(frequent: DataFrame, numbered: int, folder: str) -> tuple[_Level, DataFrame]:
     """Number the most frequent phrases of a level, at most ``numbered`` in all; also as a table."""
-    spark, total = frequent.sparkSession, frequent.count()
+    spark, single, total = frequent.sparkSession, "cell" not in frequent.columns, frequent.count()
     # Phrases counted by their text have no cell to be found by.
-    known = frequent if "cell" not in frequent.columns else frequent.where("cell IS NOT NULL")
+    known = frequent if single else frequent.where("cell IS NOT NULL")
     order = Window.partitionBy("lang").orderBy(F.desc("n"), "phrase")
-    known.orderBy(F.desc("n"), "lang", "phrase").limit(numbered).withColumn("number", F.row_number().over(order) - 1).write.parquet(folder)
-    table = spark.read.parquet(folder)
-    words: dict[str, dict[bytes, int]] = {}
-    cells: dict[str, list[tuple[int, int]]] = {}
-    rows = table.collect()  # at most ``numbered``
-    for row in rows:
-        if "cell" in table.columns:
-            cells.setdefault(row.lang, []).append((row.cell, row.number))
+    if total > numbered:
+        known = known.orderBy(F.desc("n"), "lang", "phrase").limit(numbered)
+    known.withColumn("number", F.row_number().over(order) - 1).write.parquet(folder)
+    table, words, cells, held = spark.read.parquet(folder), {}, {}, 0
+    for (lang,) in table.select("lang").distinct().collect():
+        # All languages together have at most ``numbered`` rows.
+        own = table.where(F.col("lang") == lang).select("phrase" if single else "cell", "number").toArrow()
+        held += own.num_rows
+        if single:
+            words[lang] = {word.encode(): number for word, number in zip(*(c.to_pylist() for c in own.columns), strict=True)}
         else:
-            words.setdefault(row.lang, {})[row.phrase.encode()] = row.number
-    arrays = {lang: tuple(np.array(sorted(own), np.int64).T) for lang, own in cells.items()}
-    return _Level(len(rows) == total, words, arrays), table.select("lang", "number", "phrase")
+            found, numbers = (column.to_numpy() for column in own.columns)
+            ascending = np.argsort(found)
+            cells[lang] = found[ascending], numbers[ascending].astype(np.int32)
+    return _Level(held == total, words, cells), table.select("lang", "number", "phrase")
 
 
 def count_phrases(
@@ -171,7 +176,7 @@ def count_phrases(
     found = [words.where(F.col("n") >= min_count)]
     levels, tables = [], []
     for length in range(2, longest + 1):
-        level, table = _number(found[-1], numbered, f"{folder}/numbers={length - 1}")
+        level, table = _number(found[-1], numbered if length > 2 else numbered // _PHRASES_PER_WORD, f"{folder}/numbers={length - 1}")
         levels.append(level)
         tables.append(table)
         counted = _counts(docs, levels, batch_chars).where(F.col("n") >= min_count)

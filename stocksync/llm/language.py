@@ -23,7 +23,7 @@ LONGEST_NGRAM = 4
 UNDETERMINED = "und"
 PREDICTION = "struct<lang:string,score:double>"
 _WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*")
-_CACHE_WORDS = 300_000
+_CACHE_WORDS = 150_000
 
 
 @dataclass(frozen=True)

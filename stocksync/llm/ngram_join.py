@@ -42,7 +42,7 @@ def _set_key(shingles: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
 
 
-def _batches(batches: Iterator[pa.RecordBatch], column: int = 1, chars: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+def _batches(batches: Iterator[pa.RecordBatch], column: int = 1, chars: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Batches cut so that their texts stay near ``chars`` bytes."""
     for batch in batches:
         rows = max(1, int(batch.num_rows * chars / max(1, batch.column(column).nbytes)))

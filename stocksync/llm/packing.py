@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stocksync.llm.tokenizing import cached_tokenizer
+from stocksync.llm.tokenizing import CACHE_ENTRIES, cached_tokenizer
 
 PIECES_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, "
@@ -98,6 +98,7 @@ def pack_documents(
     end_id: int = 0,
     window: int = 1024,
     open_windows: int = 64,
+    cached_words: int = CACHE_ENTRIES,
 ) -> DataFrame:
     """Sequences of at most ``window`` tokens from ``doc_id`` and ``text``.
 
@@ -111,7 +112,7 @@ def pack_documents(
     end = end_id.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = cached_tokenizer(tokenizer_path, drops_white_space)
+        tokenizer = cached_tokenizer(tokenizer_path, drops_white_space, cached_words)
         windows = _Windows(window, open_windows, TaskContext.get().partitionId() << 36)
 
         def filled() -> pa.RecordBatch:

@@ -20,6 +20,8 @@ CACHE_ENTRIES = 1_500_000
 ENCODE_BATCH = 2_000
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 _LOADED: dict[tuple[str, bool], WordCachedTokenizer] = {}
+# Stands for a stretch whose ids depend on the white space around it.
+_UNSETTLED = False
 
 
 class WordCachedTokenizer:
@@ -27,12 +29,12 @@ class WordCachedTokenizer:
 
     ``drops_white_space`` tells which kind it is: a vocabulary that ignores
     white space, or a byte-level one where a word's leading blank belongs to
-    its first token.  Strings that look like special tokens are ordinary text.
+    its first token.  A text that holds a special token's string is encoded as a whole.
     """
 
     def __init__(self, path: str, drops_white_space: bool, entries: int = CACHE_ENTRIES):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._drops = drops_white_space
         self._entries = entries
         self._known: dict[str, bytes] = {}
@@ -46,14 +48,21 @@ class WordCachedTokenizer:
         """Ids of ``text`` as little-endian unsigned 32-bit integers."""
         if not text:
             return b""
+        if any(token in text for token in self._special):
+            return np.array(self._ids(text), "<u4").tobytes()
         if self._drops:
             return self._joined(text.replace("\n", " ").split(" "))
-        if "\n\n" in text or "  " in text or " \n" in text or "\n " in text or text[0].isspace():
-            first, *rest = _SINGLE_BLANK.split(text)
-            return np.array(self._ids(first), "<u4").tobytes() + self._joined(rest)
-        # A line break becomes the start of the next stretch; the one put in
-        # front of the text is taken off again.
-        return self._joined(("\n" + text).replace("\n", " \n").split(" ")[1:])[4:]
+        if not ("\n\n" in text or "  " in text or " \n" in text or "\n " in text or text[0].isspace()):
+            # A line break becomes the start of the next stretch; the one put in
+            # front of the text is taken off again.
+            try:
+                return self._joined(("\n" + text).replace("\n", " \n").split(" ")[1:])[4:]
+            except TypeError:  # an unsettled stretch: blanks next to other white space
+                pass
+        first, *rest = _SINGLE_BLANK.split(text)
+        last = rest.pop() if rest and rest[-1][-1].isspace() else ""
+        ends = [np.array(self._ids(part), "<u4").tobytes() for part in (first, last and " " + last)]
+        return ends[0] + self._joined(rest) + ends[1]
 
     def _joined(self, stretches: list[str]) -> bytes:
         known = self._known
@@ -74,7 +83,9 @@ class WordCachedTokenizer:
         together, own = [], self._known
         for s in stretches:
             body = s[1:] if s[:1] == "\n" and not self._drops else s
-            if not body or self._mark in body or body != body.strip() or not body.isprintable():
+            if not self._drops and body != body.strip():
+                own[s] = _UNSETTLED
+            elif not body or self._mark in body or body != body.strip() or not body.isprintable():
                 own[s] = np.array(self._ids(s if self._drops or s[:1] == "\n" else " " + s), "<u4").tobytes()
             else:
                 together.append(s)
@@ -93,10 +104,10 @@ class WordCachedTokenizer:
             start = end + 1
 
 
-def cached_tokenizer(path: str, drops_white_space: bool) -> WordCachedTokenizer:
-    """This process's tokenizer for a file, loaded once."""
+def cached_tokenizer(path: str, drops_white_space: bool, entries: int = CACHE_ENTRIES) -> WordCachedTokenizer:
+    """This process's tokenizer for a file, loaded once; the first call sets how much it keeps."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     key = (path, drops_white_space)
     if key not in _LOADED:
-        _LOADED[key] = WordCachedTokenizer(path, drops_white_space)
+        _LOADED[key] = WordCachedTokenizer(path, drops_white_space, entries)
     return _LOADED[key]

@@ -27,7 +27,7 @@ SHORTEST_TERM, LONGEST_TERM = 4, 12
 FUZZY_FROM = 5  # shorter terms must be spelled right
 CONTEXT_CHARS = 80
 KINDS = 4  # right or misspelled, outside or inside a quotation
-_CACHE_WORDS = 500_000
+_CACHE_WORDS = 200_000
 
 
 class LexiconAutomaton:

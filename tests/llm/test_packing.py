@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 from collections import defaultdict
 
@@ -25,9 +26,11 @@ ODD_TEXTS = [
 @pytest.mark.parametrize("entries", [500_000, 7])
 def test_ids_equal_those_of_whole_texts(path, drops, entries):
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     cached = WordCachedTokenizer(path, drops, entries)
-    for text in ODD_TEXTS * 2:
+    rng = random.Random(6)
+    parts = ["Price:", "a", "b.", "<|endoftext|>", " ", " ", " ", " ", "\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1f", "\r"]
+    mixed = ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(3_000)]
+    for text in ODD_TEXTS * 2 + ["Price: \u00a0 \u00a0 5", "see <|endoftext|> here"] + mixed:
         want = plain.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(cached.encode(text), "<u4").tolist() == want, repr(text)
 
@@ -39,7 +42,6 @@ def test_packing_places_every_token_once(spark):
     pieces = pack_documents(docs, BYTES, window=64, open_windows=4).collect()
 
     plain = Tokenizer.from_file(BYTES)
-    plain.encode_special_tokens = True
     ids = {r[0]: plain.encode(r[1] or "", add_special_tokens=False).ids + [0] for r in rows}
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
