@@ -21,6 +21,8 @@ from stocksync.sources.tables import read_table
 
 # Below this the language counts as unknown.
 LANGUAGE_FROM = 0.5
+# Words a packing worker keeps encoded; fewer than by default, as executors still hold what earlier stages needed.
+CACHED_WORDS = 500_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack what is left into training sequences."""
-    return pack_documents(docs, vocabulary_file("byte_bpe_50k.json"))
+    return pack_documents(docs, vocabulary_file("byte_bpe_50k.json"), cached_words=CACHED_WORDS)
 
 
 STAGES = [
