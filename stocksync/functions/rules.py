@@ -11,7 +11,8 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.errors import AnalysisException, ParseException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stocksync.functions.cells import DECIMAL_TEXT, is_numeric, is_text, round_half_away
@@ -118,7 +119,7 @@ def apply_rules(
 
     ``custom`` adds user-written rules by name (see :func:`custom_rule`).  A
     row whose name matches no rule gets NULL and is rejected; callers check
-    the configuration up front (:func:`check_rule_names`).
+    the configuration up front (:func:`written_rules`).
     """
     results = {name: fn(F.col(cell_name)) for name, fn in RULES.items()}
     for name, rule in (custom or {}).items():
@@ -132,9 +133,22 @@ def apply_rules(
     return RuleResult(quantity, rejected.otherwise(True))
 
 
-def check_rule_names(names: list[str | None], custom: dict | None = None) -> None:
-    """Fail at once on a configured rule name that matches no rule."""
-    known = set(RULES) | set(custom or {})
-    unknown = sorted({n for n in names if n is not None and n not in known})
-    if unknown:
-        raise ValueError(f"unknown stock rule(s) in the feed configuration: {unknown}")
+def written_rules(config: DataFrame) -> dict[str, str]:
+    """The rules that a feed configuration writes out itself, by their text.
+
+    A ``process_func`` that is no rule's name is a Spark SQL expression of the
+    stock cell ``x`` (see :func:`custom_rule`).  Each is checked here; one that
+    can't be read fails with its supplier's name.
+    """
+    rules, cell = {}, "struct<kind:string,text:string,num:double>"
+    cells = config.sparkSession.range(0).select(F.lit(None).cast(cell).alias("cell"))
+    # One row per supplier.
+    for row in config.where(F.col("process_func").isNotNull()).select("supplier", "process_func").collect():
+        if row.process_func not in RULES:
+            try:
+                F.expr(row.process_func)
+                cells.select(custom_rule(row.process_func, "cell").quantity).schema  # analysed here
+            except (AnalysisException, ParseException) as error:
+                raise ValueError(f"the stock rule of supplier {row.supplier} can't be read: {row.process_func}") from error
+            rules[row.process_func] = row.process_func
+    return rules

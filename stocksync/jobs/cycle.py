@@ -7,30 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksync.jobs.feeds import checked_config
 from stocksync.operators import edits, feeds, loaders, stock
 from stocksync.schemas import STOCK_FIELDS
 from stocksync.session import new_run_dir
 from stocksync.sources.appends import with_new_ids
-from stocksync.sources.current import read_current, write_current
+from stocksync.sources.current import change_current, inputs_taken, read_current, record_inputs
 from stocksync.sources.derived import replace_table
-from stocksync.sources.snapshots import complete_snapshots, write_snapshot
+from stocksync.sources.snapshots import write_snapshot
 from stocksync.sources.tables import read_table
 
-INPUTS_SCHEMA = "source string, name string"
-
-
-def _inputs_done(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Workbooks and edit batches that are part of some complete version of the stock history.
-
-    Each cycle writes its inputs before its history, under the same run time;
-    inputs of a cycle that failed in between don't count.
-    """
-    versions = set(complete_snapshots(spark, f"{warehouse}/supplier_stock"))
-    done = [f"{warehouse}/inputs/{name}" for name in complete_snapshots(spark, f"{warehouse}/inputs") if name in versions]
-    return spark.read.schema(INPUTS_SCHEMA).parquet(*done) if done else spark.createDataFrame([], INPUTS_SCHEMA)
-
-
 def run_stock_cycle(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Load catalogue and stock master, apply edits, ingest feeds; returns the listing updates.
 
@@ -41,45 +26,50 @@ def run_stock_cycle(spark: SparkSession, root: str, warehouse: str | None = None
     ``listing_updates``, ``catalogue_conflicts``, ``edit_batches``,
     ``feed_rejects`` and ``feed_summary``.
     """
-    warehouse, run_at = warehouse or new_run_dir(spark, "stock-cycle"), dt.datetime.now(dt.timezone.utc)
-    done = _inputs_done(spark, warehouse)
-
-    def new(table: str, name: str = "path") -> DataFrame:
-        taken = done.where(F.col("source") == table).select(F.col("name").alias("_name"))
-        rows = read_table(spark, root, table)
-        return rows.join(taken, F.col(name).cast("string") == F.col("_name"), "left_anti")
+    warehouse = warehouse or new_run_dir(spark, "stock-cycle")
 
-    def report(rows: DataFrame, name: str) -> DataFrame:
-        return replace_table(rows, f"{warehouse}/{name}", run_at)
+    def add_catalogue(listings: DataFrame, run_at: dt.datetime) -> DataFrame:
+        catalogue = loaders.load_store_catalog(read_table(spark, root, "catalog_cells"))
+        conflicts = replace_table(loaders.catalog_key_conflicts(catalogue, listings), f"{warehouse}/catalogue_conflicts", run_at)
+        return loaders.rows_without_conflicts(catalogue, conflicts)
 
+    change_current(spark, root, "listings", warehouse, add_catalogue, append=True)
     listings = read_current(spark, root, "listings", warehouse)
-    catalogue = loaders.load_store_catalog(read_table(spark, root, "catalog_cells"))
-    conflicts = report(loaders.catalog_key_conflicts(catalogue, listings), "catalogue_conflicts")
-    added = loaders.rows_without_conflicts(catalogue, conflicts)
-    listings = write_current(listings.unionByName(added.select(*listings.columns)), "listings", warehouse, run_at)
-
-    history = read_current(spark, root, "supplier_stock", warehouse)
-    requests = new("stock_edits", "request_id")
-    used_ids = history.select("id").union(read_table(spark, root, "stock_edits").select("id"))
-    master = loaders.load_stock_master(new("master_cells"), keep=["sheet", "row_no"]).orderBy("path", "sheet", "row_no")
-    loaded = history.unionByName(with_new_ids(master, used_ids).select(*STOCK_FIELDS))
-    edited = edits.edit_items(loaded, requests)
-    report(edited.batches, "edit_batches")
-    history = report(edited.table, "edited_stock")
-
-    cells = new("feed_cells")
-    found = feeds.ingest_feeds(cells, checked_config(spark, root), history, listings)
-    report(found.rejects, "feed_rejects")
-    report(found.summary, "feed_summary")
-    rows = with_new_ids(found.rows.orderBy("path", "row_no", "part_number"), used_ids.union(history.select("id")))
-
-    names = [
-        new(table, name).select(F.lit(table).alias("source"), F.col(name).cast("string").alias("name")).distinct()
-        for table, name in (("master_cells", "path"), ("stock_edits", "request_id"), ("feed_cells", "path"))
-    ]
-    report(names[0].union(names[1]).union(names[2]), "inputs")
-    history = write_current(history.unionByName(rows.select(*STOCK_FIELDS)), "supplier_stock", warehouse, run_at)
 
+    def advance(history: DataFrame, run_at: dt.datetime) -> DataFrame:
+        """The history after the stock master, the edits and the feeds that it hasn't taken in yet."""
+        taken = inputs_taken(spark, warehouse)
+
+        def new(table: str, name: str = "path") -> DataFrame:
+            done = taken.where(F.col("source") == table).select(F.col("name").alias("_name"))
+            rows = read_table(spark, root, table)
+            return rows.join(done, F.col(name).cast("string") == F.col("_name"), "left_anti")
+
+        def report(rows: DataFrame, name: str) -> DataFrame:
+            return replace_table(rows, f"{warehouse}/{name}", run_at)
+
+        requests = new("stock_edits", "request_id")
+        used_ids = history.select("id").union(read_table(spark, root, "stock_edits").select("id"))
+        master = loaders.load_stock_master(new("master_cells"), keep=["sheet", "row_no"]).orderBy("path", "sheet", "row_no")
+        loaded = history.unionByName(with_new_ids(master, used_ids).select(*STOCK_FIELDS))
+        edited = edits.edit_items(loaded, requests)
+        report(edited.batches, "edit_batches")
+        history = report(edited.table, "edited_stock")
+
+        config = read_current(spark, root, "feed_config", warehouse)
+        found = feeds.ingest_feeds(new("feed_cells"), config, history, listings)
+        report(found.rejects, "feed_rejects")
+        report(found.summary, "feed_summary")
+        rows = with_new_ids(found.rows.orderBy("path", "row_no", "part_number"), used_ids.union(history.select("id")))
+
+        names = [
+            new(table, name).select(F.lit(table).alias("source"), F.col(name).cast("string").alias("name")).distinct()
+            for table, name in (("master_cells", "path"), ("stock_edits", "request_id"), ("feed_cells", "path"))
+        ]
+        record_inputs(names[0].union(names[1]).union(names[2]), warehouse, run_at)
+        return history.unionByName(rows.select(*STOCK_FIELDS))
+
+    history = change_current(spark, root, "supplier_stock", warehouse, advance)
     updates = stock.listing_updates(history, listings)
-    written = write_snapshot(updates, f"{warehouse}/listing_updates", run_at)
+    written = write_snapshot(updates, f"{warehouse}/listing_updates", dt.datetime.now(dt.timezone.utc))
     return spark.read.schema(updates.schema).parquet(written.path)

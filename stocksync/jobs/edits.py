@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stocksync.operators import edits as ops
 from stocksync.session import new_run_dir
-from stocksync.sources.current import read_current, write_current
+from stocksync.sources.current import change_current
 from stocksync.sources.derived import replace_table
 from stocksync.sources.tables import read_table
 
@@ -78,8 +78,11 @@ def edit_listings(spark: SparkSession, root: str, warehouse: str | None = None)
 
 
 def _edit_current(spark: SparkSession, root: str, name: str, edits: str, warehouse: str | None, **rules) -> DataFrame:
-    warehouse = warehouse or new_run_dir(spark, "edits")
-    result = ops.edit_items(read_current(spark, root, name, warehouse), read_table(spark, root, edits), **rules)
-    run_at = dt.datetime.now(dt.timezone.utc)
-    replace_table(result.batches, f"{warehouse}/{name}_batches", run_at)
-    return write_current(result.table, name, warehouse, run_at)
+    warehouse, requests = warehouse or new_run_dir(spark, "edits"), read_table(spark, root, edits)
+
+    def apply(table: DataFrame, run_at: dt.datetime) -> DataFrame:
+        result = ops.edit_items(table, requests, **rules)
+        replace_table(result.batches, f"{warehouse}/{name}_batches", run_at)
+        return result.table
+
+    return change_current(spark, root, name, warehouse, apply)

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stocksync.functions.rules import check_rule_names
+from stocksync.functions.paths import supplier_from_path
+from stocksync.functions.rules import written_rules
 from stocksync.operators import feeds as ops
 from stocksync.operators.code_repairs import suggest_code_repairs as code_repairs
+from stocksync.schemas import FEED_CONFIG
 from stocksync.session import new_run_dir
 from stocksync.sources.appends import with_new_ids
+from stocksync.sources.current import change_current, inputs_taken, read_current, record_inputs
+from stocksync.sources.derived import replace_table
 from stocksync.sources.tables import read_table
 
 # Example user-written rule for ``apply_custom_rule``: the stated number of
@@ -17,6 +24,13 @@ from stocksync.sources.tables import read_table
 DEFAULT_CUSTOM_RULE = "CASE WHEN x.kind IN ('number', 'bool') THEN greatest(round(x.num), 0) ELSE 0 END"
 DEFAULT_CUSTOM_RULE_SUPPLIER = "QSL"
 
+# Example entries for ``configure_suppliers``, in the columns of ``feed_config``.
+# The first supplier states numbers of which three count, the second answers yes or no.
+NEW_SUPPLIERS = (
+    ("ZZT", 1, 2, 1, "CASE WHEN x.kind = 'number' AND x.num >= 3 THEN 3 ELSE 0 END"),
+    ("NVT", 1, 2, 1, r"CASE WHEN x.kind = 'text' AND x.text RLIKE r'(?iU)^[\s\x1c-\x1f]*(y|yes)[\s\x1c-\x1f]*\z' THEN 10 ELSE 0 END"),
+)
+
 # Reference SQL (DuckDB dialect) for ``apply_custom_rule`` with the defaults above.
 APPLY_CUSTOM_RULE_SQL = (
     "WITH "
@@ -32,13 +46,6 @@ FROM ruled WHERE v IS NULL OR TRY_CAST(v AS INTEGER) IS NOT NULL
 )
 
 
-def checked_config(spark: SparkSession, root: str, custom_rules: dict | None = None) -> DataFrame:
-    config = read_table(spark, root, "feed_config")
-    # The configuration holds one row per supplier: checking its rule names is metadata work.
-    check_rule_names([r.process_func for r in config.select("process_func").distinct().collect()], custom_rules)
-    return config
-
-
 def _data_rows(spark: SparkSession, root: str) -> DataFrame:
     return ops.feed_data_rows(read_table(spark, root, "feed_cells"), read_table(spark, root, "feed_config"))
 
@@ -80,9 +87,9 @@ def quantity_passthrough(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_supplier_rules(spark: SparkSession, root: str) -> DataFrame:
     """Every rule supplier's feed rows with the stock level its configured rule gives."""
-    config = checked_config(spark, root)
+    config = read_table(spark, root, "feed_config")
     rows = ops.feed_data_rows(read_table(spark, root, "feed_cells"), config)
-    return ops.apply_supplier_rules(rows).where(~F.col("rejected")).drop("rejected")
+    return ops.apply_supplier_rules(rows, written_rules(config)).where(~F.col("rejected")).drop("rejected")
 
 
 def apply_custom_rule(
@@ -91,12 +98,12 @@ def apply_custom_rule(
     supplier: str = DEFAULT_CUSTOM_RULE_SUPPLIER,
     rule: str = DEFAULT_CUSTOM_RULE,
 ) -> DataFrame:
-    """One supplier's feed rows under a user-written rule that replaces its configured one."""
+    """One supplier's feed rows under a rule written into its configuration entry."""
     config = read_table(spark, root, "feed_config").withColumn(
-        "process_func", F.when(F.col("supplier") == supplier, F.lit("custom")).otherwise(F.col("process_func"))
+        "process_func", F.when(F.col("supplier") == supplier, F.lit(rule)).otherwise(F.col("process_func"))
     )
     rows = ops.feed_data_rows(read_table(spark, root, "feed_cells"), config).where(F.col("supplier") == supplier)
-    return ops.apply_supplier_rules(rows, {"custom": rule}).where(~F.col("rejected")).drop("rejected")
+    return ops.apply_supplier_rules(rows, written_rules(config)).where(~F.col("rejected")).drop("rejected")
 
 
 def drop_blank_codes(spark: SparkSession, root: str) -> DataFrame:
@@ -126,25 +133,61 @@ def mark_out_of_stock(spark: SparkSession, root: str) -> DataFrame:
 def _ingest(spark: SparkSession, root: str) -> ops.IngestResult:
     return ops.ingest_feeds(
         read_table(spark, root, "feed_cells"),
-        checked_config(spark, root),
+        read_table(spark, root, "feed_config"),
         read_table(spark, root, "supplier_stock"),
         read_table(spark, root, "listings"),
     )
 
 
-def ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest every feed workbook once, into a new folder under the shared folder.
+def _append_feeds(spark: SparkSession, root: str, warehouse: str, cells: DataFrame) -> DataFrame:
+    """Add to the current stock history the rows of all workbooks in ``cells`` that it hasn't taken in yet."""
 
-    ``rows`` holds the new history rows with ids above all existing ones,
-    ``rejects`` what was refused and why, ``summary`` the rows per file.
-    Returns the new rows as read back, without their ids.
+    def load(history: DataFrame, run_at: dt.datetime) -> DataFrame:
+        taken = inputs_taken(spark, warehouse).where("source = 'feed_cells'").select(F.col("name").alias("path"))
+        new = cells.join(taken, "path", "left_anti")
+        config, listings = (read_current(spark, root, name, warehouse) for name in ("feed_config", "listings"))
+        result = ops.ingest_feeds(new, config, history, listings, candidates_dir=new_run_dir(spark, "feed-candidates"))
+        replace_table(result.rejects, f"{warehouse}/feed_rejects", run_at)
+        replace_table(result.summary, f"{warehouse}/feed_summary", run_at)
+        record_inputs(new.select(F.lit("feed_cells").alias("source"), F.col("path").alias("name")).distinct(), warehouse, run_at)
+        return with_new_ids(result.rows, history)
+
+    return change_current(spark, root, "supplier_stock", warehouse, load, append=True).select(*ops.INGEST_COLUMNS)
+
+
+def ingest_feeds(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Add the rows of all feed workbooks to the current stock history; returns them.
+
+    Later jobs on the same ``warehouse`` read them, and a further run there takes
+    only new workbooks.  What was refused and why goes to ``feed_rejects``, the
+    rows per file to ``feed_summary``.  Without a warehouse the run has one of its own.
     """
-    result, folder = _ingest(spark, root), new_run_dir(spark, "feed-load")
-    rows = with_new_ids(result.rows, read_table(spark, root, "supplier_stock"))
-    rows.write.parquet(f"{folder}/rows")
-    result.rejects.write.parquet(f"{folder}/rejects")
-    result.summary.write.parquet(f"{folder}/summary")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows").select(*result.rows.columns)
+    return _append_feeds(spark, root, warehouse or new_run_dir(spark, "feed-load"), read_table(spark, root, "feed_cells"))
+
+
+def configure_suppliers(
+    spark: SparkSession, root: str, entries: Sequence[tuple] = NEW_SUPPLIERS, warehouse: str | None = None
+) -> DataFrame:
+    """Put entries into the current feed configuration, and ingest their suppliers' feeds under it.
+
+    An entry has the columns of ``feed_config`` and replaces its supplier's
+    earlier one; its stock rule is a rule's name or a Spark SQL expression (see
+    :func:`stocksync.functions.rules.written_rules`).  One that can't be read is
+    refused before anything changes.  Workbooks that the stock history hasn't
+    taken in yet are added to it.  Returns the rows of all workbooks of these
+    suppliers, as the new configuration gives them.
+    """
+    warehouse, new = warehouse or new_run_dir(spark, "suppliers"), spark.createDataFrame(list(entries), FEED_CONFIG)
+    written_rules(new)
+    change_current(
+        spark, root, "feed_config", warehouse, lambda config, run_at: config.join(new, "supplier", "left_anti").unionByName(new)
+    )
+    suppliers = [entry[0] for entry in entries]
+    cells = read_table(spark, root, "feed_cells").where(supplier_from_path("path").isin(suppliers))
+    config, stock, listings = (read_current(spark, root, name, warehouse) for name in ("feed_config", "supplier_stock", "listings"))
+    rows = replace_table(ops.ingest_feeds(cells, config, stock, listings).rows, f"{warehouse}/configured_rows")
+    _append_feeds(spark, root, warehouse, cells)
+    return rows
 
 
 def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -172,25 +215,6 @@ def stamp_rows(spark: SparkSession, root: str) -> DataFrame:
     return ops.stamp_events(read_table(spark, root, "feed_events"))
 
 
-def ingest_feeds_into(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Ingest the feed workbooks into the history kept under ``out_root``, each file once.
-
-    New rows get ids above every existing id and go to ``<out_root>/rows``,
-    rejects to ``rejects``, the per-file summary to ``summary`` and the
-    ingested paths to ``files`` (one part per run).  Returns this run's rows.
-    """
-    from stocksync.streaming.feed_ingest import ingest_once
-
-    return ingest_once(
-        spark,
-        read_table(spark, root, "feed_cells"),
-        checked_config(spark, root),
-        read_table(spark, root, "supplier_stock"),
-        read_table(spark, root, "listings"),
-        out_root,
-    )
-
-
 def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per supplier: latest feed date, days behind the newest feed, median gap between feeds."""
     return ops.feed_freshness(read_table(spark, root, "feed_cells"))
@@ -203,7 +227,7 @@ def label_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def supplier_rule_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per rule-supplier feed file: rows, rejects and the spread of quantities produced."""
-    return ops.supplier_rule_audit(_data_rows(spark, root))
+    return ops.supplier_rule_audit(_data_rows(spark, root), written_rules(read_table(spark, root, "feed_config")))
 
 
 def suggest_code_repairs(spark: SparkSession, root: str) -> DataFrame:

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from stocksync.functions.labels import normalize_label as normalize
 from stocksync.functions.listing import derive_supplier as supplier_of
+from stocksync.jobs.edits import edit_listings
 from stocksync.operators import loaders as ops
 from stocksync.session import new_run_dir
 from stocksync.sources.appends import with_new_ids
+from stocksync.sources.current import change_current, inputs_taken, read_current, record_inputs
+from stocksync.sources.derived import replace_table
 from stocksync.sources.tables import read_table
 
-_PATHS = T.StructType([T.StructField("path", T.StringType())])
-
 
 def _master(spark: SparkSession, root: str) -> DataFrame:
     return ops.coerce_master_cells(ops.scan_named_sheets(read_table(spark, root, "master_cells")))
@@ -41,15 +46,21 @@ def dedupe_stock_master(spark: SparkSession, root: str) -> DataFrame:
     return ops.dedupe_stock_master(rows).select("path", "part_number", "supplier", "sheet", "row_no", "quantity")
 
 
-def load_stock_master(spark: SparkSession, root: str) -> DataFrame:
-    """History rows from the stock master workbooks, appended with new ids in a folder of their own.
+def load_stock_master(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Add the rows of the stock master workbooks to the current stock history; returns them without their ids.
 
-    Returns the rows as read back from it, without their ids.
+    Later jobs on the same ``warehouse`` read them, and a further run there takes
+    only new workbooks.  Without a warehouse the run has one of its own.
     """
-    loaded, folder = ops.load_stock_master(read_table(spark, root, "master_cells")), new_run_dir(spark, "master-load")
-    rows = with_new_ids(loaded, read_table(spark, root, "supplier_stock"))
-    rows.write.parquet(f"{folder}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder}/rows").select(*loaded.columns)
+    warehouse, cells = warehouse or new_run_dir(spark, "master-load"), read_table(spark, root, "master_cells")
+
+    def load(history: DataFrame, run_at: dt.datetime) -> DataFrame:
+        taken = inputs_taken(spark, warehouse).where("source = 'master_cells'").select(F.col("name").alias("path"))
+        new = cells.join(taken, "path", "left_anti")
+        record_inputs(new.select(F.lit("master_cells").alias("source"), F.col("path").alias("name")).distinct(), warehouse, run_at)
+        return with_new_ids(ops.load_stock_master(new), history)
+
+    return change_current(spark, root, "supplier_stock", warehouse, load, append=True).drop("id")
 
 
 def scan_store_workbooks(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -68,19 +79,67 @@ def dedupe_listings(spark: SparkSession, root: str) -> DataFrame:
     return ops.dedupe_listings(rows).select("item_id", "custom_label", "ebay_store", "path", "sheet", "row_no")
 
 
-def load_store_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Listing rows built from the catalogue workbooks.
+def load_store_catalog(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Add the listings of the catalogue workbooks to the current ones; returns all rows loaded.
+
+    Item ids that repeat in the load or are listed already aren't added; they go
+    to ``catalogue_conflicts`` on the ``warehouse``.  Without one the run has a
+    warehouse of its own.
+    """
+    _add_catalogue(spark, root, warehouse or new_run_dir(spark, "catalogue-load"))
+    return ops.load_store_catalog(read_table(spark, root, "catalog_cells"))
+
+
+def _add_catalogue(spark: SparkSession, root: str, warehouse: str, before: Callable[[], object] = lambda: None) -> None:
+    """Add the catalogue's rows without clashes to the current listings; ``before`` runs once the listings are read."""
 
-    Item ids that repeat or are listed already go to ``conflicts`` in a new
-    folder under the shared folder, the rows without such clashes to ``rows``.
-    Returns all rows.
+    def load(listings: DataFrame, run_at: dt.datetime) -> DataFrame:
+        before()
+        loaded = ops.load_store_catalog(read_table(spark, root, "catalog_cells"))
+        conflicts = replace_table(ops.catalog_key_conflicts(loaded, listings), f"{warehouse}/catalogue_conflicts", run_at)
+        return ops.rows_without_conflicts(loaded, conflicts)
+
+    change_current(spark, root, "listings", warehouse, load, append=True)
+
+
+def load_catalog_during_edits(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Load the catalogue while the edit requests on listings are applied; returns the listings after both.
+
+    Both jobs start from the same version.  The edits are committed first, so
+    the load finds its version outdated and is checked against the edited
+    listings: what an edit deleted can be loaded again, what one added clashes.
     """
-    loaded, folder = ops.load_store_catalog(read_table(spark, root, "catalog_cells")), new_run_dir(spark, "catalogue-load")
-    conflicts = ops.catalog_key_conflicts(loaded, read_table(spark, root, "listings"))
-    conflicts.write.parquet(f"{folder}/conflicts")
-    clashes = spark.read.schema(conflicts.schema).parquet(f"{folder}/conflicts")
-    ops.rows_without_conflicts(loaded, clashes).write.parquet(f"{folder}/rows")
-    return loaded
+    warehouse = warehouse or new_run_dir(spark, "catalogue-load")
+    reading, editing = Event(), ThreadPoolExecutor(1)
+
+    def edit() -> None:
+        reading.wait()
+        edit_listings(spark, root, warehouse)
+
+    def edits_committed() -> None:
+        reading.set()
+        edits.result()
+
+    with editing:
+        edits = editing.submit(edit)
+        try:
+            _add_catalogue(spark, root, warehouse, edits_committed)
+        finally:
+            reading.set()
+    return read_current(spark, root, "listings", warehouse)
+
+
+def refresh_listings(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Bring the current listings up to date from the catalogue workbooks; returns all listings afterwards.
+
+    Items already listed take every value of their newest catalogue row, others
+    are added (:func:`stocksync.operators.loaders.refresh_listings`).
+    """
+    cells = read_table(spark, root, "catalog_cells")
+    return change_current(
+        spark, root, "listings", warehouse or new_run_dir(spark, "refresh"),
+        lambda listings, run_at: ops.refresh_listings(listings, cells),
+    )
 
 
 def catalog_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -104,49 +163,3 @@ def derive_supplier(spark: SparkSession, root: str) -> DataFrame:
 def normalize_label(spark: SparkSession, root: str) -> DataFrame:
     """Every listing's seller label, normalised."""
     return read_table(spark, root, "listings").select("item_id", normalize("custom_label").alias("custom_label"))
-
-
-def load_stock_master_into(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Append the stock master rows to the history kept under ``out_root``, each workbook once.
-
-    Rows go to ``<out_root>/rows`` with ids above every existing id; loaded
-    workbook paths go to ``<out_root>/files``.  Returns this run's rows.
-    """
-    from stocksync.schemas import SUPPLIER_STOCK
-    from stocksync.sources.appends import append_part, read_appended, with_new_ids
-    from stocksync.streaming.batches import committed_batches, read_batches
-
-    files_root, rows_root = f"{out_root}/files", f"{out_root}/rows"
-    done = committed_batches(spark, files_root)
-    part = (max(done) + 1) if done else 0
-    loaded = read_batches(spark, files_root, _PATHS, chosen=done)
-    cells = read_table(spark, root, "master_cells").join(loaded, "path", "left_anti")
-    history = read_appended(
-        spark, read_table(spark, root, "supplier_stock"), rows_root, SUPPLIER_STOCK, chosen=done
-    )
-    rows = with_new_ids(ops.load_stock_master(cells), history)
-    attempt = append_part(rows.select(*SUPPLIER_STOCK.fieldNames()), rows_root, part)
-    append_part(cells.select("path").distinct(), files_root, part, attempt)
-    return read_batches(spark, rows_root, SUPPLIER_STOCK, chosen={part: attempt})
-
-
-def load_store_catalog_into(spark: SparkSession, root: str, out_root: str) -> DataFrame:
-    """Append the catalogue's listing rows without key clashes to the listings under ``out_root``.
-
-    Clashing item_ids (repeated in the load, or already listed) are reported
-    in ``<out_root>/conflicts``; the other rows go to ``<out_root>/rows``.
-    Returns this run's appended rows.
-    """
-    from stocksync.schemas import LISTINGS
-    from stocksync.sources.appends import append_part, next_part, read_appended
-    from stocksync.streaming.batches import read_batches
-
-    rows_root, conflicts_root = f"{out_root}/rows", f"{out_root}/conflicts"
-    part = next_part(spark, rows_root)
-    listings = read_appended(spark, read_table(spark, root, "listings"), rows_root, LISTINGS)
-    loaded = ops.load_store_catalog(read_table(spark, root, "catalog_cells"))
-    conflicts = ops.catalog_key_conflicts(loaded, listings)
-    attempt = append_part(conflicts, conflicts_root, part)
-    clashes = read_batches(spark, conflicts_root, conflicts.schema, chosen={part: attempt})
-    append_part(ops.rows_without_conflicts(loaded, clashes), rows_root, part, attempt)
-    return read_batches(spark, rows_root, LISTINGS, chosen={part: attempt})

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stocksync.operators import stock as ops
@@ -9,8 +11,9 @@ from stocksync.operators.listing_history import listing_history
 from stocksync.operators.prices import price_changes
 from stocksync.operators.revisions import quantity_revisions, with_own_stock, with_revised_quantity
 from stocksync.session import new_run_dir
-from stocksync.sources.current import read_current, write_current
+from stocksync.sources.current import change_current, read_current
 from stocksync.sources.derived import replace_table, warehouse_dir
+from stocksync.sources.snapshots import complete_snapshots
 from stocksync.sources.tables import read_table
 
 # Cut-off of the default as-of rebuild (a yyyy-MM-dd text).
@@ -148,7 +151,11 @@ def revise_listing_quantities(spark: SparkSession, root: str, warehouse: str | N
     warehouse = warehouse or new_run_dir(spark, "revisions")
     stock = read_current(spark, root, "supplier_stock", warehouse)
     ranked = replace_table(ops.supplier_stock_ranked(stock), f"{warehouse}/supplier_stock_ranked")
-    stocked = with_own_stock(read_current(spark, root, "listings", warehouse), ranked)
-    revisions = replace_table(quantity_revisions(stocked), f"{warehouse}/quantity_revisions")
-    write_current(with_revised_quantity(stocked), "listings", warehouse)
-    return revisions
+
+    def revise(listings: DataFrame, run_at: dt.datetime) -> DataFrame:
+        stocked = with_own_stock(listings, ranked)
+        replace_table(quantity_revisions(stocked), f"{warehouse}/quantity_revisions", run_at)
+        return with_revised_quantity(stocked)
+
+    change_current(spark, root, "listings", warehouse, revise)
+    return spark.read.parquet(f"{warehouse}/quantity_revisions/{complete_snapshots(spark, f'{warehouse}/quantity_revisions')[-1]}")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stocksync.jobs.feeds import checked_config
 from stocksync.session import new_run_dir
 from stocksync.sources.tables import read_table, table_path
 from stocksync.streaming import feed_events, feed_ingest, listing_updates
@@ -37,7 +36,7 @@ def stream_feed_ingest(spark: SparkSession, root: str, work_dir: str | None = No
     query = feed_ingest.start(
         spark,
         table_path(root, "feed_cells"),
-        checked_config(spark, root),
+        read_table(spark, root, "feed_config"),
         read_table(spark, root, "supplier_stock"),
         read_table(spark, root, "listings"),
         f"{work}/out",

@@ -21,7 +21,7 @@ from stocksync.functions.cells import cell_at, cell_text
 from stocksync.functions.labels import normalize_label
 from stocksync.functions.listing import OWN_BRAND
 from stocksync.functions.paths import decode_object_key, feed_date_from_path, supplier_from_path
-from stocksync.functions.rules import apply_rules
+from stocksync.functions.rules import apply_rules, written_rules
 from stocksync.functions.time import wall_clock_text
 from stocksync.session import ensure_checkpoint_dir
 from stocksync.sources.appends import number_rows
@@ -283,6 +283,7 @@ def ingest_feeds(
     custom_rules: dict | None = None,
     own_code: str = OWN_BRAND,
     mapping: DataFrame | None = None,
+    candidates_dir: str | None = None,
 ) -> IngestResult:
     """Turn feed workbooks into new stock-history rows, labelled through the part mapping.
 
@@ -296,7 +297,12 @@ def ingest_feeds(
     ``mapping`` may be given precomputed (:func:`part_label_mapping` of
     ``stock``); ingested rows never change it, because each carries a
     (part number, label) pair the mapping already holds with a lower id.
+
+    With ``candidates_dir`` every feed row is ruled and labelled once, and written
+    there; rows, rejects and summary are then read from it.
+    ``custom_rules`` are by default those that the configuration writes out.
     """
+    custom_rules = written_rules(config) if custom_rules is None else custom_rules
     files = feed_path_fields(cells)
     known = config.select("supplier", F.lit(True).alias("_known"))
     files = files.join(F.broadcast(known), "supplier", "left")
@@ -317,6 +323,9 @@ def ingest_feeds(
         "*", F.lit(None).cast("int").alias("row_no"), F.lit(own_code).alias("supplier"), F.lit(False).alias("rejected")
     )
     candidates = ruled.unionByName(own)
+    if candidates_dir is not None:
+        candidates.write.parquet(candidates_dir)
+        candidates = cells.sparkSession.read.schema(candidates.schema).parquet(candidates_dir)
 
     mapped = ~F.col("rejected") & F.col("custom_label").isNotNull()
     accepted = candidates.where(mapped).select(*INGEST_COLUMNS)

@@ -173,6 +173,22 @@ def load_store_catalog(cells: DataFrame, store: str | None = None) -> DataFrame:
     return deduped.withColumn("custom_label", normalize_label("custom_label")).select(*LISTINGS.fieldNames())
 
 
+def refresh_listings(listings: DataFrame, cells: DataFrame) -> DataFrame:
+    """The listings after every item in the catalogue workbooks has taken its newest row's values.
+
+    The newest row of an item has the greatest path, then the lowest sheet and
+    row.  All values are taken over, missing ones included; items not listed yet
+    are added, and listings that no workbook names stay as they are.
+    """
+    values = [c for c in LISTINGS.fieldNames() if c != "item_id"]
+    rows = catalog_rows(scan_store_workbooks(cells)).withColumn("custom_label", normalize_label("custom_label"))
+    newest = rows.groupBy("item_id").agg(
+        F.max_by(F.struct(*values), F.struct("path", -F.col("sheet_index"), -F.col("row_no"))).alias("_new")
+    )
+    merged = listings.withColumn("_old", F.struct(*values)).select("item_id", "_old").join(newest, "item_id", "full")
+    return merged.select("item_id", F.coalesce("_new", "_old").alias("_row")).select("item_id", "_row.*").select(*LISTINGS.fieldNames())
+
+
 def derive_store_names(cells: DataFrame) -> DataFrame:
     """Store name of every sheet of every catalogue workbook."""
     return (
@@ -314,3 +330,12 @@ SELECT item_id, 'repeated' AS reason FROM loaded GROUP BY item_id HAVING count(*
 UNION ALL
 SELECT DISTINCT item_id, 'exists' FROM loaded WHERE item_id IN (SELECT item_id FROM listings)
 """
+
+REFRESH_LISTINGS_SQL = (
+    "WITH rows AS (SELECT item_id, "
+    + ", ".join(c for c in LISTINGS.fieldNames() if c not in ("item_id", "custom_label"))
+    + f", {_norm_sql('custom_label')} AS custom_label, "
+    "row_number() OVER (PARTITION BY item_id ORDER BY path DESC, sheet_index, row_no) AS pos FROM catalogue), "
+    "newest AS (SELECT * FROM rows WHERE pos = 1) SELECT " + ", ".join(LISTINGS.fieldNames()) + " FROM newest UNION ALL SELECT "
+    + ", ".join(LISTINGS.fieldNames()) + " FROM listings WHERE item_id NOT IN (SELECT item_id FROM newest)"
+)

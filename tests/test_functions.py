@@ -74,9 +74,13 @@ def test_custom_rule_sql_and_callable(spark):
         (-8, False), (12, False), (None, True)]
 
 
-def test_unknown_rule_fails_at_once():
-    with pytest.raises(ValueError):
-        rules.check_rule_names(["return_value", "lambda x: x"])
+def test_rules_in_the_configuration(spark):
+    schema = "supplier string, process_func string"
+    good = [("A", "return_value"), ("B", None), ("C", "CASE WHEN x.num > 2 THEN 2 ELSE 0 END"), ("D", "least(x.num, 5)")]
+    assert list(rules.written_rules(spark.createDataFrame(good, schema))) == [good[2][1], good[3][1]]
+    for bad in ("lambda x: x", "no_such_rule", "x.colour", "CASE WHEN", "1) + (1", ""):
+        with pytest.raises(ValueError, match="supplier BAD "):
+            rules.written_rules(spark.createDataFrame([*good, ("BAD", bad)], schema))
 
 
 def test_normalize_label(spark):
