@@ -162,7 +162,7 @@ def _number(frequent: DataFrame, numbered: int, folder: str) -> tuple[_Level, Da
 
 
 def count_phrases(
-    docs: DataFrame, min_count: int = 30, longest: int = LONGEST, numbered: int = NUMBERED_PHRASES, batch_chars: int = 8 << 20
+    docs: DataFrame, min_count: int = 30, longest: int = LONGEST, numbered: int = NUMBERED_PHRASES, batch_chars: int = 4 << 20
 ) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``longest`` words found ``min_count`` times (lang, phrase, words, n), and each language's words (lang, n).
 
