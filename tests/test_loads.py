@@ -95,7 +95,9 @@ def test_configured_suppliers(spark):
         AND regexp_matches(path, 'day=')""").fetchall()
     got = {(r.path, r.row_no, r.supplier, r.part_number, r.quantity) for r in rows.collect()}
     assert got == set(want)
-    assert read_current(spark, root, "feed_config", warehouse).count() == read_table(spark, root, "feed_config").count() + 2
+    new = {entry[0]: entry for entry in feed_jobs.NEW_SUPPLIERS}
+    before = {row.supplier: tuple(row) for row in read_table(spark, root, "feed_config").collect()}
+    assert {row.supplier: tuple(row) for row in read_current(spark, root, "feed_config", warehouse).collect()} == before | new
     given = read_table(spark, root, "supplier_stock").count()
     assert read_current(spark, root, "supplier_stock", warehouse).count() == given + len(got)
     again = feed_jobs.configure_suppliers(spark, root, warehouse=warehouse)
