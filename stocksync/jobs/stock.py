@@ -5,15 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stocksync.operators import stock as ops
 from stocksync.operators.listing_history import listing_history
 from stocksync.operators.prices import price_changes
+from stocksync.operators.relabelling import label_successors, with_successor
 from stocksync.operators.revisions import quantity_revisions, with_own_stock, with_revised_quantity
 from stocksync.session import new_run_dir
 from stocksync.sources.current import change_current, read_current
 from stocksync.sources.derived import replace_table, warehouse_dir
-from stocksync.sources.snapshots import complete_snapshots
 from stocksync.sources.tables import read_table
 
 # Cut-off of the default as-of rebuild (a yyyy-MM-dd text).
@@ -151,11 +152,35 @@ def revise_listing_quantities(spark: SparkSession, root: str, warehouse: str | N
     warehouse = warehouse or new_run_dir(spark, "revisions")
     stock = read_current(spark, root, "supplier_stock", warehouse)
     ranked = replace_table(ops.supplier_stock_ranked(stock), f"{warehouse}/supplier_stock_ranked")
+    revisions = []
 
     def revise(listings: DataFrame, run_at: dt.datetime) -> DataFrame:
         stocked = with_own_stock(listings, ranked)
-        replace_table(quantity_revisions(stocked), f"{warehouse}/quantity_revisions", run_at)
+        revisions.append(replace_table(quantity_revisions(stocked), f"{warehouse}/quantity_revisions", run_at))
         return with_revised_quantity(stocked)
 
     change_current(spark, root, "listings", warehouse, revise)
-    return spark.read.parquet(f"{warehouse}/quantity_revisions/{complete_snapshots(spark, f'{warehouse}/quantity_revisions')[-1]}")
+    return revisions[-1]
+
+
+def relabel_listings(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Move listings whose seller label was retired to the label that their part has now; returns both labels.
+
+    The listings with their new labels become the current version on
+    ``warehouse``.  Those whose label has several possible successors keep it and
+    go to ``ambiguous_labels``.  Without a warehouse the run has one of its own.
+    """
+    warehouse = warehouse or new_run_dir(spark, "relabelling")
+    history = read_current(spark, root, "supplier_stock", warehouse)
+    successors = replace_table(label_successors(history), f"{warehouse}/label_successors")
+    moved = []
+
+    def relabel(listings: DataFrame, run_at: dt.datetime) -> DataFrame:
+        found = with_successor(listings, successors)
+        old = found.where("retired").select("item_id", "ebay_store", F.col("custom_label").alias("old_label"), "new_label")
+        replace_table(old.where("new_label IS NULL").drop("new_label"), f"{warehouse}/ambiguous_labels", run_at)
+        moved.append(replace_table(old.where("new_label IS NOT NULL"), f"{warehouse}/relabelled", run_at))
+        return found.withColumn("custom_label", F.coalesce("new_label", "custom_label"))
+
+    change_current(spark, root, "listings", warehouse, relabel)
+    return moved[-1]

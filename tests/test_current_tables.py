@@ -7,6 +7,7 @@ from stocksync.jobs import edits, feeds, stock
 from stocksync.jobs.cycle import run_stock_cycle
 from stocksync.operators.code_repairs import CODE_REPAIRS_SQL
 from stocksync.operators.listing_history import LISTING_HISTORY_SQL, listing_history
+from stocksync.operators.relabelling import RELABELLED_SQL, label_successors
 from stocksync.operators.revisions import QUANTITY_REVISIONS_SQL
 from stocksync.operators.stock import listing_updates
 from stocksync.schemas import LISTINGS
@@ -23,8 +24,9 @@ from tests.helpers import assert_same_rows, duck, spark_rows, tables_dir
         (stock.build_listing_history, LISTING_HISTORY_SQL),
         (stock.revise_listing_quantities, QUANTITY_REVISIONS_SQL),
         (feeds.suggest_code_repairs, CODE_REPAIRS_SQL),
+        (stock.relabel_listings, RELABELLED_SQL),
     ],
-    ids=["history", "revisions", "repairs"],
+    ids=["history", "revisions", "repairs", "relabelling"],
 )
 def test_jobs_match_reference_sql(spark, job, sql, tables):
     assert_same_rows(job(spark, tables_dir(tables)), duck(tables_dir(tables)), sql)
@@ -47,6 +49,22 @@ def test_revised_quantities_stay(spark):
     assert stock.revise_listing_quantities(spark, root, warehouse).count() == 0
 
 
+def test_relabelled_listings_stay(spark):
+    root, warehouse = tables_dir("sf0.001"), new_run_dir(spark, "test")
+    moved = stock.relabel_listings(spark, root, warehouse).count()
+    labels = read_current(spark, root, "listings", warehouse)
+    assert labels.count() == read_table(spark, root, "listings").count() and moved >= 0
+    assert stock.relabel_listings(spark, root, warehouse).count() == 0
+
+
+def test_label_successors_worked_case(spark):
+    # Part p went from A over B to C; q from A to C; r from D to E and s from D to F; t keeps G, then u leaves it.
+    rows = [(1, "a ", "p"), (2, "B", "p"), (3, "C", "p"), (4, "A", "p"), (5, "A", "q"), (6, "C", "q"), (7, "D", "r"), (8, "E", "r"),
+            (9, "D", "s"), (10, "F", "s"), (11, "G", "t"), (12, "G", "u"), (13, "H", "u"), (14, None, "t"), (15, "Z", None)]
+    history = spark.createDataFrame(rows, "id long, custom_label string, part_number string")
+    assert {tuple(r) for r in label_successors(history).collect()} == {("A", "C"), ("B", "C"), ("D", None)}
+
+
 def _edited_one_by_one(listings, requests):
     """The listings after applying one batch after another, and the batches accepted."""
     table, batches, accepted = {row["item_id"]: row for row in listings}, {}, set()
