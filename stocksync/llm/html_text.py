@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
+from collections import defaultdict
+from collections.abc import Collection, Generator, Sequence
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -16,10 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript iframe object svg canvas datalist select textarea audio video".split())
+HIDDEN = frozenset("head title script style template noscript iframe object canvas datalist audio video".split())
+HIDDEN_IN_SVG = frozenset("defs desc metadata symbol".split())
+# What may stand in a page's head; anything else ends it.
+HEAD_PARTS = frozenset("title script style template noscript base link meta".split())
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure".split())
 BLOCKS = PARAGRAPHS | frozenset(
-    "html body div section article aside header footer nav main address form fieldset li dt dd tr caption figcaption details summary hr".split()
+    "html body div section article aside header footer nav main address form fieldset li dt dd tr caption figcaption details summary hr option optgroup".split()
 )
 # A start tag closes these open elements, looking no further out than the given ones.
 CLOSES = {
@@ -33,9 +39,16 @@ CLOSES = {
     "tbody": ({"tr", "thead", "tbody", "caption"}, {"table"}),
     "tfoot": ({"tr", "thead", "tbody"}, {"table"}),
     "option": ({"option"}, {"select"}),
+    "optgroup": ({"option", "optgroup"}, {"select"}),
     "body": ({"head"}, {"html"}),
 }
 _BARRIERS = {"table", "td", "th", "body", "div", "article", "section"}
+_TABLE_PARTS = frozenset("table thead tbody tfoot tr".split())
+# Elements nested deeper than this count as children of the one at this depth; browsers set such a limit too.
+MAX_DEPTH = 512
+# Cells wider than this move the rest of their own row only, not the whole column.
+WIDE_CELL = 80
+MAX_SPAN = 1000
 _NOT_SHOWN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\r\n\f]+")
 
@@ -43,7 +56,7 @@ _SPACE = re.compile(r"[ \t\r\n\f]+")
 class Node:
     """An element with its children: nodes and strings."""
 
-    __slots__ = ("tag", "shown", "start", "children")
+    __slots__ = ("tag", "shown", "start", "spans", "children")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         self.tag = tag
@@ -51,51 +64,78 @@ class Node:
         self.shown = not hidden
         first = (attributes.get("start") or "") if tag == "ol" else ""
         self.start = int(first) if re.fullmatch(r"-?[0-9]{1,9}", first) else 1
+        cell = tag in ("td", "th")
+        self.spans = tuple(_span(attributes.get(name)) if cell else 1 for name in ("colspan", "rowspan"))
         self.children: list[Node | str] = []
 
 
+def _span(value: str | None) -> int:
+    digits = re.match(r"\s*([0-9]{1,9})", value or "")
+    return min(max(int(digits[1]), 1), MAX_SPAN) if digits else 1
+
+
 class _Tree(HTMLParser):
+    """Builds the tree; the depths of open elements are kept by tag, so no step walks all of them."""
+
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Node("html", {})]
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        """Depth of the innermost open element of ``tags``; 0 if there is none."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths[tag]), default=0)
+
+    def _cut(self, depth: int) -> None:
+        """Close the open elements from ``depth`` inwards."""
+        while len(self.open) > depth:
+            self.depths[self.open.pop().tag].pop()
 
-    def _close(self, tags: set[str], barriers: set[str]) -> None:
+    def _close(self, tags: Collection[str], barriers: Collection[str]) -> None:
         """Close the outermost open element of ``tags`` that no barrier encloses."""
-        found = 0
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                found = depth
-            elif self.open[depth].tag in barriers:
-                break
+        barrier, found = self._innermost(barriers), []
+        for tag in tags:
+            depths = self.depths[tag]
+            found += depths[bisect_right(depths, barrier) :][:1] if depths and depths[-1] > barrier else []
         if found:
-            del self.open[found:]
+            self._cut(min(found))
+
+    def _add(self, part: Node | str) -> None:
+        self.open[min(len(self.open), MAX_DEPTH) - 1].children.append(part)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag == "html":
+        around = self.open[-1]
+        if tag == "html" or (tag == "form" and around.tag in _TABLE_PARTS):
             return
+        if around.tag == "head" and tag not in HEAD_PARTS:
+            self._cut(len(self.open) - 1)
         if tag in CLOSES:
             self._close(*CLOSES[tag])
         elif tag in BLOCKS:
             self._close({"p"}, _BARRIERS)
             self._close({"head"}, {"body"})
         node = Node(tag, dict(attrs))
-        self.open[-1].children.append(node)
+        node.shown &= self.open[-1].shown and not (tag in HIDDEN_IN_SVG and self.depths["svg"])
+        self._add(node)
         if tag not in VOID:
+            self.depths[tag].append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if self.depths["svg"] and self.open[-1].tag == tag:  # only there does the slash close an element
+            self._cut(len(self.open) - 1)
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                del self.open[depth:]
-                return
-            if self.open[depth].tag in ("table", "td", "th") and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
-                return
+        depth = self._innermost([tag])
+        if depth and (tag in _TABLE_PARTS or self._innermost(("table", "td", "th")) <= depth):
+            self._cut(depth)
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(data)
+        if self.open[-1].tag == "head" and data.strip():
+            self._cut(len(self.open) - 1)
+        if self.open[-1].shown:
+            self._add(data)
 
 
 class _Lines:
@@ -121,7 +161,7 @@ class _Lines:
         self.line = ""
         self.gap |= gap
 
-    def add(self, lines: list[str]) -> None:
+    def add(self, lines: Sequence[str]) -> None:
         """Lines laid out elsewhere, kept apart from the text around them."""
         self.end(gap=True)
         if lines:
@@ -137,48 +177,94 @@ def _width(text: str) -> int:
     )
 
 
-def _table(node: Node, depth: int) -> list[str]:
+# A layout step asks for parts of the page by yielding their steps, and is given their lines.
+_Step = Generator["_Step", list[str], list[str]]
+
+
+def _run(step: _Step) -> list[str]:
+    """The lines of a step; steps wait on a list, so nesting isn't bounded by the interpreter's stack."""
+    waiting, lines = [step], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(lines))
+            lines = None
+        except StopIteration as done:
+            waiting.pop()
+            lines = done.value
+    return lines
+
+
+def _table(node: Node) -> _Step:
     """Rows of a table with their cells lined up; captions and text outside the cells come before them."""
     parts: list[Node | str] = []
     for child in node.children:
         section = isinstance(child, Node) and child.shown and child.tag in ("thead", "tbody", "tfoot")
         parts.extend(child.children if section else [child])
-    rows, lines = [], []
+    rows: list[list[tuple[int, int, str]]] = []
+    held: list[tuple[int, int, int]] = []  # columns that cells of earlier rows still take: from, to, until which row
+    lines = []
     for part in parts:
-        if isinstance(part, str):
-            lines.append(_SPACE.sub(" ", part).strip())
-        elif part.shown and part.tag == "tr":
-            lines += [_SPACE.sub(" ", text).strip() for text in part.children if isinstance(text, str)]
-            cells = [cell for cell in part.children if isinstance(cell, Node) and cell.shown]
-            rows.append([" ".join(line.strip() for line in _lay_out(cell, depth) if line) for cell in cells])
-        elif part.shown:
-            lines += _lay_out(part, depth)
-    widths = [0] * max(map(len, rows), default=0)
+        if isinstance(part, Node) and part.tag == "tr" and part.shown:
+            outside = [child for child in part.children if isinstance(child, str) or child.tag not in ("td", "th")]
+            lines += yield _lay_out(outside)
+            held = sorted(place for place in held if place[2] > len(rows))
+            row, column, passed = [], 0, 0
+            for cell in part.children:
+                if isinstance(cell, str) or cell.tag not in ("td", "th") or not cell.shown:
+                    continue
+                while passed < len(held) and held[passed][0] <= column:
+                    column = max(column, held[passed][1])
+                    passed += 1
+                text = yield _lay_out(cell.children)
+                wide, high = cell.spans
+                row.append((column, wide, " ".join(line.strip() for line in text if line)))
+                if high > 1:
+                    held.append((column, column + wide, len(rows) + high))
+                column += wide
+            rows.append(row)
+        else:
+            lines += yield _lay_out([part])
+    return [line for line in lines + _line_up(rows) if line]
+
+
+def _line_up(rows: list[list[tuple[int, int, str]]]) -> list[str]:
+    """Lines of rows whose cells (column, columns taken, text) start where their column does."""
+    widths = {column: 0 for row in rows for column, _, _ in row}
     for row in rows:
-        for i, cell in enumerate(row[:-1]):
-            widths[i] = max(widths[i], _width(cell))
+        for column, wide, text in row[:-1]:
+            if wide == 1 and (width := _width(text)) <= WIDE_CELL:
+                widths[column] = max(widths[column], width)
+    starts, start = {}, 0
+    for column in sorted(widths):
+        starts[column] = start
+        start += widths[column] + 2
+    lines = []
     for row in rows:
-        cells = [cell + " " * (widths[i] - _width(cell)) for i, cell in enumerate(row[:-1])] + row[-1:]
-        lines.append("  ".join(cells).rstrip())
-    return [line for line in lines if line]
+        line, end = [], -2
+        for column, _, text in row:
+            begin = max(starts[column], end + 2)
+            line += [" " * (begin - max(end, 0)), text]
+            end = begin + _width(text)
+        lines.append("".join(line).rstrip())
+    return lines
 
 
-def _list(node: Node, depth: int) -> list[str]:
+def _list(node: Node) -> _Step:
     """Items with a dash or their number; what follows the first line is indented."""
     lines, number = [], node.start
     for child in node.children:
-        if isinstance(child, str):
-            lines += [text] if (text := _SPACE.sub(" ", child).strip()) else []
-        elif child.shown:
-            mark = "" if child.tag != "li" else f"{number}. " if node.tag == "ol" else "- "
-            number += child.tag == "li"
-            own = _lay_out(child, depth)
+        if isinstance(child, Node) and child.shown and child.tag == "li":
+            mark = f"{number}. " if node.tag == "ol" else "- "
+            number += 1
+            own = yield _lay_out(child.children)
             lines += [(" " * len(mark) if i else mark) + line if line else "" for i, line in enumerate(own)]
+        else:
+            lines += yield _lay_out([child])
     return lines
 
 
 def _preformatted(node: Node) -> list[str]:
-    """The text of ``pre`` with its own spaces and line breaks."""
+    """The text of ``pre`` and ``textarea`` with its own spaces and line breaks."""
     text, stack = [], [node]
     while stack:
         part = stack.pop()
@@ -191,9 +277,9 @@ def _preformatted(node: Node) -> list[str]:
     return [line.rstrip() for line in "".join(text).strip("\n").split("\n")]
 
 
-def _lay_out(root: Node, depth: int = 0) -> list[str]:
-    """Lines of an element.  Plain nesting may be of any depth; lists and tables keep their form to 50."""
-    out, stack = _Lines(), [(iter(root.children), "", False)]
+def _lay_out(parts: Sequence[Node | str]) -> _Step:
+    """Lines of neighbouring parts of a page."""
+    out, stack = _Lines(), [(iter(parts), "", False)]
     while stack:
         children, tag, gap = stack[-1]
         child = next(children, None)
@@ -207,12 +293,12 @@ def _lay_out(root: Node, depth: int = 0) -> list[str]:
             continue
         elif child.tag == "br":
             out.end()
-        elif child.tag == "pre":
+        elif child.tag in ("pre", "textarea"):
             out.add(_preformatted(child))
-        elif child.tag == "table" and depth < 50:
-            out.add(_table(child, depth + 1))
-        elif child.tag in ("ul", "ol") and depth < 50:
-            out.add(_list(child, depth + 1))
+        elif child.tag == "table":
+            out.add((yield _table(child)))
+        elif child.tag in ("ul", "ol"):
+            out.add((yield _list(child)))
         else:
             gap = child.tag in PARAGRAPHS
             if child.tag in BLOCKS:
@@ -227,7 +313,7 @@ def visible_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
-    return "\n".join(_lay_out(tree.open[0])).strip("\n")
+    return "\n".join(_run(_lay_out(tree.open[0].children))).strip("\n")
 
 
 def page_text(html: Column) -> Column:

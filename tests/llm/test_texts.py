@@ -189,3 +189,33 @@ def test_html(spark):
 def test_text_between_table_cells_comes_before_the_table():
     assert visible_text("<table><tr>Total <td>5</table>").split("\n") == ["Total", "5"]
     assert visible_text("<table><tr> <td>a</td> \n <td>b</td>sum<tr><td>c</table>").split("\n") == ["sum", "a  b", "c"]
+
+
+@pytest.mark.parametrize(
+    ("page", "lines"),
+    [
+        ("<head><title>T</title>plain text", ["plain text"]),
+        ("<title>T</title>hello", ["hello"]),
+        ("<head><meta charset=x><b>bold</b> words", ["bold words"]),
+        ("<select><optgroup><option>x<option>y</select>", ["x", "y"]),
+        ("<textarea>one\n  two</textarea>", ["one", "  two"]),
+        ("<svg><title>no</title><defs><text>no</text></defs><path/><text>drawn</text></svg>", ["drawn"]),
+        ("<table><tr><th colspan=2>Both<th>C<tr><td rowspan=2>a<td>b<td>c<tr><td>d<td>e</table>", ["Both  C", "a  b  c", "   d  e"]),
+        ("<table><tr><td>" + "w" * 90 + "<td>x<tr><td>a<td>b</table>", ["w" * 90 + "  x", "a  b"]),
+        ("<ul><li>a</li><ul><li>b</li></ul></ul>", ["- a", "- b"]),
+        ("<table><tr><form><td>u<td>v</form></table>", ["u  v"]),
+    ],
+)
+def test_all_visible_text_stays(page, lines):
+    assert visible_text(page).split("\n") == lines
+
+
+@pytest.mark.parametrize("tag", ["div", "b", "ul><li", "table><tr><td"])
+def test_very_deep_pages_keep_their_text_in_order(tag):
+    """100,000 open elements: the work grows with the page, not with its square."""
+    words = visible_text("".join(f"<{tag}>{i} " for i in range(100_000))).replace("- ", "").split()
+    assert words == [str(i) for i in range(100_000)]
+
+
+def test_hidden_parts_stay_hidden_at_any_depth():
+    assert visible_text("<div>" * 600 + "<p hidden><b>no</b></p>" + "yes") == "yes"
