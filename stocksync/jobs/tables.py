@@ -42,6 +42,14 @@ def page_rows(
     return ops.page_rows(df, ops.key_of(table, df), page_size, offset)
 
 
+def next_page(
+    spark: SparkSession, root: str, table: str = "supplier_stock", last: tuple | None = (2000,), page_size: int = 1000
+) -> DataFrame:
+    """The page of a table that follows the row with the key ``last``."""
+    df = read_table(spark, root, table)
+    return ops.rows_after(df, ops.key_of(table, df), last, page_size)
+
+
 def count_rows(spark: SparkSession, root: str, tables: tuple[str, ...] = ("supplier_stock", "listings")) -> DataFrame:
     """Row counts of the base tables."""
     return ops.count_rows({name: read_table(spark, root, name) for name in tables})

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,6 +84,29 @@ def page_rows(df: DataFrame, key: Sequence[str], page_size: int, offset: int) ->
     return df.orderBy(*key).offset(offset).limit(page_size)
 
 
+def rows_after(df: DataFrame, key: Sequence[str], last: Sequence | None, page_size: int) -> DataFrame:
+    """The next ``page_size`` rows in key order after the key ``last`` (``None``: from the start).
+
+    ``last`` is the key of the last row of the page before.  It becomes a
+    filter that reaches the scan, so a late page costs no more than the first.
+    Rows that share a key are never parted: a page grows by those that have the
+    key of its last row.
+    """
+    if page_size < 0:
+        raise ValueError("page size must not be negative")
+    if last is not None and len(last) != len(key):
+        raise ValueError(f"a key has {len(key)} values, not {len(last)}")
+    if last is not None:
+        beyond = F.lit(False)
+        for name, value in reversed(list(zip(key, last))):  # NULLs come first, as in the key order
+            greater = F.col(name).isNotNull() if value is None else F.col(name) > F.lit(value)
+            same = F.col(name).isNull() if value is None else F.col(name) == F.lit(value)
+            beyond = greater | (same & beyond)
+        df = df.where(beyond)
+    place = F.rank().over(Window.orderBy(*key))
+    return df.withColumn("_place", place).where(F.col("_place") <= page_size).drop("_place").orderBy(*key)
+
+
 def lookup_by_label(stock: DataFrame, label: str, collation: str | None = None) -> DataFrame:
     """The history row with this label (exact, or under ``collation``) and the lowest id, or no row."""
     match = _collated(F.col("custom_label"), collation) == _collated(F.lit(label), collation)
@@ -139,6 +162,7 @@ SELECT_COLUMNS_SQL = "SELECT supplier, part_number FROM supplier_stock"
 LOOKUP_BY_LABEL_SQL = "SELECT * FROM supplier_stock WHERE custom_label = 'UKD-BRX-HX2000' ORDER BY id LIMIT 1"
 LIMIT_ROWS_SQL = "SELECT * FROM listings ORDER BY item_id LIMIT 5"
 PAGE_ROWS_SQL = "SELECT * FROM supplier_stock ORDER BY id LIMIT 1000 OFFSET 2000"
+ROWS_AFTER_SQL = "SELECT * FROM supplier_stock WHERE id > 2000 QUALIFY rank() OVER (ORDER BY id) <= 1000 ORDER BY id"
 COUNT_ROWS_SQL = """
 SELECT 'supplier_stock' AS table_name, count(*) AS row_count FROM supplier_stock
 UNION ALL SELECT 'listings', count(*) FROM listings

@@ -7,8 +7,8 @@ found by a map-side-combined count.  A hot series is cut into blocks that follow
 block is windowed on its own, and a small per-block summary (one row per
 block) carries what crosses block edges: the rows before, the neighbouring
 row, the maximum so far.  Other series keep one block, so their plan is the
-ordinary window.  The hot series stay a DataFrame of any length; adaptive
-execution broadcasts them if they are few, or splits the join.
+ordinary window.  Hot series are few (see :mod:`stocksync.plans.skew`) and are
+broadcast, so the rows themselves are shuffled once, to their blocks.
 """
 
 from __future__ import annotations
@@ -18,14 +18,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stocksync.plans.skew import largest_keys
+
 # A series with at least this many rows is split into blocks.
 HOT_ROWS = 1_000_000
 
 
 def hot_series(df: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
-    """``_series`` of every series with at least ``hot_rows`` rows (NULL keys included)."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= hot_rows).select(series_key(keys).alias("_series"))
+    """``_series`` of the series with at least ``hot_rows`` rows (NULL keys included)."""
+    return largest_keys(df, keys, hot_rows).select(series_key(keys).alias("_series"))
 
 
 def series_key(keys: Sequence[str]) -> Column:
@@ -35,7 +36,9 @@ def series_key(keys: Sequence[str]) -> Column:
 
 def mark_hot(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
     """``df`` with ``_series`` (the series key) and ``_hot``: whether its series is in ``hot``."""
-    marked = df.withColumn("_series", series_key(keys)).join(hot.withColumn("_hot", F.lit(True)), "_series", "left")
+    marked = df.withColumn("_series", series_key(keys)).join(
+        F.broadcast(hot.withColumn("_hot", F.lit(True))), "_series", "left"
+    )
     return marked.withColumn("_hot", F.coalesce(F.col("_hot"), F.lit(False)))
 
 

@@ -5,6 +5,11 @@ series a large share of all stock rows.  A plain shuffle join sends every row
 of such a key to one task.  The helpers here find the hot keys with a
 map-side-combined count and split each over salt buckets.  Keys that are not
 hot keep one bucket, so results are exact whatever the threshold.
+
+At most ``MAX_HOT_KEYS`` keys are split, those with the most rows: a key beyond
+them holds less than that fraction of all rows, which is no more than a task's
+fair share.  So the hot keys are always few enough to broadcast, and marking
+their rows needs no shuffle.
 """
 
 from __future__ import annotations
@@ -16,15 +21,22 @@ from pyspark.sql import functions as F
 
 # A key is hot when one side holds at least this many rows for it.
 HOT_ROWS = 1_000_000
+MAX_HOT_KEYS = 10_000
+
+
+def largest_keys(df: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
+    """``keys`` and ``_rows`` of the ``MAX_HOT_KEYS`` largest keys that have at least ``hot_rows`` rows."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= hot_rows)
+    return counts.orderBy(F.col("_rows").desc(), *keys).limit(MAX_HOT_KEYS)
 
 
 def hot_keys(df: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Keys of ``df`` with at least ``hot_rows`` rows, and ``_salts``: a bucket for each ``hot_rows``.
+    """Hot keys of ``df``, and ``_salts``: a bucket for each ``hot_rows`` rows of a key.
 
     NULL keys never match in a join, so they are not counted.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= hot_rows).select(key, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_salts"))
+    largest = largest_keys(df.where(F.col(key).isNotNull()), [key], hot_rows)
+    return largest.select(key, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_salts"))
 
 
 def _salt_of(cols: Sequence[str]) -> Column:
@@ -48,7 +60,7 @@ def skew_safe_left_join(
     produces are dropped; unmatched left rows of other keys stay, as in an
     ordinary left join.
     """
-    hot = hot_keys(right, key, hot_rows)
+    hot = F.broadcast(hot_keys(right, key, hot_rows))
     right_salted = (
         right.join(hot, key, "left")
         .withColumn(

@@ -25,6 +25,20 @@ def test_ranked_levels_use_one_shuffle_with_a_map_side_top2(spark):
     assert "Partial" in tail.split("\n", 1)[1], "the partial top-2 must run before the shuffle"
 
 
+def test_ranking_shuffles_the_history_once(spark):
+    """Rows move to their blocks; the search for long series reads and moves only its keys."""
+    plan = plan_text(stock_jobs.rank_stock_history(spark, tables_dir("sf0.001")))
+    rows, _, carried = plan.partition("\n               +- Sort")
+    assert "part_number" in rows and "part_number" not in carried
+    moved = [below for below in rows.split("Exchange hashpartitioning(")[1:] if "part_number" in below.split("\n")[1]]
+    assert len(moved) == 1
+
+
+def test_later_pages_filter_the_scan(spark):
+    plan = plan_text(table_jobs.next_page(spark, tables_dir("sf0.001")))
+    assert "GreaterThan(id,2000)" in plan and "Partial" in plan
+
+
 def test_scans_read_only_the_needed_columns(spark):
     stock = read_table(spark, tables_dir("sf0.001"), "supplier_stock")
     plan = plan_text(ops.supplier_stock_ranked(stock))

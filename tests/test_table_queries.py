@@ -14,6 +14,7 @@ CASES = [
     ("lookup_by_label", jobs.lookup_by_label, ops.LOOKUP_BY_LABEL_SQL),
     ("limit_rows", jobs.limit_rows, ops.LIMIT_ROWS_SQL),
     ("page_rows", jobs.page_rows, ops.PAGE_ROWS_SQL),
+    ("next_page", jobs.next_page, ops.ROWS_AFTER_SQL),
     ("count_rows", jobs.count_rows, ops.COUNT_ROWS_SQL),
     ("distinct_stores", jobs.distinct_stores, ops.DISTINCT_STORES_SQL),
     ("query_items", jobs.query_items, ops.QUERY_ITEMS_SQL),
@@ -53,6 +54,20 @@ def test_page_beyond_end_is_empty(spark):
     assert [r.id for r in ops.page_rows(df, ["id"], 3, 8).collect()] == [8, 9]
 
 
+def test_pages_by_key_hold_every_row_once(spark):
+    """Walking from key to key gives the whole table, NULLs and repeated keys included."""
+    keys = [(None, None), (None, 1), (1, None), (1, 2), (1, 2), (1, 3), (2, 0), (2, 0), (3, None)]
+    df = spark.createDataFrame([(*k, i) for i, k in enumerate(keys)], "a int, b int, n int").repartition(3)
+    seen, last = [], None
+    while page := ops.rows_after(df, ["a", "b"], last, 2).collect():
+        assert len(page) <= 3
+        seen += [r.n for r in page]
+        last = (page[-1].a, page[-1].b)
+    assert sorted(seen) == list(range(len(keys)))
+    with pytest.raises(ValueError):
+        ops.rows_after(df, ["a", "b"], (1,), 2)
+
+
 def test_collation_options(spark):
     df = spark.createDataFrame(
         [(1, "ukd-é1", "Kingsway"), (2, "UKD-E1", "kingsway"), (3, "X", None)],
