@@ -26,7 +26,7 @@ CACHED_WORDS = 500_000
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that are probably not toxic."""
+    """Keep documents that are probably not toxic; those without text are not."""
     return docs.where(toxicity_score(F.col("text"), corpus_toxicity_model(docs, sf_dir), spark) < TOXIC_FROM)
 
 
@@ -37,9 +37,15 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near duplicates."""
+    """Keep one document, the one with the smallest id, of each group of near duplicates.
+
+    Of rows that are equal in all columns one stays.  Documents without text
+    are nobody's duplicates.
+    """
     others = near_duplicate_components(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
+    repeated = docs.groupBy("doc_id").count().where("count > 1")
+    return kept if repeated.isEmpty() else kept.dropDuplicates()
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +54,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
+    """Pack what is left into training sequences; a document without text is an end mark alone."""
     return pack_documents(docs, vocabulary_file("byte_bpe_50k.json"), cached_words=CACHED_WORDS)
 
 
