@@ -67,7 +67,7 @@ def _by_block(values: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, li
     blocks = (values >> np.uint64(64 - bits)).astype(np.int32) if bits else np.zeros(len(values), np.int32)
     order = np.argsort(blocks, kind="stable")
     present, first = np.unique(blocks[order], return_index=True)
-    return order, present, np.split(order, first[1:])
+    return order, present, np.split(order, first[1:])[: len(present)]
 
 
 def _common_columns(docs: DataFrame, bits: int, tasks: int) -> np.ndarray:

@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 
 from stocksync.session import new_run_dir
 
-_WORDS = regex.compile(r"\p{L}+")
+# Digits and signs that stand for a letter inside a word belong to it: "id1ot" is one edit from its term.
+WORD = r"\p{L}+(?:[0-9@$*]\p{L}+)*"
+_WORDS = regex.compile(WORD)
 _QUOTES = regex.compile(r"[\"“”„«»]")
 SHORTEST_TERM, LONGEST_TERM = 4, 12
 FUZZY_FROM = 5  # shorter terms must be spelled right
@@ -183,7 +185,7 @@ def train_toxicity_model(
     if len(sizes) < 2:
         return ToxicityModel()
 
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
     sample.select("toxic", F.explode(words).alias("word")).groupBy("word").agg(
         F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good")
     ).write.parquet(f"{folder}/words")

@@ -83,3 +83,11 @@ def test_connected_components_of_paths_and_stars(spark):
     root = roots({n for e in edges for n in e}, edges)
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {n: r for n, r in root.items() if n != r}
+
+
+def test_batches_without_any_words(spark):
+    """Null and blank texts that fill whole partitions, beside none and beside some with words."""
+    blank = spark.createDataFrame([(i, None if i % 2 else " ") for i in range(40)], "doc_id long, text string").repartition(8)
+    words = spark.createDataFrame([(50, "a b c d e f"), (51, "A b c d e f")], "doc_id long, text string")
+    for docs, ids in ((blank, {i: i for i in range(40)}), (blank.union(words), {i: i for i in range(40)} | {50: 50, 51: 50})):
+        assert {r.doc_id: r.component_id for r in near_duplicate_components(docs).collect()} == ids

@@ -157,7 +157,7 @@ def test_toxicity(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = train_toxicity_model(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), min_evidence=15)
     cases = {
-        "you grobnik wordaa": True, "Such BLERFING": True, "what a grobnyk": True, "wordaa wordab": False, "": False, None: False,
+        "you grobnik wordaa": True, "Such BLERFING": True, "what a grobnyk": True, "you gr0bnik": True, "all bl*rfing": True, "word4aa": False, "wordaa wordab": False, "": False, None: False,
         'he said "you grobnik" then wordaa': False,
     }
     scored = spark.createDataFrame([(t, 1) for t in cases], "text string, toxic int").select("text", toxicity_score(F.col("text"), model, spark).alias("s"))
