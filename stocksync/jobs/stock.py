@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocksync.operators import stock as ops
+from stocksync.operators.history_repairs import repair_report, repaired_history
 from stocksync.operators.listing_history import listing_history
+from stocksync.operators.overselling import oversold_periods as find_oversold
 from stocksync.operators.prices import price_changes
 from stocksync.operators.relabelling import label_successors, with_successor
 from stocksync.operators.revisions import quantity_revisions, with_own_stock, with_revised_quantity
+from stocksync.operators.stockouts import stockout_forecast
 from stocksync.session import new_run_dir
 from stocksync.sources.current import change_current, read_current
 from stocksync.sources.derived import replace_table, warehouse_dir
@@ -184,3 +187,29 @@ def relabel_listings(spark: SparkSession, root: str, warehouse: str | None = Non
 
     change_current(spark, root, "listings", warehouse, relabel)
     return moved[-1]
+
+
+def repair_stock_history(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Put dates, labels and repeats of the current stock history right; returns it as later jobs read it.
+
+    Changed and removed rows go to ``stock_repairs`` with their old values.
+    Without a warehouse the run has one of its own.
+    """
+    warehouse = warehouse or new_run_dir(spark, "history-repair")
+
+    def repair(history: DataFrame, run_at: dt.datetime) -> DataFrame:
+        repaired = replace_table(repaired_history(history), f"{warehouse}/repaired_history", run_at)
+        replace_table(repair_report(repaired), f"{warehouse}/stock_repairs", run_at)
+        return repaired.where("NOT repeated")
+
+    return change_current(spark, root, "supplier_stock", warehouse, repair)
+
+
+def oversold_periods(spark: SparkSession, root: str) -> DataFrame:
+    """When listings offered parts that their supplier didn't have, to trace cancelled orders."""
+    return find_oversold(read_table(spark, root, "listing_loads"), read_table(spark, root, "supplier_stock"))
+
+
+def predict_stockouts(spark: SparkSession, root: str, cutoff: str = AS_OF_CUTOFF) -> DataFrame:
+    """The chance of every part to be out of stock at its supplier's next report after ``cutoff``."""
+    return stockout_forecast(read_table(spark, root, "supplier_stock"), cutoff)
