@@ -9,7 +9,9 @@ and in the item.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -49,33 +51,47 @@ class BenchmarkSuffixes:
     places: np.ndarray
 
 
-def index_benchmark(benchmark: DataFrame, window: int = 10, max_bytes: int = 256 << 20) -> BenchmarkSuffixes:
-    """Prepare ``item_id`` and ``text`` of a benchmark for lookup.
+def index_benchmark(benchmark: DataFrame, window: int = 10, part_words: int = 1_000_000) -> Iterator[BenchmarkSuffixes]:
+    """Prepare ``item_id`` and ``text`` of a benchmark for lookup, in parts.
 
-    An item shorter than the window is one window of its own length; items
-    without words are left out.  The index goes to every executor, so texts
-    beyond ``max_bytes`` in all are refused: check such a benchmark in parts.
+    A part is closed once its items have ``part_words`` words, so what is held
+    here and sent to the executors at a time stays small, however large the
+    benchmark.  An item shorter than the window is one window of its own length;
+    items without words are left out.  There is always at least one part.
     """
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if total > max_bytes:
-        raise ValueError(f"the benchmark has {total} bytes of text, over max_bytes={max_bytes}; check it in parts")
-    vocabulary: dict[bytes, int] = {}
-    item_ids, found = [], {}
+    vocabulary, item_ids, texts, waiting, parts = {}, [], [], 0, 0
     for item_id, text in items.toLocalIterator():
         codes = [vocabulary.setdefault(word, len(vocabulary) + 1) for word in _words(text)]
-        for at in range(max(1, len(codes) - window + 1)) if codes else ():
-            found.setdefault(tuple(codes[at : at + window]), []).append((len(item_ids), at))
+        if not codes:
+            continue
         item_ids.append(item_id)
-    low = np.zeros((len(found), window), ">u4")
-    high = np.full((len(found), window), 0xFFFFFFFF, ">u4")
-    for row, codes in enumerate(found):
-        low[row, : len(codes)] = high[row, : len(codes)] = codes
+        texts.append(np.array(codes, ">u4"))
+        waiting += len(codes)
+        if waiting >= part_words:
+            yield _index_part(vocabulary, item_ids, texts, window)
+            vocabulary, item_ids, texts, waiting, parts = {}, [], [], 0, parts + 1
+    if texts or not parts:
+        yield _index_part(vocabulary, item_ids, texts, window)
+
+
+def _index_part(vocabulary: dict[bytes, int], item_ids: list[str | None], texts: list[np.ndarray], window: int) -> BenchmarkSuffixes:
+    """Sort the windows of some items, equal ones together."""
+    counts = np.array([max(1, len(codes) - window + 1) for codes in texts], int)
+    word, item = _ranges(np.zeros(len(counts), int), counts)
+    low = np.zeros((len(word), window), ">u4")
+    first = np.cumsum(counts) - counts
+    for codes, at, count in zip(texts, first, counts, strict=True):
+        for ahead in range(min(window, len(codes))):
+            low[at : at + count, ahead] = codes[ahead : ahead + count]
+    order = np.argsort(_keys(low), kind="stable")
+    low, places = low[order], np.stack([item, word], axis=1)[order]
+    starts = np.flatnonzero(np.concatenate([[True], (low[1:] != low[:-1]).any(axis=1)])) if len(low) else np.zeros(0, int)
+    low = low[starts]
+    # Code 0 fills up short items: whatever follows them, they are found.
+    high = np.where(low == 0, 0xFFFFFFFF, low).astype(">u4")
     return BenchmarkSuffixes(
-        window, vocabulary, item_ids, _keys(low), _keys(high),
-        np.array([len(codes) for codes in found], int),
-        np.cumsum([0, *map(len, found.values())]),
-        np.array([place for places in found.values() for place in places], int).reshape(-1, 2),
+        window, vocabulary, item_ids, _keys(low), _keys(high), (low > 0).sum(axis=1), np.append(starts, len(places)), places
     )
 
 
@@ -175,7 +191,40 @@ def benchmark_matches(text: Column, index: BenchmarkSuffixes, spark) -> Column:
     return match(text.cast("string"))
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def with_benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_words: int = 1_000_000) -> DataFrame:
+    """Every document (``doc``, a struct of its columns) with ``found``, its :func:`benchmark_matches`.
+
+    A benchmark of one part is looked up in a single pass.  Each further part is
+    looked up in a pass of its own, whose finds are joined to the documents by
+    the text's checksum; texts without any aren't shuffled for it.
+    """
+    spark, text = docs.sparkSession, F.col("text").cast("string")
+    first, *others = (benchmark_matches(text, part, spark) for part in index_benchmark(benchmark, window, part_words))
+    looked_up = docs.select(F.struct("*").alias("doc"), first.alias("found"))
+    if not others:
+        return looked_up
+    passes = [docs.select(F.sha2(text, 256).alias("key"), F.explode(other["matches"]).alias("match")) for other in others]
+    # Copies of a text have the same finds, kept once.
+    more = reduce(DataFrame.unionAll, passes).groupBy("key").agg(F.collect_set("match").alias("more"))
+    matches = F.array_sort(F.concat("found.matches", "more"), lambda a, b: F.signum(a["start"] - b["start"]).cast("int"))
+    found = F.struct(F.col("found.n_words").alias("n_words"), _covered(matches).alias("n_hit"), matches.alias("matches"))
+    return looked_up.join(more, F.sha2(F.col("doc.text").cast("string"), 256) == F.col("key"), "left").select(
+        "doc", F.when(F.col("more").isNull(), F.col("found")).otherwise(found).alias("found")
+    )
+
+
+def _covered(matches: Column) -> Column:
+    """How many words lie in any of the matches, which are in order of their start."""
+    none = F.lit(0).cast("bigint")
+
+    def add(done: Column, match: Column) -> Column:
+        end = match["start"] + match["n_words"]
+        new = F.greatest(none, end - F.greatest(done["end"], match["start"]))
+        return F.struct(F.greatest(done["end"], end).alias("end"), (done["words"] + new).alias("words"))
+
+    return F.aggregate(matches, F.struct(none.alias("end"), none.alias("words")), add)["words"]
+
+
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, part_words: int = 1_000_000) -> DataFrame:
     """The documents that share no window with the benchmark, all columns kept."""
-    found = benchmark_matches(F.col("text"), index_benchmark(benchmark, window), docs.sparkSession)
-    return docs.where(found["n_hit"] == 0)
+    return with_benchmark_matches(docs, benchmark, window, part_words).where("found.n_hit = 0").select("doc.*")

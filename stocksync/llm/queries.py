@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stocksync.llm.collocations import mine_collocations
-from stocksync.llm.decontamination import benchmark_matches, index_benchmark
+from stocksync.llm.decontamination import with_benchmark_matches
 from stocksync.llm.fingerprints import compare_with_edits
 from stocksync.llm.html_text import extract_text
 from stocksync.llm.language import identify_language, train_language_model
@@ -57,11 +57,10 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def find_benchmark_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document shares with the benchmark: its words, those hit, and the items."""
-    index = index_benchmark(read_table(spark, tables_dir, "benchmark"))
-    docs = read_table(spark, tables_dir, "documents")
+    found = with_benchmark_matches(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
     items = F.array_sort(F.array_distinct(F.filter(F.col("found.matches.item_id"), lambda item: item.isNotNull())))
-    return docs.select("doc_id", benchmark_matches(F.col("text"), index, spark).alias("found")).select(
-        "doc_id", "found.n_words", "found.n_hit", F.size(items).cast("bigint").alias("n_items"),
+    return found.select(
+        "doc.doc_id", "found.n_words", "found.n_hit", F.size(items).cast("bigint").alias("n_items"),
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.col("found.n_hit") > 0).alias("contaminated"), "found.matches",
     )

@@ -5,11 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from stocksync.llm.decontamination import benchmark_matches, index_benchmark, remove_contaminated
+from stocksync.llm.decontamination import index_benchmark, remove_contaminated, with_benchmark_matches
 from stocksync.llm.fingerprints import LIKENESS_LANES, combine_lanes, compare_with_edits, likeness, with_lanes
 from stocksync.llm.html_text import extract_text, visible_text
 from stocksync.llm.language import identify_language, train_language_model
+from stocksync.llm.queries import find_benchmark_text
 from stocksync.llm.toxicity import LexiconAutomaton, toxicity_score, train_toxicity_model
+from stocksync.sources.tables import read_table
+from tests.helpers import tables_dir
 
 
 def plain_words(text):
@@ -17,7 +20,8 @@ def plain_words(text):
     return re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lower)
 
 
-def test_benchmark_matches_equal_brute_force(spark):
+@pytest.mark.parametrize("part_words", [1_000_000, 20])
+def test_benchmark_matches_equal_brute_force(spark, part_words):
     rng = random.Random(3)
     words = ["wa", "we", "wi", "Wo", "wü", "w1"]
     items = [(i, " ".join(rng.choices(words, k=rng.choice([3, 9, 10, 11, 14, 25])))) for i in range(8)]
@@ -27,8 +31,9 @@ def test_benchmark_matches_equal_brute_force(spark):
     texts += [f"{a} zz {b[: len(b) // 2]} {a}".upper() for (_, a), (_, b) in zip(items[:7], items[1:8], strict=True)]
     docs = spark.createDataFrame([(i, t, "m") for i, t in enumerate(texts)], "doc_id long, text string, matches string").repartition(3)
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    found = docs.select("doc_id", benchmark_matches(F.col("text"), index_benchmark(benchmark), spark).alias("f")).collect()
-    clean = {r.doc_id for r in remove_contaminated(docs, benchmark).collect()}
+    assert (len(list(index_benchmark(benchmark, part_words=part_words))) > 1) == (part_words == 20)
+    found = with_benchmark_matches(docs, benchmark, part_words=part_words).select("doc.doc_id", F.col("found").alias("f")).collect()
+    clean = {r.doc_id for r in remove_contaminated(docs, benchmark, part_words=part_words).collect()}
     assert len(found) == len(texts)
     for row in found:
         own, hit, names = plain_words(texts[row.doc_id]), set(), set()
@@ -47,8 +52,6 @@ def test_benchmark_matches_equal_brute_force(spark):
             part = own[m.start : m.start + m.n_words]
             assert any(str(i) == str(m.item_id) and plain_words(t)[m.item_start : m.item_start + m.n_words] == part for i, t in items)
     assert remove_contaminated(docs, benchmark.limit(0)).count() == len(texts)
-    with pytest.raises(ValueError):
-        index_benchmark(benchmark, max_bytes=10)
 
 
 def test_fingerprints(spark):
@@ -219,3 +222,25 @@ def test_very_deep_pages_keep_their_text_in_order(tag):
 
 def test_hidden_parts_stay_hidden_at_any_depth():
     assert visible_text("<div>" * 600 + "<p hidden><b>no</b></p>" + "yes") == "yes"
+
+
+def test_benchmark_job_names_the_items(spark):
+    root = tables_dir("sf0.001")
+    items = [(str(r.item_id), plain_words(r.text)) for r in read_table(spark, root, "benchmark").collect()]
+    windows = {}
+    for item_id, words in items:
+        for at in range(max(1, len(words) - 9)) if words else ():
+            windows.setdefault(tuple(words[at : at + 10]), set()).add(item_id)
+    sizes = {len(window) for window in windows}
+    texts = {r.doc_id: plain_words(r.text) for r in read_table(spark, root, "documents").collect()}
+    rows = find_benchmark_text(spark, root).collect()
+    assert len(rows) == len(texts) and any(r.contaminated for r in rows)
+    for row in rows:
+        words, hit, names = texts[row.doc_id], set(), set()
+        for size in sizes:
+            for at in range(len(words) - size + 1):
+                if found := windows.get(tuple(words[at : at + size])):
+                    hit.update(range(at, at + size))
+                    names |= found
+        digest = hashlib.sha256(",".join(sorted(names)).encode()).hexdigest()
+        assert (row.n_words, row.n_hit, row.n_items, row.items_sha256, row.contaminated) == (len(words), len(hit), len(names), digest, bool(hit))
