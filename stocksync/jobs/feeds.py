@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stocksync.functions.paths import supplier_from_path
 from stocksync.functions.rules import written_rules
+from stocksync.jobs.part_labels import current_part_labels
 from stocksync.operators import feeds as ops
 from stocksync.operators.code_repairs import suggest_code_repairs as code_repairs
 from stocksync.schemas import FEED_CONFIG
@@ -146,7 +147,8 @@ def _append_feeds(spark: SparkSession, root: str, warehouse: str, cells: DataFra
         taken = inputs_taken(spark, warehouse).where("source = 'feed_cells'").select(F.col("name").alias("path"))
         new = cells.join(taken, "path", "left_anti")
         config, listings = (read_current(spark, root, name, warehouse) for name in ("feed_config", "listings"))
-        result = ops.ingest_feeds(new, config, history, listings, candidates_dir=new_run_dir(spark, "feed-candidates"))
+        mapping, candidates = current_part_labels(spark, root, warehouse), new_run_dir(spark, "feed-candidates")
+        result = ops.ingest_feeds(new, config, history, listings, mapping=mapping, candidates_dir=candidates)
         replace_table(result.rejects, f"{warehouse}/feed_rejects", run_at)
         replace_table(result.summary, f"{warehouse}/feed_summary", run_at)
         record_inputs(new.select(F.lit("feed_cells").alias("source"), F.col("path").alias("name")).distinct(), warehouse, run_at)

@@ -151,11 +151,20 @@ def part_label_mapping(stock: DataFrame) -> DataFrame:
     later dropped).  Two map-side-combined aggregations, so a part with
     millions of rows costs no more than a small one.
     """
-    pairs = (
+    return latest_labels(first_appearances(stock))
+
+
+def first_appearances(stock: DataFrame) -> DataFrame:
+    """part_number, custom_label and ``first_id``: the lowest id at which the part came with that label."""
+    return (
         stock.where(F.col("part_number").isNotNull())
         .groupBy("part_number", "custom_label")
         .agg(F.min("id").alias("first_id"))
     )
+
+
+def latest_labels(pairs: DataFrame) -> DataFrame:
+    """The part mapping, from :func:`first_appearances`."""
     return pairs.groupBy("part_number").agg(
         F.max_by(F.struct("custom_label"), "first_id")["custom_label"].alias("custom_label")
     )

@@ -10,7 +10,7 @@ replace what the first has changed, but builds on it anew.  Earlier versions sta
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,18 +29,18 @@ class Version(NamedTuple):
     folders: list[str]
 
 
-def _versions(spark: SparkSession, warehouse: str, name: str) -> list[Version]:
-    """All complete versions, oldest first."""
-    home, found = f"{warehouse}/{name}/versions", []
-    for number in sorted(int(file) for file in fs.list_files(spark, home) if file.isdigit()):
+def versions(spark: SparkSession, root: str, name: str, warehouse: str) -> Iterator[Version]:
+    """All complete versions, newest first; the last is the table as given.  Each is read when it is asked for."""
+    home = f"{warehouse}/{name}/versions"
+    for number in sorted((int(file) for file in fs.list_files(spark, home) if file.isdigit()), reverse=True):
         *folders, end = fs.read_text(spark, f"{home}/{number}").split("\n") or [""]
         if end == _END:
-            found.append(Version(number, folders))
-    return found
+            yield Version(number, folders)
+    yield Version(0, [table_path(root, name)])
 
 
 def newest_version(spark: SparkSession, root: str, name: str, warehouse: str) -> Version:
-    return (_versions(spark, warehouse, name) or [Version(0, [table_path(root, name)])])[-1]
+    return next(versions(spark, root, name, warehouse))
 
 
 def read_current(spark: SparkSession, root: str, name: str, warehouse: str | None = None) -> DataFrame:
@@ -86,6 +86,6 @@ def record_inputs(inputs: DataFrame, warehouse: str, run_at: dt.datetime) -> Non
 
 def inputs_taken(spark: SparkSession, warehouse: str) -> DataFrame:
     """Workbooks and edit batches that are part of some committed version of the stock history."""
-    runs = {folder.rpartition("/")[2] for version in _versions(spark, warehouse, "supplier_stock") for folder in version.folders}
+    runs = {folder.rpartition("/")[2] for version in versions(spark, "", "supplier_stock", warehouse) for folder in version.folders}
     taken = [f"{warehouse}/inputs/{run}" for run in fs.list_dirs(spark, f"{warehouse}/inputs") if run in runs]
     return spark.read.schema(INPUTS_SCHEMA).parquet(*taken) if taken else spark.createDataFrame([], INPUTS_SCHEMA)
