@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stocksync.functions.labels import normalize_label
 from stocksync.operators.loaders import _norm_sql
 from stocksync.plans.series import HOT_ROWS, hot_series, mark_hot, with_blocks
+from stocksync.session import new_run_dir
 
 PART = ["supplier", "part_number"]
 SAME_DAY = ["supplier", "custom_label", "updated_date"]
@@ -67,6 +68,11 @@ def repaired_history(stock: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     is_part = F.col("supplier").isNotNull() & F.col("part_number").isNotNull()
     labelled = parts.withColumn("custom_label", F.when(is_part, known).otherwise(F.col("custom_label"))).drop(*_HELPERS)
 
+    # Read three times below, so written once.
+    folder = new_run_dir(stock.sparkSession, "labelled-history")
+    labelled.write.parquet(folder)
+    labelled = stock.sparkSession.read.schema(labelled.schema).parquet(folder)
+
     says = F.struct("part_number", "quantity")
     days = _in_id_blocks(labelled, SAME_DAY, says, hot_rows)
     before = F.coalesce(F.lag(says).over(block.orderBy("id")), "_before")
