@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from stocksync.functions.labels import normalize_label
 from stocksync.operators.loaders import _norm_sql
-from stocksync.plans.series import HOT_ROWS, hot_series, mark_hot, with_blocks
+from stocksync.plans.series import HOT_ROWS, hot_series, mark_hot, series_key, with_blocks
 from stocksync.session import new_run_dir
 
 PART = ["supplier", "part_number"]
 SAME_DAY = ["supplier", "custom_label", "updated_date"]
 _BLOCK = ["_series", "_block"]
-_HELPERS = ["_series", "_hot", "_block", "_before", "_first"]
 
 
 def padded_date(col: str) -> Column:
@@ -23,13 +22,17 @@ def padded_date(col: str) -> Column:
     return F.when(F.try_to_date(padded, "yyyy-MM-dd").isNotNull(), padded).otherwise(F.col(col))
 
 
-def _in_id_blocks(rows: DataFrame, keys: list[str], value: Column, hot_rows: int) -> DataFrame:
-    """``rows`` with groups of ``hot_rows`` rows or more cut into ranges of ids.
+def _in_id_blocks(rows: DataFrame, keys: list[str], value: Column, hot_rows: int, counted: list[str]) -> DataFrame:
+    """``rows`` with their ``keys`` as one column ``_series``, and large groups cut into ranges of ids.
 
-    ``_before`` is the last ``value`` (not NULL) of the group's earlier blocks,
-    ``_first`` the first of the whole group; both are NULL for groups left whole.
+    Groups are cut where the ``counted`` keys, some or all of ``keys``, have
+    ``hot_rows`` rows or more.  ``_before`` is the last ``value`` (not NULL) of the
+    group's earlier blocks, ``_first`` the first of the whole group; both are
+    NULL for groups left whole.
     """
-    marked = mark_hot(rows, keys, hot_series(rows, keys, hot_rows))
+    marked = mark_hot(rows, counted, hot_series(rows, counted, hot_rows))
+    # Only the struct is shuffled, not the keys beside it.
+    marked = marked.withColumn("_series", series_key(keys)).drop(*keys)
     rows = with_blocks(marked, {"_block": F.floor(F.col("id") / F.lit(hot_rows))})
     found_at = F.when(value.isNotNull(), F.col("id"))
     in_order = Window.partitionBy("_series").orderBy("_block")
@@ -47,26 +50,33 @@ def _in_id_blocks(rows: DataFrame, keys: list[str], value: Column, hot_rows: int
 
 
 def repaired_history(stock: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Every row as it should be, with ``old`` (the row as it was) and ``repeated`` (whether it is to go).
+    """Every row as it should be, with ``old`` and ``repeated`` (whether it is to go).
 
+    ``old`` has the label and date that the row had, and is NULL where both stay.
     Dates are padded and labels normalised.  A missing label is taken from the
     same supplier's part: from its last earlier row that had one, else from its
     first later one.  A row is repeated if the one before it in its series, by
     date and id, says the same; such rows share a date, so each day of a series
     is looked at by itself.
     """
-    label = F.nullif(normalize_label("custom_label"), F.lit(""))
-    clean = stock.withColumn("old", F.struct(*stock.columns)).withColumns(
-        {"custom_label": label, "updated_date": padded_date("updated_date")}
-    )
-
-    parts = _in_id_blocks(clean, PART, F.col("custom_label"), hot_rows)
-    block = Window.partitionBy(*_BLOCK)
-    so_far = block.orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    own_first = F.min_by("custom_label", F.when(F.col("custom_label").isNotNull(), F.col("id"))).over(block)
+    by_id = Window.partitionBy(*_BLOCK).orderBy("id")
+    so_far = by_id.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = by_id.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    # Old values are kept only where they differ, so that few of them are shuffled and written.
+    label, date = F.nullif(normalize_label("custom_label"), F.lit("")), padded_date("updated_date")
+    was = F.struct("custom_label", "updated_date")
+    stays = label.eqNullSafe(F.col("custom_label")) & date.eqNullSafe(F.col("updated_date"))
+    clean = stock.withColumns({"custom_label": label, "updated_date": date, "old": F.when(~stays, was)})
+
+    parts = _in_id_blocks(clean, PART, F.col("custom_label"), hot_rows, counted=PART)
+    own_first = F.min_by("custom_label", F.when(F.col("custom_label").isNotNull(), F.col("id"))).over(whole)
     known = F.coalesce(F.last("custom_label", True).over(so_far), "_before", "_first", own_first)
-    is_part = F.col("supplier").isNotNull() & F.col("part_number").isNotNull()
-    labelled = parts.withColumn("custom_label", F.when(is_part, known).otherwise(F.col("custom_label"))).drop(*_HELPERS)
+    is_part = F.col("_series.supplier").isNotNull() & F.col("_series.part_number").isNotNull()
+    labelled = parts.select("*", "_series.*", F.when(is_part, known).otherwise(F.col("custom_label")).alias("_known"))
+    filled = F.when(~F.col("_known").eqNullSafe(F.col("custom_label")), was)
+    labelled = labelled.withColumns({"old": F.coalesce("old", filled), "custom_label": F.col("_known")})
+    labelled = labelled.select(*stock.columns, "old")
 
     # Read three times below, so written once.
     folder = new_run_dir(stock.sparkSession, "labelled-history")
@@ -74,19 +84,19 @@ def repaired_history(stock: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     labelled = stock.sparkSession.read.schema(labelled.schema).parquet(folder)
 
     says = F.struct("part_number", "quantity")
-    days = _in_id_blocks(labelled, SAME_DAY, says, hot_rows)
-    before = F.coalesce(F.lag(says).over(block.orderBy("id")), "_before")
-    return days.withColumn("repeated", before.isNotNull() & before.eqNullSafe(says)).drop(*_HELPERS)
+    # Days are counted by supplier: there are far fewer of them than days of series.
+    days = _in_id_blocks(labelled, SAME_DAY, says, hot_rows, counted=["supplier", "updated_date"])
+    before = F.coalesce(F.lag(says).over(by_id), "_before")
+    repeated = before.isNotNull() & before.eqNullSafe(says)
+    return days.select("*", "_series.*", repeated.alias("repeated")).select(*stock.columns, "old", "repeated")
 
 
 def repair_report(repaired: DataFrame) -> DataFrame:
     """The rows that were changed or removed: their old values, ``removed``, and the new label and date."""
-    changed = ~F.col("old.custom_label").eqNullSafe(F.col("custom_label")) | ~F.col("old.updated_date").eqNullSafe(
-        F.col("updated_date")
-    )
-    return repaired.where(changed | F.col("repeated")).select(
-        "old.*", F.col("repeated").alias("removed"),
-        F.col("custom_label").alias("new_label"), F.col("updated_date").alias("new_date"),
+    was = {c: F.when(F.col("old").isNull(), F.col(c)).otherwise(F.col(f"old.{c}")) for c in ("custom_label", "updated_date")}
+    return repaired.where(F.col("old").isNotNull() | F.col("repeated")).select(
+        *[was.get(c, F.col(c)).alias(c) for c in repaired.columns if c not in ("old", "repeated")],
+        F.col("repeated").alias("removed"), F.col("custom_label").alias("new_label"), F.col("updated_date").alias("new_date"),
     )
 
 

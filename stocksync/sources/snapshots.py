@@ -39,7 +39,7 @@ def write_snapshot(
 ) -> SnapshotResult:
     """Write ``df`` as a new snapshot folder under ``table_root``; fail if it exists.
 
-    ``max_rows_per_file`` of None leaves file sizes to Spark.
+    ``max_rows_per_file`` of None leaves file sizes to Spark, which saves a shuffle of all rows.
 
     An empty DataFrame still gives a complete snapshot (schema-only file and marker).
     """
@@ -47,9 +47,11 @@ def write_snapshot(
     target = f"{table_root.rstrip('/')}/{snapshot_name(run_at)}"
     if fs.exists(spark, target):
         raise FileExistsError(f"snapshot already exists: {target}")
-    # Rebalance first so files have even sizes (adaptive execution's advisory
-    # partition size), then cap each file's rows.
-    df.hint("rebalance").write.option("maxRecordsPerFile", max_rows_per_file or 0).mode("errorifexists").parquet(target)
+    if max_rows_per_file:
+        # Rebalance first so files have even sizes (adaptive execution's advisory
+        # partition size), then cap each file's rows.
+        df = df.hint("rebalance")
+    df.write.option("maxRecordsPerFile", max_rows_per_file or 0).mode("errorifexists").parquet(target)
     return SnapshotResult(target, fs.count_files(spark, target) - 1)  # without the marker
 
 

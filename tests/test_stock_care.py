@@ -1,5 +1,7 @@
 """Repair of the stock history, overselling and stock-out forecasts."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from stocksync.operators.stockouts import stockout_forecast
 from stocksync.schemas import STOCK_FIELDS, SUPPLIER_STOCK
 from stocksync.session import new_run_dir
 from stocksync.sources.current import read_current
+from stocksync.sources.snapshots import write_snapshot
 from stocksync.sources.tables import read_table
 from tests.helpers import assert_same_rows, duck, spark_rows, tables_dir
 
@@ -57,6 +60,18 @@ def test_repair_of_single_rows(spark):
     ]
 
 
+def test_repair_keeps_old_values_only_where_they_differ(spark):
+    rows = [(1, "AB", "p", "S", 1, "2024-07-03"), (2, None, "p", "S", 1, "2024-07-04"), (3, "ab", "p", "S", 1, "2024-7-5")]
+    got = repaired_history(spark.createDataFrame(rows, SUPPLIER_STOCK)).orderBy("id").select("old").collect()
+    assert [old and tuple(old) for (old,) in got] == [None, (None, "2024-07-04"), ("ab", "2024-7-5")]
+
+
+def test_whole_tables_are_written_without_another_shuffle(spark):
+    rows = spark.range(0, 90, 1, numPartitions=3)
+    written = write_snapshot(rows, new_run_dir(spark, "whole-table"), dt.datetime.now(dt.timezone.utc), max_rows_per_file=None)
+    assert written.files == 3
+
+
 @pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "odd"])
 def test_oversold_periods(spark, tables):
     root = tables_dir(tables)
