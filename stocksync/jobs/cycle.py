@@ -24,7 +24,7 @@ def run_stock_cycle(spark: SparkSession, root: str, warehouse: str | None = None
     edit batch once; without one the run has a warehouse of its own.  There it
     writes new versions of ``listings`` and ``supplier_stock``, and snapshots of
     ``listing_updates``, ``catalogue_conflicts``, ``edit_batches``,
-    ``feed_rejects`` and ``feed_summary``.
+    ``part_mapping``, ``feed_rejects`` and ``feed_summary``.
     """
     warehouse = warehouse or new_run_dir(spark, "stock-cycle")
 
@@ -57,7 +57,9 @@ def run_stock_cycle(spark: SparkSession, root: str, warehouse: str | None = None
         history = report(edited.table, "edited_stock")
 
         config = read_current(spark, root, "feed_config", warehouse)
-        found = feeds.ingest_feeds(new("feed_cells"), config, history, listings)
+        # Labels and ruled feed rows are read several times below, so each is written once.
+        mapping, candidates = report(feeds.part_label_mapping(history), "part_mapping"), new_run_dir(spark, "feed-candidates")
+        found = feeds.ingest_feeds(new("feed_cells"), config, history, listings, mapping=mapping, candidates_dir=candidates)
         report(found.rejects, "feed_rejects")
         report(found.summary, "feed_summary")
         rows = with_new_ids(found.rows.orderBy("path", "row_no", "part_number"), used_ids.union(history.select("id")))

@@ -9,6 +9,7 @@ from stocksync.operators.code_repairs import CODE_REPAIRS_SQL
 from stocksync.operators.listing_history import LISTING_HISTORY_SQL, listing_history
 from stocksync.operators.relabelling import RELABELLED_SQL, label_successors
 from stocksync.operators.revisions import QUANTITY_REVISIONS_SQL
+from stocksync.operators.feeds import part_label_mapping
 from stocksync.operators.stock import listing_updates
 from stocksync.schemas import LISTINGS
 from stocksync.session import new_run_dir
@@ -120,6 +121,9 @@ def test_stock_cycle_carries_changes_and_takes_inputs_once(spark):
     from_feeds = history.join(edited, "id", "left_anti")
     assert from_feeds.agg(F.min("id")).first()[0] > edited.agg(F.max("id")).first()[0] > highest
     assert from_feeds.count() == spark.read.parquet(f"{warehouse}/feed_summary").agg(F.sum("number_of_items")).first()[0]
+    # The parts' labels are found once and kept for all that the feeds need them for.
+    kept = spark.read.parquet(f"{warehouse}/part_mapping").select("part_number", "custom_label")
+    assert spark_rows(kept) == spark_rows(part_label_mapping(edited))
 
     again = run_stock_cycle(spark, root, warehouse)
     assert spark_rows(again) == spark_rows(updates)
