@@ -302,12 +302,14 @@ def late_observations(
 def duplicate_deliveries(stock: DataFrame) -> DataFrame:
     """Observations recorded more than once with identical content (re-delivered feeds).
 
-    Groups on the five content columns with NULLs equal to NULLs; the count is
-    combined map-side, so a heavily repeated row costs no more than any other.
+    Groups on the five content columns with NULLs equal to NULLs.  Most rows have
+    no copy, so counting them before the shuffle would keep nearly all rows of a
+    task in memory; they are shuffled first and counted once.
     """
     content = ["custom_label", "part_number", "supplier", "quantity", "updated_date"]
     return (
-        stock.groupBy(*content)
+        stock.repartition(*content)
+        .groupBy(*content)
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("id").alias("first_id"),

@@ -34,6 +34,12 @@ def test_ranking_shuffles_the_history_once(spark):
     assert len(moved) == 1
 
 
+def test_copies_are_counted_only_after_the_shuffle(spark):
+    """Rows seldom have copies, so tasks that read them would hold them all to count them."""
+    rows, _, scanned = plan_text(stock_jobs.duplicate_feed_deliveries(spark, tables_dir("sf0.001"))).partition("Exchange")
+    assert "HashAggregate" in rows and "HashAggregate" not in scanned and "Exchange" not in scanned
+
+
 def test_later_pages_filter_the_scan(spark):
     plan = plan_text(table_jobs.next_page(spark, tables_dir("sf0.001")))
     assert "GreaterThan(id,2000)" in plan and "Partial" in plan
