@@ -3,14 +3,16 @@
 Encoding costs microseconds per word, and most words of a corpus repeat.
 ``WordCachedTokenizer`` cuts a text at places where the tokenizer cuts it
 anyway (a single blank or line break between two other characters), encodes
-each distinct stretch once per worker and joins the ids.  The ids equal those
-of encoding the whole text.
+each distinct stretch once per worker and joins the ids.  A word of Latin letters
+goes straight to the tokenizer's model, as the steps before that would pass it on
+in one piece.  The ids equal those of encoding the whole text.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -18,6 +20,9 @@ from tokenizers import Tokenizer
 # Distinct stretches kept per worker process (about 250 bytes each).
 CACHE_ENTRIES = 1_500_000
 ENCODE_BATCH = 2_000
+# Punctuation that may follow a word, and the end of the Latin letters.
+_ENDS = ".,;:!?"
+_LATIN_END = "\u0250"
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 _LOADED: dict[tuple[str, bool], WordCachedTokenizer] = {}
 # Stands for a stretch whose ids depend on the white space around it.
@@ -40,6 +45,44 @@ class WordCachedTokenizer:
         self._known: dict[str, bytes] = {}
         self._mark = "|" if drops_white_space else "\n"
         self._mark_id = self._ids(self._mark)[0]
+        self._model = self._tokenizer.model
+        self._letters, self._lead = self._letter_forms()
+        self._end_ids = {"": b""}
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the model gets for ``text``."""
+        normal, cut = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normal.normalize_str(text) if normal else text
+        return [piece for piece, _ in cut.pre_tokenize_str(text)] if cut else []
+
+    def _letter_forms(self) -> tuple[dict[int, str], str]:
+        """How the model gets each Latin letter, and what it gets before a word; no letters if it may get words in parts.
+
+        Letters that change or cut a word around them are given as NUL.
+        """
+        first = self._pieces(" a")
+        ends_cut = all(self._pieces("a" + end)[:1] == ["a"] and len(self._pieces("a" + end)) == 2 for end in _ENDS)
+        if self._pieces("a") != ["a"] or len(first) != 1 or not ends_cut or len(self._pieces("abCDeFGhiJ" * 4)) != 1:
+            return {}, ""
+        forms = {}
+        for letter in filter(str.isalpha, map(chr, range(ord(_LATIN_END)))):
+            form = self._pieces(f"a{letter}a")
+            forms[ord(letter)] = form[0][1:-1] if len(form) == 1 else "\0"
+        return forms, first[0][:-1]
+
+    def _word(self, stretch: str) -> bytes | None:
+        """Ids of a word of Latin letters and the punctuation after it; None for anything else."""
+        word = stretch.rstrip(_ENDS)
+        if not (self._letters and word.isalpha() and (word.isascii() or max(word) < _LATIN_END)):
+            return None
+        piece = word.translate(self._letters)
+        if "\0" in piece:
+            return None
+        ids = [token.id for token in self._model.tokenize(self._lead + piece)]
+        end = stretch[len(word) :]
+        if end not in self._end_ids:
+            self._end_ids[end] = np.array(self._ids(end), "<u4").tobytes()
+        return struct.pack(f"<{len(ids)}I", *ids) + self._end_ids[end]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -79,9 +122,12 @@ class WordCachedTokenizer:
         return b"".join(ids)
 
     def _learn(self, stretches: list[str]) -> None:
-        """Encode new stretches in one call, set apart by a mark with an id of its own."""
+        """Encode new stretches: words one by one, others in one call, set apart by a mark with an id of its own."""
         together, own = [], self._known
         for s in stretches:
+            if (ids := self._word(s)) is not None:
+                own[s] = ids
+                continue
             body = s[1:] if s[:1] == "\n" and not self._drops else s
             if not self._drops and body != body.strip():
                 own[s] = _UNSETTLED

@@ -35,6 +35,18 @@ def test_ids_equal_those_of_whole_texts(path, drops, entries):
         assert np.frombuffer(cached.encode(text), "<u4").tolist() == want, repr(text)
 
 
+@pytest.mark.parametrize("path,drops", [(BYTES, False), (WORDS, True)])
+def test_plain_words_go_straight_to_the_model(path, drops):
+    plain, cached = Tokenizer.from_file(path), WordCachedTokenizer(path, drops)
+    rng, letters = random.Random(8), [c for c in map(chr, range(0x260)) if c.isalpha()]
+    words = [f"{a}{c}{b}{end}" for c in letters for a in ("", "a", "É") for b in ("", "B", "ñ") for end in ("", ".", "?!...")]
+    words += ["".join(rng.choices(letters, k=rng.randint(2, 12))) for _ in range(3_000)]
+    text = " ".join(words)
+    assert np.frombuffer(cached.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert all(cached._word(word) for word in ("several", "übliche", "año."))
+    assert cached._word("it's") is None and cached._word("слово") is None
+
+
 def test_packing_places_every_token_once(spark):
     rows = [(i, t, "x", i) for i, t in enumerate(ODD_TEXTS)] + [(100 + i, "some words here " * (7 * i), None, 0) for i in range(60)]
     rows += [(900, None, "null text", 1), (901, "twice", "", 0), (901, "twice", "", 0)]
